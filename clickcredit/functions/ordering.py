@@ -40,10 +40,14 @@ class Desc:
 def epoch_micros(c: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-free timestamp.
 
-    Computed as a wall-clock difference, so no session time zone (and no
-    daylight-saving gap) is involved.
+    Built from the calendar day and the wall-clock fields, so no session time
+    zone (and no daylight-saving gap) takes part: the result is strictly
+    increasing in the timestamp.
     """
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    day = F.unix_date(F.to_date(c)).cast("long")
+    clock = F.hour(c).cast("long") * 3600 + F.minute(c).cast("long") * 60
+    seconds = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    return day * 86_400_000_000 + clock * 1_000_000 + seconds
 
 
 def _descending_value(c: Column, dtype: T.DataType) -> Column:

@@ -31,26 +31,31 @@ from clickcredit.operators.funnel import campaign_funnel, period_funnel
 from clickcredit.operators.spend import attach_spend, combined_spend
 from clickcredit.schemas import ATTRIBUTED_COLUMNS, CAMPAIGN_DAILY_COLUMNS, CAMPAIGN_TAGS
 
-# Largest attributed leads first; ascending keys put nulls last.
-LEAD_REPORT_ORDER = [
-    F.col("amount").desc_nulls_last(),
-    F.col("visit_date").asc_nulls_last(),
-    F.col("utm_source").asc_nulls_last(),
-    F.col("utm_medium").asc_nulls_last(),
-    F.col("utm_campaign").asc_nulls_last(),
-    F.col("visitor_id").asc_nulls_last(),
-]
 
-# Campaign-days by revenue.
-CAMPAIGN_REPORT_ORDER = [
-    F.col("revenue").desc_nulls_last(),
-    F.col("visit_date").asc_nulls_last(),
-    F.col("visitors_count").desc_nulls_last(),
-    F.col("utm_source").asc_nulls_last(),
-    F.col("utm_medium").asc_nulls_last(),
-    F.col("utm_campaign").asc_nulls_last(),
-    F.col("total_cost").asc_nulls_last(),
-]
+def lead_report_order() -> list:
+    """Largest attributed leads first; ascending keys put nulls last."""
+    return [
+        F.col("amount").desc_nulls_last(),
+        F.col("visit_date").asc_nulls_last(),
+        F.col("utm_source").asc_nulls_last(),
+        F.col("utm_medium").asc_nulls_last(),
+        F.col("utm_campaign").asc_nulls_last(),
+        F.col("visitor_id").asc_nulls_last(),
+    ]
+
+
+def campaign_report_order() -> list:
+    """Campaign-days by revenue."""
+    return [
+        F.col("revenue").desc_nulls_last(),
+        F.col("visit_date").asc_nulls_last(),
+        F.col("visitors_count").desc_nulls_last(),
+        F.col("utm_source").asc_nulls_last(),
+        F.col("utm_medium").asc_nulls_last(),
+        F.col("utm_campaign").asc_nulls_last(),
+        F.col("total_cost").asc_nulls_last(),
+    ]
+
 
 FUNNEL_RATE_COLUMNS = [
     "visitors_count",
@@ -67,7 +72,7 @@ def top_attributed_leads(sessions: DataFrame, leads: DataFrame, n: int = 10) ->
     Sort plus limit plans as a per-partition top-k and one small merge.
     """
     attributed = attribute_leads(paid_sessions(sessions), leads)
-    return attributed.orderBy(*LEAD_REPORT_ORDER).limit(n).select(*ATTRIBUTED_COLUMNS)
+    return attributed.orderBy(*lead_report_order()).limit(n).select(*ATTRIBUTED_COLUMNS)
 
 
 def campaign_daily(sessions: DataFrame, leads: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
@@ -82,7 +87,7 @@ def campaign_daily(sessions: DataFrame, leads: DataFrame, feeds: dict[str, DataF
 
 def top_campaign_days(daily: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` campaign-days with the most revenue."""
-    return daily.orderBy(*CAMPAIGN_REPORT_ORDER).limit(n).select(*CAMPAIGN_DAILY_COLUMNS)
+    return daily.orderBy(*campaign_report_order()).limit(n).select(*CAMPAIGN_DAILY_COLUMNS)
 
 
 def weekly_funnel(daily: DataFrame) -> DataFrame:
@@ -141,7 +146,7 @@ def unit_economics(daily: DataFrame, integer_division: bool = False) -> DataFram
         cost_per_purchase(integer_division=integer_division).alias("cppu"),
         return_on_spend().alias("roi"),
     )
-    return out.orderBy(*CAMPAIGN_REPORT_ORDER)
+    return out.orderBy(*campaign_report_order())
 
 
 def conversion_rates(funnel: DataFrame) -> DataFrame:
