@@ -19,7 +19,8 @@ from clickcredit.functions.calendar import (
     year_label,
 )
 from clickcredit.functions.predicates import is_purchase
-from clickcredit.plans import reports
+from clickcredit.plans import attribution_analysis as analysis
+from clickcredit.plans import diagnostics, reports, spend_audit
 from clickcredit.schemas import AD_FEED, LEADS, SESSIONS
 from clickcredit.sources.tables import (
     load_tables,
@@ -205,3 +206,156 @@ def source_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def campaign_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-period economics per tag triple."""
     return reports.campaign_summary(_daily(spark, tables_dir))
+
+
+# --- analyses of the attribution --------------------------------------------
+
+
+def _attributed_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return ops.attribute_leads(ops.paid_sessions(t.sessions), t.leads)
+
+
+def conversion_lag_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and 90th-percentile click-to-lead lag per source."""
+    return analysis.conversion_lag_by_source(_attributed_leads(spark, tables_dir))
+
+
+def approx_conversion_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based click-to-lead lag percentiles per source."""
+    return analysis.approx_conversion_lag(_attributed_leads(spark, tables_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based quartiles of purchase amounts per source."""
+    return analysis.approx_amount_quantiles(_attributed_leads(spark, tables_dir))
+
+
+def approx_distinct_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and estimated distinct paid visitors per campaign-day."""
+    return analysis.approx_distinct_visitors(ops.paid_sessions(read_sessions(spark, tables_dir)))
+
+
+def cumulative_revenue_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily attributed revenue per source with its running total."""
+    return analysis.cumulative_revenue_by_source(campaign_funnel(spark, tables_dir))
+
+
+def week_over_week_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attributed visitors per source and week with the weekly change."""
+    return analysis.week_over_week_visitors(campaign_funnel(spark, tables_dir))
+
+
+def weekly_roi_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three campaigns with the best return on spend per week."""
+    return analysis.weekly_roi_rank(_daily(spark, tables_dir))
+
+
+def lost_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads that lead attribution credits and visitor attribution loses."""
+    t = load_tables(spark, tables_dir)
+    paid = ops.paid_sessions(t.sessions)
+    return analysis.lost_leads(ops.attribute_leads(paid, t.leads), ops.attribute_visitors(paid, t.leads))
+
+
+def attribution_rule_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads and revenue per campaign under both attribution rules."""
+    t = load_tables(spark, tables_dir)
+    paid = ops.paid_sessions(t.sessions)
+    return analysis.attribution_rule_diff(
+        ops.attribute_leads(paid, t.leads), ops.attribute_visitors(paid, t.leads)
+    )
+
+
+def unattributed_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads without a paid click at or before them, with the reason."""
+    t = load_tables(spark, tables_dir)
+    return analysis.unattributed_leads(t.sessions, ops.paid_sessions(t.sessions), t.leads)
+
+
+def linear_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads and revenue split equally over all preceding paid clicks."""
+    t = load_tables(spark, tables_dir)
+    return analysis.linear_attribution(ops.paid_sessions(t.sessions), t.leads)
+
+
+def shapley_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversions credited to sources by Shapley values."""
+    t = load_tables(spark, tables_dir)
+    return analysis.shapley_attribution(ops.paid_sessions(t.sessions), t.leads)
+
+
+def campaign_pair_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared visitors of every pair of paid campaigns."""
+    return analysis.campaign_pair_overlap(ops.paid_sessions(read_sessions(spark, tables_dir)))
+
+
+def visitor_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly first-paid-visit cohorts and their return in later weeks."""
+    sessions = read_sessions(spark, tables_dir)
+    return analysis.visitor_cohort_retention(sessions, ops.paid_sessions(sessions))
+
+
+# --- data quality --------------------------------------------------------------
+
+
+def session_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct visit row once."""
+    return diagnostics.session_dedup(read_sessions(spark, tables_dir))
+
+
+def duplicate_sessions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeats of visit rows per day."""
+    return diagnostics.duplicate_sessions_report(read_sessions(spark, tables_dir))
+
+
+def heavy_hitter_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten visitors with the most visit rows."""
+    return diagnostics.heavy_hitter_visitors(read_sessions(spark, tables_dir))
+
+
+def late_session_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late and early loaded visit rows per visit day."""
+    return diagnostics.late_session_audit(read_sessions(spark, tables_dir))
+
+
+def paid_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of paid visits per day."""
+    return diagnostics.paid_share_by_day(read_sessions(spark, tables_dir))
+
+
+def tag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag spellings that differ only in case or surrounding white space."""
+    t = load_tables(spark, tables_dir)
+    return diagnostics.tag_variants(t.sessions, t.feeds())
+
+
+def lead_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and value of distinct leads per status and closing reason."""
+    leads = read_leads(spark, tables_dir).dropDuplicates(["lead_id"])
+    return leads.groupBy("status_id", "closing_reason").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.sum("amount").alias("amount_total"),
+    ).withColumn("is_purchase", is_purchase())
+
+
+# --- spend audit -----------------------------------------------------------------
+
+
+def spend_feed_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign-days reported by both feeds."""
+    t = load_tables(spark, tables_dir)
+    return spend_audit.spend_feed_overlap(t.ya_ads, t.vk_ads)
+
+
+def orphan_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend on campaign-days without an attributed visitor."""
+    t = load_tables(spark, tables_dir)
+    funnel = ops.campaign_funnel(ops.attribute_visitors(ops.paid_sessions(t.sessions), t.leads))
+    return spend_audit.orphan_spend(ops.daily_spend_by_feed(t.feeds()), funnel)
+
+
+def spend_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily spend against attributed cost."""
+    t = load_tables(spark, tables_dir)
+    return spend_audit.spend_reconciliation(t.feeds(), reports.campaign_daily(t.sessions, t.leads, t.feeds()))
