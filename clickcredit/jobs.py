@@ -20,11 +20,13 @@ from clickcredit.functions.calendar import (
 )
 from clickcredit.functions.predicates import is_purchase
 from clickcredit.plans import attribution_analysis as analysis
-from clickcredit.plans import diagnostics, reports, spend_audit
-from clickcredit.schemas import AD_FEED, LEADS, SESSIONS
+from clickcredit.plans import diagnostics, maintenance, reports, spend_audit, storage
+from clickcredit.schemas import AD_FEED, ATTRIBUTED_REPORT, LEADS, SESSIONS
+from clickcredit.sources.csv_reports import read_report_csv, write_report_csv
 from clickcredit.sources.tables import (
     load_tables,
     read_ad_feeds,
+    read_lead_updates,
     read_leads,
     read_sessions,
 )
@@ -359,3 +361,82 @@ def spend_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily spend against attributed cost."""
     t = load_tables(spark, tables_dir)
     return spend_audit.spend_reconciliation(t.feeds(), reports.campaign_daily(t.sessions, t.leads, t.feeds()))
+
+
+# --- loading and maintaining stored tables -------------------------------------
+#
+# These jobs write tables.  ``output_base`` defaults to the shared folder named
+# by ``spark.checkpoint.dir``; each table gets a fresh version folder and the
+# catalog table of the same name is switched to it (see plans.storage).
+
+
+def csv_report_export(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
+    """Writes the attributed-leads report as CSV to a fresh folder and reads
+    it back with the declared types."""
+    report = top_attributed_leads(spark, tables_dir)
+    path = storage.new_version(storage.job_root(spark, "csv_report_export", output_base))
+    write_report_csv(report, path)
+    return read_report_csv(spark, path, ATTRIBUTED_REPORT)
+
+
+def ingest_sessions(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
+    """Cleans raw visits: exact repeats dropped, rows without a usable visitor
+    or time quarantined with the reason."""
+    root = storage.job_root(spark, "ingest_sessions", output_base)
+    good, bad = maintenance.split_sessions(read_sessions(spark, tables_dir))
+    storage.save_table(spark, bad, "sessions_quarantine", f"{root}/quarantine")
+    return storage.save_table(spark, good, "sessions_clean", f"{root}/clean")
+
+
+def ingest_leads(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
+    """Cleans the CRM export: one row per well-formed lead id, malformed rows
+    quarantined."""
+    root = storage.job_root(spark, "ingest_leads", output_base)
+    good, bad = maintenance.split_leads(read_leads(spark, tables_dir))
+    storage.save_table(spark, bad, "leads_quarantine", f"{root}/quarantine")
+    return storage.save_table(spark, good, "leads_clean", f"{root}/clean")
+
+
+def ingest_ad_spend(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
+    """Stacks both spend exports into one table tagged by feed; rows without a
+    spend value are quarantined."""
+    root = storage.job_root(spark, "ingest_ad_spend", output_base)
+    good, bad = maintenance.split_ad_spend(load_tables(spark, tables_dir).feeds())
+    storage.save_table(spark, bad, "ad_spend_quarantine", f"{root}/quarantine")
+    return storage.save_table(spark, good, "ad_spend", f"{root}/clean")
+
+
+def leads_upsert(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
+    """Merges the CRM change feed into the lead table and stores the result."""
+    root = storage.job_root(spark, "leads_upsert", output_base)
+    current = read_leads(spark, tables_dir).dropDuplicates(["lead_id"])
+    merged = maintenance.merge_lead_changes(current, read_lead_updates(spark, tables_dir))
+    return storage.save_table(spark, merged, "leads_current", root)
+
+
+def lead_history(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
+    """Stores every version of every lead with its validity interval."""
+    root = storage.job_root(spark, "lead_history", output_base)
+    history = maintenance.lead_history(read_leads(spark, tables_dir), read_lead_updates(spark, tables_dir))
+    return storage.save_table(spark, history, "lead_history", root)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
+    """Builds the campaign-day table once and writes the three dashboard
+    reports as tables, returning each report's written row count.
+
+    The shared campaign-day table is written to the shared folder and read
+    back, so the three reports neither recompute attribution nor depend on
+    its lineage.
+    """
+    root = storage.job_root(spark, "dashboard_refresh", output_base)
+    daily = storage.cut_lineage(spark, _daily(spark, tables_dir), f"{root}/campaign_daily")
+    builders = {
+        "weekly_funnel": reports.weekly_funnel,
+        "day_of_month_funnel": reports.day_of_month_funnel,
+        "unit_economics": reports.unit_economics,
+    }
+    written = {
+        name: storage.save_table(spark, build(daily), name, f"{root}/{name}") for name, build in builders.items()
+    }
+    return maintenance.rows_written(spark, written)

@@ -81,3 +81,19 @@ CAMPAIGN_DAILY_COLUMNS = [
     "purchases_count",
     "revenue",
 ]
+
+# Declared schema of the attributed-leads report.
+ATTRIBUTED_REPORT = T.StructType(
+    [
+        T.StructField("visitor_id", T.StringType()),
+        T.StructField("visit_date", T.TimestampNTZType()),
+        T.StructField("utm_source", T.StringType()),
+        T.StructField("utm_medium", T.StringType()),
+        T.StructField("utm_campaign", T.StringType()),
+        T.StructField("lead_id", T.StringType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("amount", T.LongType()),
+        T.StructField("closing_reason", T.StringType()),
+        T.StructField("status_id", T.LongType()),
+    ]
+)

@@ -21,8 +21,10 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints")).getOrCreate()
+        session.sparkContext.setLogLevel("ERROR")
     yield session
 
 
