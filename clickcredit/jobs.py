@@ -19,6 +19,7 @@ from clickcredit.functions.calendar import (
     year_label,
 )
 from clickcredit.functions.predicates import is_purchase
+from clickcredit.operators.sequences import sessionize
 from clickcredit.plans import attribution_analysis as analysis
 from clickcredit.plans import diagnostics, maintenance, reports, spend_audit, storage
 from clickcredit.schemas import AD_FEED, ATTRIBUTED_REPORT, LEADS, SESSIONS
@@ -298,6 +299,22 @@ def visitor_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.visitor_cohort_retention(sessions, ops.paid_sessions(sessions))
 
 
+def markov_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversions credited to sources by Markov removal effects."""
+    t = load_tables(spark, tables_dir)
+    return analysis.markov_attribution(ops.paid_sessions(t.sessions), t.leads)
+
+
+def sessionized_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits grouped into browsing sessions split by 30 idle minutes."""
+    return sessionize(read_sessions(spark, tables_dir))
+
+
+def sliding_week_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct paid visitors per source over 7-day windows sliding by a day."""
+    return analysis.sliding_week_visitors(ops.paid_sessions(read_sessions(spark, tables_dir)))
+
+
 # --- data quality --------------------------------------------------------------
 
 

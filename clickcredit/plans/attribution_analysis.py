@@ -378,3 +378,131 @@ def _touches(paid: DataFrame, leads: DataFrame) -> DataFrame:
             F.col("first_lead_at").isNotNull().alias("converted"),
         )
     )
+
+
+# --- first-order Markov chain over paid paths -----------------------------------
+
+_START, _CONVERSION, _NULL = "#start", "#conversion", "#null"
+
+
+def path_transitions(paid: DataFrame, leads: DataFrame) -> DataFrame:
+    """Counts of every observed step of the visitors' paid paths.
+
+    A path is a visitor's touches (timed paid clicks up to the first lead),
+    reduced to their sources with consecutive equal sources merged, preceded
+    by a start state and followed by conversion or null.  Real sources are
+    stored with an ``s:`` prefix so they never collide with the three special
+    states.  Steps are counted with aggregates; the only per-visitor order
+    work is the sliced predecessor lookup of :func:`with_previous`.
+    """
+    from clickcredit.operators.sequences import with_previous
+
+    touches = _touches(paid, leads).withColumn("state", F.concat(F.lit("s:"), F.col("source")))
+    tags = ["utm_source", "utm_medium", "utm_campaign"]
+    seq = with_previous(touches, "visitor_id", "visit_date", tags, ["state"])
+    inner = seq.where(~F.col("is_first") & (F.col("prev_state") != F.col("state"))).select(
+        F.col("prev_state").alias("src"), F.col("state").alias("dst")
+    )
+    starts = seq.where(F.col("is_first")).select(F.lit(_START).alias("src"), F.col("state").alias("dst"))
+    last = touches.groupBy("visitor_id").agg(
+        F.max(
+            F.struct(
+                "visit_date",
+                *[x for c in tags for x in (F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c))],
+                "state",
+                "converted",
+            )
+        ).alias("_last")
+    )
+    ends = last.select(
+        F.col("_last.state").alias("src"),
+        F.when(F.col("_last.converted"), F.lit(_CONVERSION)).otherwise(F.lit(_NULL)).alias("dst"),
+    )
+    return inner.unionByName(starts).unionByName(ends).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _solve_removal_effects(pdf):
+    """Exact conversion probabilities of the chain, whole and with each source
+    removed; runs on the aggregated transition counts of one chain."""
+    import numpy as np
+    import pandas as pd
+
+    out_cols = ["utm_source", "removal_effect", "share", "conversions_credited"]
+    if pdf.empty:
+        return pd.DataFrame(columns=out_cols)
+    totals = pdf.groupby("src")["n"].transform("sum")
+    probs = pdf.assign(p=pdf["n"] / totals)
+    transient = sorted(set(probs["src"]) | (set(probs["dst"]) - {_CONVERSION, _NULL}))
+    index = {s: i for i, s in enumerate(transient)}
+    conversions = float(pdf.loc[pdf["dst"] == _CONVERSION, "n"].sum())
+
+    def reach_conversion(removed=None):
+        k = len(transient)
+        q = np.zeros((k, k))
+        r = np.zeros(k)
+        for src, dst, p in zip(probs["src"], probs["dst"], probs["p"]):
+            if src == removed:
+                continue
+            if dst == removed:
+                dst = _NULL
+            if dst == _CONVERSION:
+                r[index[src]] += p
+            elif dst != _NULL:
+                q[index[src], index[dst]] += p
+        x = np.linalg.solve(np.eye(k) - q, r)
+        return float(x[index[_START]])
+
+    base = reach_conversion()
+    sources = [s for s in transient if s.startswith("s:")]
+    effects = {s: (1.0 - reach_conversion(s) / base) if base > 0 else 0.0 for s in sources}
+    total = sum(effects.values())
+    rows = []
+    for s, e in effects.items():
+        share = e / total if total > 0 else 0.0
+        rows.append((s[2:], e, share, share * conversions))
+    return pd.DataFrame(rows, columns=out_cols)
+
+
+def markov_attribution(paid: DataFrame, leads: DataFrame) -> DataFrame:
+    """Conversions credited to utm sources by their removal effect in a
+    first-order Markov chain over the visitors' paid paths.
+
+    The chain is built from step counts aggregated across the cluster; its
+    size is the number of distinct sources squared, independent of traffic,
+    and it is solved exactly in one grouped pandas task.
+    """
+    transitions = path_transitions(paid, leads)
+    schema = "utm_source string, removal_effect double, share double, conversions_credited double"
+    return transitions.groupBy(F.lit(1).alias("_chain")).applyInPandas(
+        lambda key, pdf: _solve_removal_effects(pdf), schema
+    )
+
+
+def sliding_week_visitors(paid: DataFrame, days: int = 7) -> DataFrame:
+    """Distinct paid visitors and clicks per source over ``days``-day windows
+    starting at every midnight.
+
+    Clicks are first reduced to one row per visitor, day and source; only
+    that reduced table is fanned out to the ``days`` windows containing each
+    day, so the expansion never multiplies raw clicks.
+    """
+    per_day = (
+        paid.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+        .groupBy(calendar_day("visit_date").alias("_day"), "utm_source", "visitor_id")
+        .agg(F.count(F.lit(1)).alias("_clicks"))
+    )
+    spread = per_day.select(
+        "_day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_back"), "utm_source", "visitor_id", "_clicks"
+    ).select(F.date_sub("_day", F.col("_back")).alias("_start"), "utm_source", "visitor_id", "_clicks")
+    per_visitor = spread.groupBy("_start", "utm_source", "visitor_id").agg(F.sum("_clicks").alias("_clicks"))
+    windows = per_visitor.groupBy("_start", "utm_source").agg(
+        F.count(F.lit(1)).alias("visitors"), F.sum("_clicks").alias("clicks")
+    )
+    start = F.col("_start").cast("timestamp_ntz")
+    return windows.select(
+        start.alias("window_start"),
+        (start + F.expr(f"INTERVAL {days} DAYS")).alias("window_end"),
+        "utm_source",
+        "visitors",
+        "clicks",
+    )
