@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clickcredit.schemas import AD_FEED, LEADS, SESSIONS
+from clickcredit.schemas import AD_FEED, LEAD_UPDATES, LEADS, SESSIONS
 
 VISITOR_ID_PATTERN = "^[0-9a-f]{40}$"
 LEAD_ID_PATTERN = "^[0-9]{9}$"
@@ -171,3 +172,91 @@ def rows_written(spark: SparkSession, written: dict[str, DataFrame]) -> DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- lead changes applied in arrival order -----------------------------------------
+
+LEAD_STATE = T.StructType(
+    LEADS.fields
+    + [
+        T.StructField("_deleted", T.BooleanType()),
+        T.StructField("_from_change", T.BooleanType()),
+        T.StructField("_in_snapshot", T.BooleanType()),
+    ]
+)
+
+
+def lead_state(leads: DataFrame) -> DataFrame:
+    """Stored form of a lead snapshot (one row per lead_id) for
+    :func:`fold_lead_changes`."""
+    return leads.select(
+        *LEADS.fieldNames(),
+        F.lit(False).alias("_deleted"),
+        F.lit(False).alias("_from_change"),
+        F.lit(True).alias("_in_snapshot"),
+    )
+
+
+def _rank(deleted: Column, status: Column, amount: Column, reason: Column) -> Column:
+    """Tie order of changes at equal times: a delete, then the greatest status,
+    amount and reason, nulls lowest."""
+    return F.struct(
+        deleted,
+        status.isNotNull(),
+        F.coalesce(status, F.lit(0)),
+        amount.isNotNull(),
+        F.coalesce(amount, F.lit(0)),
+        reason.isNotNull(),
+        F.coalesce(reason, F.lit("")),
+    )
+
+
+def fold_lead_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Applies one batch of changes to the stored lead state.
+
+    The state remembers, per lead, whether its values come from the snapshot
+    or from a change, and keeps deleted leads as tombstones.  A change
+    applies when it is later than the stored row, or when it ties in time
+    with a stored change and wins the tie order; so folding batches in any
+    arrival order ends in the state that :func:`merge_lead_changes` computes
+    from the whole feed.
+    """
+    win = latest_change(changes).select(*[F.col(c).alias(f"_c_{c}") for c in LEAD_UPDATES.fieldNames()])
+    joined = state.join(win, state["lead_id"] == win["_c_lead_id"], "full")
+    missing = F.col("lead_id").isNull()
+    c_delete = F.col("_c_change") == "delete"
+    later = F.col("_c_updated_at") > F.col("updated_at")
+    tie_win = (
+        F.col("_from_change")
+        & (F.col("_c_updated_at") == F.col("updated_at"))
+        & (
+            _rank(c_delete, F.col("_c_status_id"), F.col("_c_amount"), F.col("_c_closing_reason"))
+            > _rank(F.col("_deleted"), F.col("status_id"), F.col("amount"), F.col("closing_reason"))
+        )
+    )
+    applies = F.col("_c_lead_id").isNotNull() & (missing | later | F.coalesce(tie_win, F.lit(False)))
+    keep_identity = F.coalesce(F.col("_in_snapshot"), F.lit(False))
+
+    def pick(stored: str, changed: str) -> Column:
+        return F.when(applies, F.col(changed)).otherwise(F.col(stored))
+
+    def identity(stored: str, changed: str) -> Column:
+        return F.when(applies & ~keep_identity, F.col(changed)).otherwise(F.col(stored))
+
+    return joined.select(
+        identity("visitor_id", "_c_visitor_id").alias("visitor_id"),
+        F.coalesce(F.col("lead_id"), F.col("_c_lead_id")).alias("lead_id"),
+        identity("created_at", "_c_created_at").alias("created_at"),
+        pick("amount", "_c_amount").alias("amount"),
+        pick("closing_reason", "_c_closing_reason").alias("closing_reason"),
+        pick("status_id", "_c_status_id").alias("status_id"),
+        pick("updated_at", "_c_updated_at").alias("updated_at"),
+        F.when(applies, c_delete).otherwise(F.col("_deleted")).alias("_deleted"),
+        (applies | F.coalesce(F.col("_from_change"), F.lit(False))).alias("_from_change"),
+        keep_identity.alias("_in_snapshot"),
+    )
+
+
+def live_leads(state: DataFrame) -> DataFrame:
+    """The lead table held by a lead state: every lead not deleted."""
+    return state.where(~F.col("_deleted")).select(*LEADS.fieldNames())

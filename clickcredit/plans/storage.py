@@ -11,6 +11,7 @@ partial or doubled one.  Nothing here deletes files.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 from datetime import datetime, timezone
@@ -29,9 +30,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_root(spark: SparkSession, job: str, base: str | None = None) -> str:
-    """Folder of one job's output, below ``base`` or the shared root."""
-    return posixpath.join(base.rstrip("/") if base else shared_root(spark), "clickcredit", job)
+def job_root(spark: SparkSession, job: str, base: str | None = None, source: str | None = None) -> str:
+    """Folder of one job's output, below ``base`` or the shared root.
+
+    Jobs that resume from earlier runs (incremental and streaming ones) pass
+    their input location as ``source``: their progress and state belong to
+    that input, so each input gets its own subfolder.
+    """
+    root = posixpath.join(base.rstrip("/") if base else shared_root(spark), "clickcredit", job)
+    if source is None:
+        return root
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return posixpath.join(root, f"source-{digest}")
 
 
 def new_version(table_root: str) -> str:
