@@ -21,7 +21,7 @@ from clickcredit.functions.calendar import (
 from clickcredit.functions.predicates import is_purchase
 from clickcredit.operators.sequences import sessionize
 from clickcredit.plans import attribution_analysis as analysis
-from clickcredit.plans import diagnostics, maintenance, reports, spend_audit, storage
+from clickcredit.plans import diagnostics, maintenance, modeling, reports, spend_audit, storage
 from clickcredit.schemas import AD_FEED, ATTRIBUTED_REPORT, LEADS, SESSIONS
 from clickcredit.sources.csv_reports import read_report_csv, write_report_csv
 from clickcredit.sources.tables import (
@@ -457,3 +457,36 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, output_base: str | N
         name: storage.save_table(spark, build(daily), name, f"{root}/{name}") for name, build in builders.items()
     }
     return maintenance.rows_written(spark, written)
+
+
+# --- forecasts, flags and models ---------------------------------------------------
+
+
+def spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily spend per campaign for the next two weeks from a linear trend."""
+    return modeling.spend_forecast(load_tables(spark, tables_dir).feeds())
+
+
+def bot_visitor_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visit-pattern features per visitor with an automated-traffic flag."""
+    return modeling.bot_visitor_detection(read_sessions(spark, tables_dir))
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase probability of every open lead, with the model's held-out AUC."""
+    t = load_tables(spark, tables_dir)
+    scores, auc = modeling.purchase_propensity(t.sessions, t.leads)
+    return scores.withColumn("model_auc", F.lit(float(auc)))
+
+
+def lead_amount_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted deal amount of every open lead, with held-out errors of the
+    model and of the median baseline."""
+    t = load_tables(spark, tables_dir)
+    predicted, mae, baseline = modeling.lead_amount_regression(t.sessions, t.leads)
+    return predicted.withColumn("model_mae", F.lit(float(mae))).withColumn("baseline_mae", F.lit(float(baseline)))
+
+
+def budget_reallocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proposed spend per campaign under the current total budget."""
+    return modeling.budget_reallocation(_daily(spark, tables_dir))
