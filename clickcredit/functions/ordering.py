@@ -1,23 +1,18 @@
 """Picking the first row of each group under an explicit total order.
 
-``first_by_order`` folds "rank rows, keep rank 1" into one aggregate:
-``min`` over a struct whose leading fields encode the order.  Unlike a window
-over the whole group, an aggregate is combined map-side before the shuffle,
-so a key holding a large share of all rows (a crawler visitor, the null
-visitor) reaches the reducer as one partial row per map task instead of as a
-single enormous window partition.
-
-Each order key states its null placement; Spark's native struct order puts
-nulls first, so every key contributes a null flag followed by its value.
+``first_by_order`` is "number the rows of each group, keep number 1", written
+so that Spark plans it as a window group limit: every map task first keeps
+only its own best row per group, before the shuffle.  A key holding a large
+share of all rows (a crawler visitor, the null visitor) therefore reaches the
+reducer as one row per map task instead of as one enormous window partition.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -50,33 +45,16 @@ def epoch_micros(c: Column) -> Column:
     return day * 86_400_000_000 + clock * 1_000_000 + seconds
 
 
-def _descending_value(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.TimestampNTZType):
-        return -epoch_micros(c)
-    if isinstance(dtype, T.TimestampType):
-        return -F.unix_micros(c)
-    if isinstance(dtype, T.DateType):
-        return -F.unix_date(c)
-    if isinstance(dtype, T.NumericType):
-        return -c
-    raise TypeError(f"descending order is not supported for {dtype.simpleString()}")
-
-
-def order_struct(keys, schema: T.StructType) -> list[Column]:
-    """Struct fields whose natural ``min`` order equals ``keys``."""
-    fields = []
-    for i, key in enumerate(keys):
+def sort_columns(keys) -> list[Column]:
+    """Spark sort expressions for ``keys``."""
+    out = []
+    for key in keys:
         c = F.col(key.column)
-        # min() takes false before true: the flag is false where the row
-        # should come first.
-        flag = c.isNotNull() if key.nulls_first else c.isNull()
         if isinstance(key, Desc):
-            value = _descending_value(c, schema[key.column].dataType)
+            out.append(c.desc_nulls_first() if key.nulls_first else c.desc_nulls_last())
         else:
-            value = c
-        fields.append(flag.alias(f"_o{i}n"))
-        fields.append(value.alias(f"_o{i}v"))
-    return fields
+            out.append(c.asc_nulls_first() if key.nulls_first else c.asc_nulls_last())
+    return out
 
 
 def first_by_order(df: DataFrame, group_by, keys, payload) -> DataFrame:
@@ -89,8 +67,7 @@ def first_by_order(df: DataFrame, group_by, keys, payload) -> DataFrame:
     """
     group_by = [group_by] if isinstance(group_by, str) else list(group_by)
     payload = [c for c in payload if c not in group_by]
-    packed = F.struct(
-        *order_struct(keys, df.schema), *[F.col(c).alias(c) for c in payload]
-    )
-    best = df.groupBy(*group_by).agg(F.min(packed).alias("_best"))
-    return best.select(*group_by, *[F.col("_best")[c].alias(c) for c in payload])
+    tiebreak = [F.col(c).asc_nulls_last() for c in payload]
+    w = Window.partitionBy(*group_by).orderBy(*sort_columns(keys), *tiebreak)
+    ranked = df.select(*group_by, *payload).withColumn("_first", F.row_number().over(w))
+    return ranked.where(F.col("_first") == 1).select(*group_by, *payload)

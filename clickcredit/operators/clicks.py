@@ -53,41 +53,63 @@ def _recency_columns() -> list[Column]:
     ]
 
 
-def recency_rank(paid: DataFrame, slice_seconds: int = 60) -> DataFrame:
+# Visitors with more paid clicks than this are ranked in time slices.
+HOT_VISITOR_CLICKS = 100_000
+
+
+def recency_rank(
+    paid: DataFrame, slice_seconds: int = 3600, hot_visitor_clicks: int = HOT_VISITOR_CLICKS
+) -> DataFrame:
     """Numbers each visitor's paid clicks 1, 2, ... from the most recent.
 
-    All null visitor ids form one group.  A plain ``row_number`` window would
-    put a whole visitor in one task, and a crawler visitor can own a large
-    share of all clicks.  The ranking is therefore split: clicks are cut into
-    time slices of ``slice_seconds`` (consistent with the order, the null
-    time being its own first slice), each (visitor, slice) is ranked
-    separately, and the slice's offset is the number of the visitor's clicks
-    in earlier slices, computed from per-slice counts.  Window tasks hold at
-    most one visitor-slice; the counts table has one row per visitor-slice.
+    All null visitor ids form one group.  A plain ``row_number`` window puts
+    a whole visitor in one task, and a crawler visitor (or the null id) can
+    own a large share of all clicks.  Visitors with more than
+    ``hot_visitor_clicks`` clicks are therefore ranked in time slices of
+    ``slice_seconds`` (consistent with the order, the null time being its own
+    first slice): windows run per (visitor, slice), and a slice's offset is
+    the number of the visitor's clicks in earlier slices, from a table with
+    one row per hot visitor-slice.  Other visitors rank in one window
+    partition each, as usual.
+
+    The hot visitors are found with a per-visitor count (combined map-side);
+    their list holds at most ``clicks / hot_visitor_clicks`` rows, and so does
+    the offsets table per slice; the adaptive planner broadcasts either when
+    its measured size allows and sort-merge joins otherwise.
     """
+    counts = paid.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("_clicks"))
+    hot = counts.where(F.col("_clicks") > hot_visitor_clicks).select(
+        F.col("visitor_id").alias("_hot_visitor"), F.lit(True).alias("_hot")
+    )
+    marked = paid.join(hot, paid["visitor_id"].eqNullSafe(hot["_hot_visitor"]), "left").drop("_hot_visitor")
     slice_micros = slice_seconds * 1_000_000
-    sliced = paid.withColumn(
+    sliced = marked.withColumn(
         "_slice",
-        F.when(F.col("visit_date").isNull(), F.lit(None).cast("long")).otherwise(
-            -F.floor(epoch_micros(F.col("visit_date")) / slice_micros)
-        ),
+        F.when(F.col("_hot").isNull(), F.lit(0))
+        .when(F.col("visit_date").isNull(), F.lit(None).cast("long"))
+        .otherwise(-F.floor(epoch_micros(F.col("visit_date")) / slice_micros)),
+    )
+    earlier = Window.partitionBy("_v").orderBy(F.col("_s").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = (
+        sliced.where(F.col("_hot"))
+        .groupBy(F.col("visitor_id").alias("_v"), F.col("_slice").alias("_s"))
+        .agg(F.count(F.lit(1)).alias("_size"))
+        .withColumn("_offset", F.sum("_size").over(earlier))
+        .where(F.col("_offset").isNotNull())
+        .drop("_size")
     )
-    counts = sliced.groupBy("visitor_id", "_slice").agg(F.count(F.lit(1)).alias("_n"))
-    by_visitor = Window.partitionBy("visitor_id").orderBy(F.col("_slice").asc_nulls_first())
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(by_visitor.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).drop("_n")
     in_slice = Window.partitionBy("visitor_id", "_slice").orderBy(*_recency_columns())
     ranked = sliced.withColumn("_local", F.row_number().over(in_slice))
-    joined = ranked.join(
+    shifted = ranked.join(
         offsets,
-        (ranked["visitor_id"].eqNullSafe(offsets["visitor_id"]))
-        & (ranked["_slice"].eqNullSafe(offsets["_slice"])),
-        "inner",
+        ranked["visitor_id"].eqNullSafe(offsets["_v"]) & ranked["_slice"].eqNullSafe(offsets["_s"]),
+        "left",
     )
-    return joined.select(
+    return shifted.select(
         *[ranked[c] for c in CLICK_COLUMNS],
-        (F.col("_local") + F.col("_offset")).cast("int").alias("rn"),
+        (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int").alias("rn"),
     )
 
 

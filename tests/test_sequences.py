@@ -97,7 +97,7 @@ def test_sessionize_with_a_busy_visitor(busy_visits):
 
 def test_recency_rank_with_small_slices(spark, busy_visits):
     paid = ops.paid_sessions(busy_visits)
-    got = ops.recency_rank(paid, slice_seconds=1)
+    got = ops.recency_rank(paid, slice_seconds=1, hot_visitor_clicks=100)
     w = Window.partitionBy("visitor_id").orderBy(
         F.col("visit_date").desc_nulls_first(), *[F.col(c).asc_nulls_last() for c in ["utm_source", "utm_medium", "utm_campaign"]]
     )
