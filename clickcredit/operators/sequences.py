@@ -2,11 +2,13 @@
 
 Sessionisation and path analysis look at each visit's predecessor in the
 visitor's time order.  A plain window partitioned by visitor would put a
-crawler that owns a large share of all visits into a single task, so the
-sequence is cut into time slices: windows run per (visitor, slice), and the
-only cross-slice facts needed - the last row of the previous non-empty slice
-and running counts - come from a per-slice table with one row per
-visitor-slice.
+crawler that owns a large share of all visits into a single task.  Visitors
+with more than ``hot_rows`` rows are therefore cut into time slices: windows
+run per (visitor, slice), and the only cross-slice facts needed - the last
+row of the previous slice and running counts - come from aggregates with one
+row per hot visitor-slice.  Every other visitor stays one window partition.
+The hot visitors are found with one per-visitor count (combined map-side);
+their number is at most rows / ``hot_rows``.
 """
 
 from __future__ import annotations
@@ -17,10 +19,32 @@ from pyspark.sql import functions as F
 from clickcredit.functions.ordering import epoch_micros
 
 DEFAULT_SLICE_SECONDS = 3600
+DEFAULT_HOT_ROWS = 100_000
 
 
-def _slice(ts: str, slice_seconds: int) -> Column:
-    return F.floor(epoch_micros(F.col(ts)) / (slice_seconds * 1_000_000)).cast("long")
+def mark_hot(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Adds ``_hot``: whether the row's ``key`` (null included) has more than
+    ``hot_rows`` rows."""
+    if "_hot" in df.columns:
+        return df
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > hot_rows).select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot"))
+    marked = df.join(hot, df[key].eqNullSafe(hot["_hot_key"]), "left").drop("_hot_key")
+    return marked.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
+
+
+def _sliced(df: DataFrame, ts: str, slice_seconds: int) -> DataFrame:
+    slice_no = F.floor(epoch_micros(F.col(ts)) / (slice_seconds * 1_000_000)).cast("long")
+    return df.withColumn("_slice", F.when(F.col("_hot"), slice_no).otherwise(F.lit(0).cast("long")))
+
+
+def _order(ts: str, tiebreak: list[str]) -> list[Column]:
+    return [F.col(ts).asc()] + [F.col(c).asc_nulls_last() for c in tiebreak]
+
+
+def _slice_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    cond = left[key].eqNullSafe(right["_k"]) & (left["_slice"] == right["_s"])
+    return left.join(right, cond, "left").drop("_k", "_s")
 
 
 def with_previous(
@@ -30,76 +54,83 @@ def with_previous(
     tiebreak: list[str],
     values: list[str],
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Adds ``prev_<v>`` for every column in ``values``: the value of the
     previous row of the same ``key`` in (``ts``, ``tiebreak``) order, null for
     the first row.  Adds ``is_first`` for the key's first row.  ``ts`` must be
-    non-null.
+    non-null; ``values`` should be determined by the order keys, as tied rows
+    come in no particular order.
     """
-    order = [F.col(ts).asc()] + [F.col(c).asc_nulls_last() for c in tiebreak]
-    sliced = df.withColumn("_slice", _slice(ts, slice_seconds))
-    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sliced = _sliced(mark_hot(df, key, hot_rows), ts, slice_seconds)
+    # _hot depends on the key only; as a partition column it lets filters on
+    # it move below the window.
+    in_slice = Window.partitionBy(key, "_hot", "_slice").orderBy(*_order(ts, tiebreak))
     local = sliced.withColumn("_pos", F.row_number().over(in_slice))
     for v in values:
-        local = local.withColumn(f"prev_{v}", F.lag(v).over(in_slice)).withColumn(
-            f"_last_{v}", F.last(v).over(whole_slice)
+        local = local.withColumn(f"prev_{v}", F.lag(v).over(in_slice))
+    last = F.max(
+        F.struct(
+            F.col(ts).alias("_t"),
+            *[x for c in tiebreak for x in (F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(f"_{c}"))],
+            *[F.col(v).alias(f"_v_{v}") for v in values],
         )
-    slices = local.where(F.col("_pos") == 1).select(key, "_slice", *[f"_last_{v}" for v in values])
-    across = Window.partitionBy(key).orderBy("_slice")
+    )
+    slices = sliced.where(F.col("_hot")).groupBy(F.col(key).alias("_k"), F.col("_slice").alias("_s")).agg(last.alias("_last"))
+    across = Window.partitionBy("_k").orderBy("_s")
     slices = slices.select(
-        F.col(key).alias("_k"),
-        F.col("_slice").alias("_s"),
+        "_k",
+        "_s",
         F.row_number().over(across).alias("_slice_no"),
-        *[F.lag(f"_last_{v}").over(across).alias(f"_carry_{v}") for v in values],
-    )
-    joined = local.join(
-        slices, (local[key].eqNullSafe(slices["_k"])) & (local["_slice"] == slices["_s"]), "inner"
+        *[F.lag(F.col("_last")[f"_v_{v}"]).over(across).alias(f"_carry_{v}") for v in values],
     )
-    first_in_slice = F.col("_pos") == 1
-    out = joined
+    joined = _slice_join(local, slices, key)
+    carry = (F.col("_pos") == 1) & F.col("_hot")
     for v in values:
-        out = out.withColumn(
-            f"prev_{v}", F.when(first_in_slice, F.col(f"_carry_{v}")).otherwise(F.col(f"prev_{v}"))
-        )
-    out = out.withColumn("is_first", first_in_slice & (F.col("_slice_no") == 1))
-    drop = ["_slice", "_pos", "_k", "_s", "_slice_no"] + [f"_last_{v}" for v in values] + [
-        f"_carry_{v}" for v in values
-    ]
-    return out.drop(*drop)
+        joined = joined.withColumn(f"prev_{v}", F.when(carry, F.col(f"_carry_{v}")).otherwise(F.col(f"prev_{v}")))
+    joined = joined.withColumn(
+        "is_first", (F.col("_pos") == 1) & (~F.col("_hot") | (F.col("_slice_no") == 1))
+    )
+    return joined.drop("_slice", "_pos", "_slice_no", *[f"_carry_{v}" for v in values])
 
 
 def running_count(
-    df: DataFrame, key: str, ts: str, tiebreak: list[str], flag: str, slice_seconds: int = DEFAULT_SLICE_SECONDS
+    df: DataFrame,
+    key: str,
+    ts: str,
+    tiebreak: list[str],
+    flag: str,
+    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Adds ``run_<flag>``: the number of rows with a true ``flag`` up to and
     including this one within ``key``, in (``ts``, ``tiebreak``) order.
 
-    Each slice counts locally; a slice's offset is the sum of the counts of
-    the key's earlier slices, from the per-slice table.
+    Each slice counts locally; a hot visitor's slice adds the counts of the
+    visitor's earlier slices, from the per-slice table.
     """
-    order = [F.col(ts).asc()] + [F.col(c).asc_nulls_last() for c in tiebreak]
-    sliced = df.withColumn("_slice", _slice(ts, slice_seconds))
-    in_slice = Window.partitionBy(key, "_slice").orderBy(*order).rowsBetween(
+    sliced = _sliced(mark_hot(df, key, hot_rows), ts, slice_seconds)
+    in_slice = Window.partitionBy(key, "_hot", "_slice").orderBy(*_order(ts, tiebreak)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     as_int = F.col(flag).cast("long")
     local = sliced.withColumn("_local", F.sum(as_int).over(in_slice))
-    per_slice = sliced.groupBy(key, "_slice").agg(F.sum(as_int).alias("_n"))
-    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice.select(
-        F.col(key).alias("_k"),
-        F.col("_slice").alias("_s"),
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+    per_slice = sliced.where(F.col("_hot")).groupBy(F.col(key).alias("_k"), F.col("_slice").alias("_s")).agg(
+        F.sum(as_int).alias("_n")
     )
-    joined = local.join(offsets, (local[key].eqNullSafe(offsets["_k"])) & (local["_slice"] == offsets["_s"]), "inner")
-    return joined.withColumn(f"run_{flag}", F.col("_local") + F.col("_offset")).drop(
-        "_slice", "_local", "_k", "_s", "_offset"
+    earlier = Window.partitionBy("_k").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select("_k", "_s", F.sum("_n").over(earlier).alias("_offset"))
+    joined = _slice_join(local, offsets, key)
+    return joined.withColumn(f"run_{flag}", F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).drop(
+        "_slice", "_local", "_offset"
     )
 
 
 def sessionize(
-    visits: DataFrame, gap_seconds: int = 1800, slice_seconds: int = DEFAULT_SLICE_SECONDS
+    visits: DataFrame,
+    gap_seconds: int = 1800,
+    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Splits each visitor's visits into browsing sessions at gaps longer than
     ``gap_seconds``.
@@ -112,12 +143,12 @@ def sessionize(
     timed = visits.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).select(
         "visitor_id", "visit_date", *tags
     )
-    with_prev = with_previous(timed, "visitor_id", "visit_date", tags, ["visit_date"], slice_seconds)
+    with_prev = with_previous(timed, "visitor_id", "visit_date", tags, ["visit_date"], slice_seconds, hot_rows)
     gap_us = epoch_micros(F.col("visit_date")) - epoch_micros(F.col("prev_visit_date"))
     flagged = with_prev.withColumn(
         "starts", F.col("prev_visit_date").isNull() | (gap_us > gap_seconds * 1_000_000)
     )
-    numbered = running_count(flagged, "visitor_id", "visit_date", tags, "starts", slice_seconds)
+    numbered = running_count(flagged, "visitor_id", "visit_date", tags, "starts", slice_seconds, hot_rows)
     first = F.min(
         F.struct(
             F.col("visit_date").alias("t"),

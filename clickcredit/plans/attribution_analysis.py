@@ -385,7 +385,7 @@ def _touches(paid: DataFrame, leads: DataFrame) -> DataFrame:
 _START, _CONVERSION, _NULL = "#start", "#conversion", "#null"
 
 
-def path_transitions(paid: DataFrame, leads: DataFrame) -> DataFrame:
+def path_transitions(paid: DataFrame, leads: DataFrame, materialize: bool = True) -> DataFrame:
     """Counts of every observed step of the visitors' paid paths.
 
     A path is a visitor's touches (timed paid clicks up to the first lead),
@@ -394,12 +394,18 @@ def path_transitions(paid: DataFrame, leads: DataFrame) -> DataFrame:
     stored with an ``s:`` prefix so they never collide with the three special
     states.  Steps are counted with aggregates; the only per-visitor order
     work is the sliced predecessor lookup of :func:`with_previous`.
+    ``materialize`` checkpoints the touches first, which runs a job.
     """
     from clickcredit.operators.sequences import with_previous
 
     touches = _touches(paid, leads).withColumn("state", F.concat(F.lit("s:"), F.col("source")))
+    if materialize:
+        # Several branches read the touches; computing them once into the
+        # session's checkpoint folder keeps the click-lead joins from running
+        # once per branch.
+        touches = touches.checkpoint(eager=True)
     tags = ["utm_source", "utm_medium", "utm_campaign"]
-    seq = with_previous(touches, "visitor_id", "visit_date", tags, ["state"])
+    seq = with_previous(touches, "visitor_id", "visit_date", tags, ["state"]).drop("_hot")
     inner = seq.where(~F.col("is_first") & (F.col("prev_state") != F.col("state"))).select(
         F.col("prev_state").alias("src"), F.col("state").alias("dst")
     )

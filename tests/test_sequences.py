@@ -38,7 +38,9 @@ def busy_visits(spark):
 
 def test_with_previous_matches_one_window(busy_visits):
     tags = ["source", "medium", "campaign"]
-    got = with_previous(busy_visits, "visitor_id", "visit_date", tags, ["visit_date", "source"], slice_seconds=60)
+    got = with_previous(
+        busy_visits, "visitor_id", "visit_date", tags, ["visit_date", "source"], slice_seconds=60, hot_rows=100
+    )
     w = Window.partitionBy("visitor_id").orderBy("visit_date", *[F.col(c).asc_nulls_last() for c in tags])
     want = busy_visits.select(
         "*",
@@ -56,7 +58,7 @@ def test_with_previous_matches_one_window(busy_visits):
 
 def test_running_count_matches_one_window(busy_visits):
     flagged = busy_visits.withColumn("f", F.second("visit_date") % 2 == 0)
-    got = running_count(flagged, "visitor_id", "visit_date", ["source"], "f", slice_seconds=60)
+    got = running_count(flagged, "visitor_id", "visit_date", ["source"], "f", slice_seconds=60, hot_rows=100)
     w = Window.partitionBy("visitor_id").orderBy("visit_date", F.col("source").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -90,8 +92,13 @@ def _sessions_by_hand(rows, gap=1800):
     ]
 
 
+def test_sessionize_without_slicing(busy_visits):
+    got = sessionize(busy_visits).collect()
+    assert norm_rows(got) == norm_rows(_sessions_by_hand(busy_visits.collect()))
+
+
 def test_sessionize_with_a_busy_visitor(busy_visits):
-    got = sessionize(busy_visits, slice_seconds=60).collect()
+    got = sessionize(busy_visits, slice_seconds=60, hot_rows=100).collect()
     assert norm_rows(got) == norm_rows(_sessions_by_hand(busy_visits.collect()))
 
 
