@@ -282,6 +282,13 @@ def linear_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.linear_attribution(ops.paid_sessions(t.sessions), t.leads)
 
 
+def time_decay_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads and revenue spread over all preceding paid clicks, weighted
+    towards the clicks nearest the lead (weights halve every seven days)."""
+    t = load_tables(spark, tables_dir)
+    return analysis.time_decay_attribution(ops.paid_sessions(t.sessions), t.leads)
+
+
 def shapley_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversions credited to sources by Shapley values."""
     t = load_tables(spark, tables_dir)

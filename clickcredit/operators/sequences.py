@@ -94,35 +94,64 @@ def with_previous(
     return joined.drop("_slice", "_pos", "_slice_no", *[f"_carry_{v}" for v in values])
 
 
-def running_count(
+def running_sum(
     df: DataFrame,
     key: str,
     ts: str,
     tiebreak: list[str],
-    flag: str,
+    sums: dict[str, Column],
+    reverse: bool = False,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
     hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
-    """Adds ``run_<flag>``: the number of rows with a true ``flag`` up to and
-    including this one within ``key``, in (``ts``, ``tiebreak``) order.
-
-    Each slice counts locally; a hot visitor's slice adds the counts of the
-    visitor's earlier slices, from the per-slice table.
+    """Adds one column per entry of ``sums``: the running total of that
+    numeric expression over the rows of the same ``key`` up to and including
+    this one, in (``ts``, ``tiebreak``) order, or in the exact reverse of
+    that order when ``reverse`` is set.  Null terms count as zero; rows tied
+    on every order column get totals in no particular order among them.
+
+    Each slice sums locally; a hot key's slice adds the totals of the key's
+    earlier slices (later ones when ``reverse``), from the per-slice table.
     """
     sliced = _sliced(mark_hot(df, key, hot_rows), ts, slice_seconds)
-    in_slice = Window.partitionBy(key, "_hot", "_slice").orderBy(*_order(ts, tiebreak)).rowsBetween(
+    order = _order(ts, tiebreak)
+    if reverse:
+        order = [F.col(ts).desc()] + [F.col(c).desc_nulls_first() for c in tiebreak]
+    in_slice = Window.partitionBy(key, "_hot", "_slice").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    as_int = F.col(flag).cast("long")
-    local = sliced.withColumn("_local", F.sum(as_int).over(in_slice))
+    terms = {name: F.coalesce(expr, F.lit(0)) for name, expr in sums.items()}
+    local = sliced.withColumns({f"_local_{name}": F.sum(t).over(in_slice) for name, t in terms.items()})
     per_slice = sliced.where(F.col("_hot")).groupBy(F.col(key).alias("_k"), F.col("_slice").alias("_s")).agg(
-        F.sum(as_int).alias("_n")
+        *[F.sum(t).alias(f"_n_{name}") for name, t in terms.items()]
+    )
+    slice_order = F.col("_s").desc() if reverse else F.col("_s").asc()
+    earlier = Window.partitionBy("_k").orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(
+        "_k", "_s", *[F.sum(f"_n_{name}").over(earlier).alias(f"_offset_{name}") for name in terms]
     )
-    earlier = Window.partitionBy("_k").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice.select("_k", "_s", F.sum("_n").over(earlier).alias("_offset"))
     joined = _slice_join(local, offsets, key)
-    return joined.withColumn(f"run_{flag}", F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).drop(
-        "_slice", "_local", "_offset"
+    totals = {
+        name: F.col(f"_local_{name}") + F.coalesce(F.col(f"_offset_{name}"), F.lit(0)) for name in terms
+    }
+    return joined.withColumns(totals).drop(
+        "_slice", *[f"_local_{name}" for name in terms], *[f"_offset_{name}" for name in terms]
+    )
+
+
+def running_count(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    tiebreak: list[str],
+    flag: str,
+    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+) -> DataFrame:
+    """Adds ``run_<flag>``: the number of rows with a true ``flag`` up to and
+    including this one within ``key``, in (``ts``, ``tiebreak``) order."""
+    return running_sum(
+        df, key, ts, tiebreak, {f"run_{flag}": F.col(flag).cast("long")}, False, slice_seconds, hot_rows
     )
 
 

@@ -227,37 +227,107 @@ def unattributed_leads(sessions: DataFrame, paid: DataFrame, leads: DataFrame) -
     )
 
 
-def linear_attribution(paid: DataFrame, leads: DataFrame) -> DataFrame:
-    """Each lead and its revenue split equally over the distinct paid clicks
-    that preceded it, summed per click date and tag triple.
-
-    Click-lead pairs are reduced at once to one row per lead and campaign-day
-    with the number of its clicks there; the lead's total click count is then
-    a window over that reduced table, whose size per lead is bounded by days
-    times campaigns rather than by the visitor's traffic.
+_LEAD_COLUMNS = ["visitor_id", "lead_id", "created_at", "amount", "status_id", "closing_reason"]
+
+
+def _spread_credit(
+    paid: DataFrame, leads: DataFrame, half_life_days: float | None, **slicing: int
+) -> DataFrame:
+    """Each lead and its revenue spread over the distinct paid clicks of its
+    visitor at or before it, in proportion to a click weight ``w(c, l)``:
+    1 without a half-life, else ``2 ** -((t_l - t_c) / half_life)``.
+
+    Both weights factor as ``a(c) * b(l)``, so no click-lead pair is formed:
+    with ``prior(l)``, the running total of ``a`` over the visitor's clicks
+    up to the lead, a click's credit is ``a(c)`` times the reverse running
+    total of ``value(l) / prior(l)`` over the leads at or after it (``b``
+    cancels).  The
+    visitor's events are one time-ordered sequence, clicks before leads at
+    equal times, summed with the sliced :func:`running_sum`, so a crawler's
+    events never meet in one task.  Decay weights are taken relative to the
+    visitor's first click, which keeps ``a`` between 1 and ``2 ** (span /
+    half_life)``; a visitor whose clicks span over about a thousand
+    half-lives would overflow it.
     """
-    lead_cols = ["_lv", "lead_id", "created_at", "amount", "status_id", "closing_reason"]
-    clicks = paid.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).distinct()
-    one_lead = leads.where(F.col("visitor_id").isNotNull()).select(
-        F.col("visitor_id").alias("_lv"), *lead_cols[1:]
+    from clickcredit.operators.sequences import running_sum
+
+    clicks = paid.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).select(
+        *CLICK_COLUMNS
     ).distinct()
-    pairs = clicks.join(
-        one_lead,
-        (clicks["visitor_id"] == one_lead["_lv"]) & (clicks["visit_date"] <= one_lead["created_at"]),
-        "inner",
-    )
-    per_day = pairs.groupBy(*lead_cols, calendar_day("visit_date").alias("visit_date"), *CAMPAIGN_TAGS).agg(
-        F.count(F.lit(1)).alias("_c")
+    if half_life_days is None:
+        weighted = clicks.withColumn("_a", F.lit(1.0))
+    else:
+        first = clicks.groupBy("visitor_id").agg(F.min("visit_date").alias("_first"))
+        age = (epoch_micros(F.col("visit_date")) - epoch_micros(F.col("_first"))) / (half_life_days * 86_400e6)
+        weighted = clicks.join(first, "visitor_id").withColumn("_a", F.pow(F.lit(2.0), age)).drop("_first")
+    one_lead = leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull()).select(
+        *_LEAD_COLUMNS
+    ).distinct()
+    revenue = F.when(is_purchase() & F.col("amount").isNotNull(), F.col("amount").cast("double")).otherwise(
+        F.lit(0.0)
+    )
+    click_events = weighted.select(
+        "visitor_id", F.col("visit_date").alias("_t"), F.lit(0).alias("_kind"), "_a",
+        F.lit(None).cast("double").alias("_rev"), *CAMPAIGN_TAGS, "visit_date",
+    )
+    lead_events = one_lead.select(
+        "visitor_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"), F.lit(0.0).alias("_a"),
+        revenue.alias("_rev"),
+    )
+    events = click_events.unionByName(lead_events, allowMissingColumns=True)
+    prior = running_sum(events, "visitor_id", "_t", ["_kind"], {"_prior": F.col("_a")}, **slicing)
+    credited = (F.col("_kind") == 1) & (F.col("_prior") > 0)
+    after = running_sum(
+        prior,
+        "visitor_id",
+        "_t",
+        ["_kind"],
+        {
+            "_later_leads": F.when(credited, 1.0 / F.col("_prior")),
+            "_later_revenue": F.when(credited, F.col("_rev") / F.col("_prior")),
+        },
+        reverse=True,
+        **slicing,
     )
-    per_lead = Window.partitionBy(*lead_cols)
-    shares = per_day.withColumn("_share", F.col("_c") / F.sum("_c").over(per_lead))
-    revenue = F.when(is_purchase() & F.col("amount").isNotNull(), F.col("amount") * F.col("_share")).otherwise(F.lit(0.0))
-    return shares.groupBy("visit_date", *CAMPAIGN_TAGS).agg(
-        F.sum("_share").alias("credited_leads"),
-        F.sum(revenue).alias("credited_revenue"),
+    return (
+        after.where((F.col("_kind") == 0) & (F.col("_later_leads") > 0))
+        .groupBy(calendar_day("visit_date").alias("visit_date"), *CAMPAIGN_TAGS)
+        .agg(
+            F.sum(F.col("_a") * F.col("_later_leads")).alias("credited_leads"),
+            F.sum(F.col("_a") * F.col("_later_revenue")).alias("credited_revenue"),
+        )
     )
 
 
+def linear_attribution(paid: DataFrame, leads: DataFrame, **slicing: int) -> DataFrame:
+    """Each lead and its revenue split equally over the distinct paid clicks
+    that preceded it, summed per click date and tag triple.
+
+    A click's share of a lead is one over the lead's click count, so a
+    click's credit is a reverse running total of ``1 / n`` over the leads at
+    or after it; see :func:`_spread_credit`.
+    """
+    return _spread_credit(paid, leads, None, **slicing)
+
+
+# Half-life of a click's weight in time-decay credit, in days.
+DECAY_HALF_LIFE_DAYS = 7.0
+
+
+def time_decay_attribution(
+    paid: DataFrame, leads: DataFrame, half_life_days: float = DECAY_HALF_LIFE_DAYS, **slicing: int
+) -> DataFrame:
+    """Each lead and its revenue spread over the distinct paid clicks of its
+    visitor at or before it, with weights halving every ``half_life_days``
+    of time between click and lead, summed per click date and tag triple.
+
+    Clicks close to the lead get most of the credit while earlier clicks
+    keep some; ``credited_leads`` sums to the number of leads with at least
+    one such click.
+    """
+    return _spread_credit(paid, leads, half_life_days, **slicing)
+
+
 def campaign_pair_overlap(paid: DataFrame) -> DataFrame:
     """Shared distinct visitors for every pair of campaigns.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickcredit import jobs
 from clickcredit import operators as ops
-from clickcredit.operators.sequences import running_count, sessionize, with_previous
+from clickcredit.operators.sequences import running_count, running_sum, sessionize, with_previous
 from clickcredit.plans import attribution_analysis as analysis
 from clickcredit.schemas import SESSIONS
 from compare import data_dir, norm_rows
@@ -67,6 +67,96 @@ def test_running_count_matches_one_window(busy_visits):
     assert norm_rows(got.select(*key).collect()) == norm_rows(want.select(*key).collect())
 
 
+@pytest.mark.parametrize("reverse", [False, True])
+def test_running_sum_matches_one_window(busy_visits, reverse):
+    valued = busy_visits.withColumn("x", F.when(F.col("source").isNotNull(), F.second("visit_date") + 0.5))
+    got = running_sum(
+        valued, "visitor_id", "visit_date", ["source"], {"total": F.col("x")}, reverse, slice_seconds=60, hot_rows=100
+    )
+    if reverse:
+        order = [F.col("visit_date").desc(), F.col("source").desc_nulls_first()]
+    else:
+        order = [F.col("visit_date").asc(), F.col("source").asc_nulls_last()]
+    w = Window.partitionBy("visitor_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = valued.withColumn("total", F.sum(F.coalesce("x", F.lit(0.0))).over(w))
+    # Rows tied on every order column may take their totals in either order;
+    # the terms are not negative, so the largest total of a tie group is the
+    # one at its last row in both runs.
+    key = ["visitor_id", "visit_date", "source"]
+
+    def last_of_ties(df):
+        return df.groupBy(*key).agg(F.max("total").alias("total")).collect()
+
+    assert norm_rows(last_of_ties(got)) == norm_rows(last_of_ties(want))
+
+
+def _credit_by_hand(sessions, leads, half_life_days):
+    clicks = {
+        (r.visitor_id, r.visit_date, r.source, r.medium, r.campaign)
+        for r in sessions
+        if r.visitor_id is not None and r.visit_date is not None and r.medium == "cpc"
+    }
+    one_lead = {
+        (r.visitor_id, r.lead_id, r.created_at, r.amount, r.status_id, r.closing_reason)
+        for r in leads
+        if r.visitor_id is not None and r.created_at is not None
+    }
+    got = defaultdict(lambda: [0.0, 0.0])
+    for v, _, at, amount, status, _ in one_lead:
+        before = [c for c in clicks if c[0] == v and c[1] <= at]
+        if not before:
+            continue
+        if half_life_days is None:
+            weights = [1.0 for _ in before]
+        else:
+            weights = [2.0 ** (-(at - c[1]).total_seconds() / (half_life_days * 86400)) for c in before]
+        for c, w in zip(before, weights):
+            share = w / sum(weights)
+            cell = got[(c[1].date(), c[2], c[3], c[4])]
+            cell[0] += share
+            if status == 142 and amount is not None:
+                cell[1] += amount * share
+    return got
+
+
+@pytest.mark.parametrize("half_life_days", [None, 0.05])
+def test_credit_spreading_with_a_busy_visitor(spark, busy_visits, half_life_days):
+    start = datetime(2024, 1, 1)
+    crawler, ordinary = "c" * 40, f"{3:040d}"
+    # Made-up leads: repeated rows, a lead at the exact time of a click, one
+    # before any click, one without a time and one far after all clicks.
+    lead_rows = [
+        (crawler, "1", start + timedelta(hours=2), 100, None, 142, None),
+        (crawler, "1", start + timedelta(hours=2), 100, None, 142, None),
+        (crawler, "2", start + timedelta(seconds=40 * 300), None, None, 142, None),
+        (crawler, "3", start + timedelta(hours=5, seconds=7), 50, None, 7, None),
+        (crawler, "4", start - timedelta(days=1), 10, None, 142, None),
+        (crawler, "5", None, 10, None, 142, None),
+        (crawler, "6", start + timedelta(days=3), 1000, None, 142, None),
+        (ordinary, "7", start + timedelta(hours=11), 20, None, 142, None),
+        (None, "8", start + timedelta(hours=1), 20, None, 142, None),
+    ]
+    leads = spark.createDataFrame(
+        lead_rows,
+        "visitor_id string, lead_id string, created_at timestamp_ntz, amount long, closing_reason string, "
+        "status_id long, updated_at timestamp_ntz",
+    )
+    paid = ops.paid_sessions(busy_visits)
+    if half_life_days is None:
+        result = analysis.linear_attribution(paid, leads, slice_seconds=3600, hot_rows=100)
+    else:
+        result = analysis.time_decay_attribution(paid, leads, half_life_days, slice_seconds=3600, hot_rows=100)
+    got = {(r.visit_date, r.utm_source, r.utm_medium, r.utm_campaign): r for r in result.collect()}
+    want = _credit_by_hand(busy_visits.collect(), leads.collect(), half_life_days)
+    assert set(got) == set(want)
+    for k, (lead_share, revenue) in want.items():
+        assert got[k].credited_leads == pytest.approx(lead_share, rel=1e-9)
+        assert got[k].credited_revenue == pytest.approx(revenue, rel=1e-9, abs=1e-9)
+    # Leads 1, 2, 3 and 6 of the crawler and 7 of the ordinary visitor have
+    # a paid click at or before them.
+    assert sum(r.credited_leads for r in got.values()) == pytest.approx(5.0)
+
+
 def _sessions_by_hand(rows, gap=1800):
     by_visitor = defaultdict(list)
     for r in rows:
