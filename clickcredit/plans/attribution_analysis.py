@@ -249,7 +249,8 @@ def _spread_credit(
     half_life)``; a visitor whose clicks span over about a thousand
     half-lives would overflow it.
     """
-    from clickcredit.operators.sequences import running_sum
+    from clickcredit.operators.sequences import mark_hot, running_sum
+    from clickcredit.plans.storage import materialized
 
     clicks = paid.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).select(
         *CLICK_COLUMNS
@@ -274,8 +275,13 @@ def _spread_credit(
         "visitor_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"), F.lit(0.0).alias("_a"),
         revenue.alias("_rev"),
     )
+    # Each running total reads its input once per branch (the slice totals
+    # and the rows), so both inputs are computed once.
+    hot_rows = {k: v for k, v in slicing.items() if k == "hot_rows"}
     events = click_events.unionByName(lead_events, allowMissingColumns=True)
+    events = materialized(mark_hot(events, "visitor_id", **hot_rows))
     prior = running_sum(events, "visitor_id", "_t", ["_kind"], {"_prior": F.col("_a")}, **slicing)
+    prior = materialized(prior)
     credited = (F.col("_kind") == 1) & (F.col("_prior") > 0)
     after = running_sum(
         prior,
@@ -464,16 +470,16 @@ def path_transitions(paid: DataFrame, leads: DataFrame, materialize: bool = True
     stored with an ``s:`` prefix so they never collide with the three special
     states.  Steps are counted with aggregates; the only per-visitor order
     work is the sliced predecessor lookup of :func:`with_previous`.
-    ``materialize`` checkpoints the touches first, which runs a job.
+    ``materialize`` computes the touches once first, which runs a job.
     """
     from clickcredit.operators.sequences import with_previous
+    from clickcredit.plans.storage import materialized
 
     touches = _touches(paid, leads).withColumn("state", F.concat(F.lit("s:"), F.col("source")))
     if materialize:
-        # Several branches read the touches; computing them once into the
-        # session's checkpoint folder keeps the click-lead joins from running
-        # once per branch.
-        touches = touches.checkpoint(eager=True)
+        # Several branches read the touches; computing them once keeps the
+        # click-lead joins from running once per branch.
+        touches = materialized(touches)
     tags = ["utm_source", "utm_medium", "utm_campaign"]
     seq = with_previous(touches, "visitor_id", "visit_date", tags, ["state"]).drop("_hot")
     inner = seq.where(~F.col("is_first") & (F.col("prev_state") != F.col("state"))).select(

@@ -30,6 +30,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the session's checkpoint folder, for plans
+    that read one intermediate result several times: later stages read the
+    saved rows instead of recomputing them, and a lost executor does not send
+    the work back to the sources.  Runs a job.  Without a checkpoint folder
+    ``df`` is returned unchanged, and the branches recompute it.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def job_root(spark: SparkSession, job: str, base: str | None = None, source: str | None = None) -> str:
     """Folder of one job's output, below ``base`` or the shared root.
 
