@@ -289,6 +289,13 @@ def time_decay_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.time_decay_attribution(ops.paid_sessions(t.sessions), t.leads)
 
 
+def position_based_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads and revenue credited 40% to the first preceding paid click, 40%
+    to the last and 20% to the clicks between."""
+    t = load_tables(spark, tables_dir)
+    return analysis.position_based_attribution(ops.paid_sessions(t.sessions), t.leads)
+
+
 def shapley_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversions credited to sources by Shapley values."""
     t = load_tables(spark, tables_dir)

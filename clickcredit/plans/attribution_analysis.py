@@ -334,6 +334,115 @@ def time_decay_attribution(
     return _spread_credit(paid, leads, half_life_days, **slicing)
 
 
+# Position-based credit: the share of a lead for its first and for its last
+# paid click; the rest is split over the clicks between.  A lead with two
+# clicks splits the two shares' sum between them in the same proportion; a
+# lead with one click gives it everything.
+FIRST_CLICK_SHARE = 0.4
+LAST_CLICK_SHARE = 0.4
+
+
+def position_based_attribution(
+    paid: DataFrame,
+    leads: DataFrame,
+    first_share: float = FIRST_CLICK_SHARE,
+    last_share: float = LAST_CLICK_SHARE,
+    **slicing: int,
+) -> DataFrame:
+    """Each lead and its revenue credited by position over the distinct paid
+    clicks of its visitor at or before it, in (time, source, medium,
+    campaign) order: ``first_share`` to the first, ``last_share`` to the
+    last and the rest in equal parts to the clicks between, summed per click
+    date and tag triple.
+
+    No click-lead pair is formed.  A click's rank ``k`` and a lead's click
+    count ``n`` come from one running count over the visitor's time-ordered
+    events; the lead's first and last shares go to ranks 1 and ``n`` through
+    a table keyed by (visitor, rank), and its middle shares ``m / (n - 2)``
+    are a reverse running total over the leads at or after each click, with
+    the lead's own last click taken back out in the same table.
+    """
+    from clickcredit.operators.sequences import mark_hot, running_sum
+    from clickcredit.plans.storage import materialized
+
+    middle = 1.0 - first_share - last_share
+    both = first_share + last_share
+    clicks = paid.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).select(
+        *CLICK_COLUMNS
+    ).distinct()
+    one_lead = leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull()).select(
+        *_LEAD_COLUMNS
+    ).distinct()
+    revenue = F.when(is_purchase() & F.col("amount").isNotNull(), F.col("amount").cast("double")).otherwise(
+        F.lit(0.0)
+    )
+    click_events = clicks.select(
+        "visitor_id", F.col("visit_date").alias("_t"), F.lit(0).alias("_kind"), F.lit(1).cast("long").alias("_one"),
+        F.lit(None).cast("double").alias("_rev"), *CAMPAIGN_TAGS, "visit_date",
+    )
+    lead_events = one_lead.select(
+        "visitor_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"), F.lit(0).cast("long").alias("_one"),
+        revenue.alias("_rev"),
+    )
+    hot_rows = {k: v for k, v in slicing.items() if k == "hot_rows"}
+    events = click_events.unionByName(lead_events, allowMissingColumns=True)
+    events = materialized(mark_hot(events, "visitor_id", **hot_rows))
+    order = ["_kind", *CAMPAIGN_TAGS]
+    # At a click: its rank k among the visitor's clicks; at a lead: n.
+    ranked = materialized(running_sum(events, "visitor_id", "_t", order, {"_pos": F.col("_one")}, **slicing))
+
+    n = F.col("_pos")
+    first_w = F.when(n == 1, F.lit(1.0)).when(n == 2, F.lit(first_share / both)).otherwise(F.lit(first_share))
+    last_w = (
+        F.when(n == 1, F.lit(0.0))
+        .when(n == 2, F.lit(last_share / both))
+        .otherwise(F.lit(last_share) - F.lit(middle) / (n - 2))
+    )
+    ends = (
+        ranked.where((F.col("_kind") == 1) & (n >= 1))
+        .select(
+            "visitor_id",
+            "_rev",
+            F.explode(
+                F.array(
+                    F.struct(F.lit(1).cast("long").alias("_k"), first_w.alias("_w")),
+                    F.struct(n.alias("_k"), last_w.alias("_w")),
+                )
+            ).alias("_end"),
+        )
+        .groupBy(F.col("visitor_id").alias("_v"), F.col("_end._k").alias("_k"))
+        .agg(
+            F.sum("_end._w").alias("_end_leads"),
+            F.sum(F.col("_end._w") * F.col("_rev")).alias("_end_revenue"),
+        )
+    )
+    in_middle = (F.col("_kind") == 1) & (n >= 3)
+    after = running_sum(
+        ranked,
+        "visitor_id",
+        "_t",
+        order,
+        {
+            "_later": F.when((F.col("_kind") == 1) & (n >= 1), F.lit(1).cast("long")),
+            "_mid_leads": F.when(in_middle, F.lit(middle) / (n - 2)),
+            "_mid_revenue": F.when(in_middle, F.lit(middle) * F.col("_rev") / (n - 2)),
+        },
+        reverse=True,
+        **slicing,
+    )
+    credited = after.where((F.col("_kind") == 0) & (F.col("_later") > 0))
+    joined = credited.join(ends, (credited["visitor_id"] == ends["_v"]) & (credited["_pos"] == ends["_k"]), "left")
+    past_first = F.col("_pos") >= 2
+    lead_credit = F.coalesce(F.col("_end_leads"), F.lit(0.0)) + F.when(past_first, F.col("_mid_leads")).otherwise(0.0)
+    revenue_credit = F.coalesce(F.col("_end_revenue"), F.lit(0.0)) + F.when(
+        past_first, F.col("_mid_revenue")
+    ).otherwise(0.0)
+    return joined.groupBy(calendar_day("visit_date").alias("visit_date"), *CAMPAIGN_TAGS).agg(
+        F.sum(lead_credit).alias("credited_leads"),
+        F.sum(revenue_credit).alias("credited_revenue"),
+    )
+
+
 def campaign_pair_overlap(paid: DataFrame) -> DataFrame:
     """Shared distinct visitors for every pair of campaigns.
 

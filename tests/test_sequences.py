@@ -90,7 +90,22 @@ def test_running_sum_matches_one_window(busy_visits, reverse):
     assert norm_rows(last_of_ties(got)) == norm_rows(last_of_ties(want))
 
 
-def _credit_by_hand(sessions, leads, half_life_days):
+def _linear(before, at):
+    return [1.0 for _ in before]
+
+
+def _decay(before, at, half_life_days=0.05):
+    return [2.0 ** (-(at - c[1]).total_seconds() / (half_life_days * 86400)) for c in before]
+
+
+def _by_position(before, at):
+    n = len(before)
+    if n <= 2:
+        return [1.0 / n] * n
+    return [0.4] + [0.2 / (n - 2)] * (n - 2) + [0.4]
+
+
+def _credit_by_hand(sessions, leads, weigh):
     clicks = {
         (r.visitor_id, r.visit_date, r.source, r.medium, r.campaign)
         for r in sessions
@@ -103,13 +118,13 @@ def _credit_by_hand(sessions, leads, half_life_days):
     }
     got = defaultdict(lambda: [0.0, 0.0])
     for v, _, at, amount, status, _ in one_lead:
-        before = [c for c in clicks if c[0] == v and c[1] <= at]
+        before = sorted(
+            (c for c in clicks if c[0] == v and c[1] <= at),
+            key=lambda c: (c[1], *[(x is None, x or "") for x in c[2:]]),
+        )
         if not before:
             continue
-        if half_life_days is None:
-            weights = [1.0 for _ in before]
-        else:
-            weights = [2.0 ** (-(at - c[1]).total_seconds() / (half_life_days * 86400)) for c in before]
+        weights = weigh(before, at)
         for c, w in zip(before, weights):
             share = w / sum(weights)
             cell = got[(c[1].date(), c[2], c[3], c[4])]
@@ -119,8 +134,8 @@ def _credit_by_hand(sessions, leads, half_life_days):
     return got
 
 
-@pytest.mark.parametrize("half_life_days", [None, 0.05])
-def test_credit_spreading_with_a_busy_visitor(spark, busy_visits, half_life_days):
+@pytest.mark.parametrize("model", ["linear", "decay", "position"])
+def test_credit_spreading_with_a_busy_visitor(spark, busy_visits, model):
     start = datetime(2024, 1, 1)
     crawler, ordinary = "c" * 40, f"{3:040d}"
     # Made-up leads: repeated rows, a lead at the exact time of a click, one
@@ -142,12 +157,15 @@ def test_credit_spreading_with_a_busy_visitor(spark, busy_visits, half_life_days
         "status_id long, updated_at timestamp_ntz",
     )
     paid = ops.paid_sessions(busy_visits)
-    if half_life_days is None:
-        result = analysis.linear_attribution(paid, leads, slice_seconds=3600, hot_rows=100)
+    slicing = {"slice_seconds": 3600, "hot_rows": 100}
+    if model == "linear":
+        result, weigh = analysis.linear_attribution(paid, leads, **slicing), _linear
+    elif model == "decay":
+        result, weigh = analysis.time_decay_attribution(paid, leads, 0.05, **slicing), _decay
     else:
-        result = analysis.time_decay_attribution(paid, leads, half_life_days, slice_seconds=3600, hot_rows=100)
+        result, weigh = analysis.position_based_attribution(paid, leads, **slicing), _by_position
     got = {(r.visit_date, r.utm_source, r.utm_medium, r.utm_campaign): r for r in result.collect()}
-    want = _credit_by_hand(busy_visits.collect(), leads.collect(), half_life_days)
+    want = _credit_by_hand(busy_visits.collect(), leads.collect(), weigh)
     assert set(got) == set(want)
     for k, (lead_share, revenue) in want.items():
         assert got[k].credited_leads == pytest.approx(lead_share, rel=1e-9)
@@ -157,6 +175,35 @@ def test_credit_spreading_with_a_busy_visitor(spark, busy_visits, half_life_days
     assert sum(r.credited_leads for r in got.values()) == pytest.approx(5.0)
 
 
+def test_position_credit_for_one_two_and_many_clicks(spark):
+    t = datetime(2024, 3, 1, 12)
+    # Made-up visits: visitor a has one click before its lead, b two (tied in
+    # time, ordered by source), c four on different days.
+    visits = [
+        ("a" * 40, t, "p", "vk", "cpc", "x", None, t),
+        ("b" * 40, t, "p", "yandex", "cpc", "x", None, t),
+        ("b" * 40, t, "p", "vk", "cpc", "x", None, t),
+    ] + [("c" * 40, t + timedelta(days=d), "p", "vk", "cpc", f"c{d}", None, t) for d in range(4)]
+    leads = spark.createDataFrame(
+        [(v * 40, v, t + timedelta(days=5), 100, None, 142, None) for v in "abc"],
+        "visitor_id string, lead_id string, created_at timestamp_ntz, amount long, closing_reason string, "
+        "status_id long, updated_at timestamp_ntz",
+    )
+    paid = ops.paid_sessions(spark.createDataFrame(visits, SESSIONS))
+    got = {
+        (r.utm_source, r.utm_campaign, r.visit_date.day): (round(r.credited_leads, 9), round(r.credited_revenue, 6))
+        for r in analysis.position_based_attribution(paid, leads).collect()
+    }
+    assert got == {
+        ("vk", "x", 1): (1.5, 150.0),
+        ("yandex", "x", 1): (0.5, 50.0),
+        ("vk", "c0", 1): (0.4, 40.0),
+        ("vk", "c1", 2): (0.1, 10.0),
+        ("vk", "c2", 3): (0.1, 10.0),
+        ("vk", "c3", 4): (0.4, 40.0),
+    }
+
+
 def _sessions_by_hand(rows, gap=1800):
     by_visitor = defaultdict(list)
     for r in rows:
