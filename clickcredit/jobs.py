@@ -162,6 +162,14 @@ def campaign_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.campaign_roi(_daily(spark, tables_dir))
 
 
+def campaign_payback_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from each campaign's first spend until its attributed revenue to
+    date covers its spend to date."""
+    t = load_tables(spark, tables_dir)
+    funnel = ops.campaign_funnel(ops.attribute_visitors(ops.paid_sessions(t.sessions), t.leads))
+    return reports.campaign_payback(funnel, ops.combined_spend(t.feeds()))
+
+
 # --- reports -----------------------------------------------------------------
 
 

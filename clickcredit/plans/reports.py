@@ -8,7 +8,7 @@ take it as an argument so that a caller producing several of them (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcredit.functions.calendar import (
@@ -208,3 +208,64 @@ def source_summary(daily: DataFrame) -> DataFrame:
 def campaign_summary(daily: DataFrame) -> DataFrame:
     """Whole-period funnel, revenue, cost and unit economics per tag triple."""
     return _summary(daily, list(CAMPAIGN_TAGS))
+
+
+def campaign_payback(funnel: DataFrame, spend: DataFrame) -> DataFrame:
+    """Per campaign with spend: the first day with positive spend, total cost
+    and attributed revenue, and the first day from then on when the
+    campaign's revenue to date covers its cost to date (payback), with the
+    days it took; both null if it never does.
+
+    Spend of both feeds and funnel revenue are each reduced to one row per
+    campaign-day and merged with a full outer join, so days with spend and no
+    attributed visitor count too.  The running totals are windows over one
+    campaign's days, a size fixed by the calendar.  Rows with a null tag or
+    date take no part.
+    """
+    keys = ["day", *CAMPAIGN_TAGS]
+    known = F.col("day").isNotNull() & F.col("utm_source").isNotNull() & F.col("utm_medium").isNotNull() & F.col(
+        "utm_campaign"
+    ).isNotNull()
+    cost = (
+        spend.withColumnRenamed("campaign_date", "day")
+        .where(known)
+        .groupBy(*keys)
+        .agg(F.sum("total_cost").alias("cost"))
+    )
+    revenue = (
+        funnel.withColumnRenamed("visit_date", "day")
+        .where(known)
+        .groupBy(*keys)
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    daily = cost.join(revenue, keys, "full").select(
+        *keys, F.coalesce("cost", F.lit(0)).alias("cost"), F.coalesce("revenue", F.lit(0)).alias("revenue")
+    )
+    to_date = Window.partitionBy(*CAMPAIGN_TAGS).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*CAMPAIGN_TAGS)
+    running = daily.select(
+        *keys,
+        "cost",
+        "revenue",
+        F.sum("cost").over(to_date).alias("_cost_to_date"),
+        F.sum("revenue").over(to_date).alias("_revenue_to_date"),
+        F.min(F.when(F.col("cost") > 0, F.col("day"))).over(whole).alias("first_spend_date"),
+    )
+    paid_back = (
+        (F.col("day") >= F.col("first_spend_date"))
+        & (F.col("_cost_to_date") > 0)
+        & (F.col("_revenue_to_date") >= F.col("_cost_to_date"))
+    )
+    out = (
+        running.where(F.col("first_spend_date").isNotNull())
+        .groupBy(*CAMPAIGN_TAGS)
+        .agg(
+            F.first("first_spend_date").alias("first_spend_date"),
+            F.sum("cost").alias("total_cost"),
+            F.sum("revenue").alias("total_revenue"),
+            F.min(F.when(paid_back, F.col("day"))).alias("payback_date"),
+        )
+    )
+    return out.withColumn("payback_days", F.datediff("payback_date", "first_spend_date")).select(
+        *CAMPAIGN_TAGS, "first_spend_date", "total_cost", "total_revenue", "payback_date", "payback_days"
+    )
