@@ -72,20 +72,18 @@ def recency_rank(
     one row per hot visitor-slice.  Other visitors rank in one window
     partition each, as usual.
 
-    The hot visitors are found with a per-visitor count (combined map-side);
-    their list holds at most ``clicks / hot_visitor_clicks`` rows, and so does
-    the offsets table per slice; the adaptive planner broadcasts either when
-    its measured size allows and sort-merge joins otherwise.
+    The hot visitors are found by :func:`mark_hot` (a per-visitor count,
+    combined map-side, whose list is broadcast after a check of its length);
+    the offsets table holds one row per hot visitor-slice and is broadcast
+    after the same check.
     """
-    counts = paid.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("_clicks"))
-    hot = counts.where(F.col("_clicks") > hot_visitor_clicks).select(
-        F.col("visitor_id").alias("_hot_visitor"), F.lit(True).alias("_hot")
-    )
-    marked = paid.join(hot, paid["visitor_id"].eqNullSafe(hot["_hot_visitor"]), "left").drop("_hot_visitor")
+    from clickcredit.operators.sequences import MAX_BROADCAST_SLICE_ROWS, broadcast_if_small, mark_hot
+
+    marked = mark_hot(paid, "visitor_id", hot_visitor_clicks)
     slice_micros = slice_seconds * 1_000_000
     sliced = marked.withColumn(
         "_slice",
-        F.when(F.col("_hot").isNull(), F.lit(0))
+        F.when(~F.col("_hot"), F.lit(0))
         .when(F.col("visit_date").isNull(), F.lit(None).cast("long"))
         .otherwise(-F.floor(epoch_micros(F.col("visit_date")) / slice_micros)),
     )
@@ -100,6 +98,7 @@ def recency_rank(
         .where(F.col("_offset").isNotNull())
         .drop("_size")
     )
+    offsets = broadcast_if_small(offsets, MAX_BROADCAST_SLICE_ROWS)
     in_slice = Window.partitionBy("visitor_id", "_slice").orderBy(*_recency_columns())
     ranked = sliced.withColumn("_local", F.row_number().over(in_slice))
     shifted = ranked.join(

@@ -8,7 +8,8 @@ run per (visitor, slice), and the only cross-slice facts needed - the last
 row of the previous slice and running counts - come from aggregates with one
 row per hot visitor-slice.  Every other visitor stays one window partition.
 The hot visitors are found with one per-visitor count (combined map-side);
-their number is at most rows / ``hot_rows``.
+their number is at most rows / ``hot_rows``, and their list is broadcast
+after a check of its length.
 """
 
 from __future__ import annotations
@@ -22,13 +23,40 @@ DEFAULT_SLICE_SECONDS = 3600
 DEFAULT_HOT_ROWS = 100_000
 
 
-def mark_hot(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+# Row counts up to which a small side table is broadcast to every task (a
+# few megabytes); a longer one is joined with a shuffle instead.
+MAX_BROADCAST_HOT_KEYS = 100_000
+MAX_BROADCAST_SLICE_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` computed once and counted (a job), marked for broadcast when it
+    holds at most ``max_rows`` rows; a join with it then moves none of the
+    other side's rows.  Larger tables are left to a shuffle join."""
+    from clickcredit.plans.storage import materialized
+
+    df = materialized(df)
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def mark_hot(
+    df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS, max_broadcast_keys: int = MAX_BROADCAST_HOT_KEYS
+) -> DataFrame:
     """Adds ``_hot``: whether the row's ``key`` (null included) has more than
-    ``hot_rows`` rows."""
+    ``hot_rows`` rows.
+
+    The per-key count is combined map-side.  The hot keys are computed once
+    (a job) and counted; their list is broadcast when it holds at most
+    ``max_broadcast_keys`` keys, so marking the rows moves none of them, and
+    is shuffle-joined otherwise.
+    """
     if "_hot" in df.columns:
         return df
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > hot_rows).select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot"))
+    hot = broadcast_if_small(
+        counts.where(F.col("_n") > hot_rows).select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot")),
+        max_broadcast_keys,
+    )
     marked = df.join(hot, df[key].eqNullSafe(hot["_hot_key"]), "left").drop("_hot_key")
     return marked.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
 
@@ -43,6 +71,8 @@ def _order(ts: str, tiebreak: list[str]) -> list[Column]:
 
 
 def _slice_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left-joins the per-slice table (one row per hot key-slice) onto the rows."""
+    right = broadcast_if_small(right, MAX_BROADCAST_SLICE_ROWS)
     cond = left[key].eqNullSafe(right["_k"]) & (left["_slice"] == right["_s"])
     return left.join(right, cond, "left").drop("_k", "_s")
 

@@ -1,9 +1,11 @@
 """Sliced per-visitor sequence operators against plain single-window answers,
 including one very active visitor whose visits span many slices."""
 
+import io
 import os
 import random
 from collections import defaultdict
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickcredit import jobs
 from clickcredit import operators as ops
-from clickcredit.operators.sequences import running_count, running_sum, sessionize, with_previous
+from clickcredit.operators.sequences import mark_hot, running_count, running_sum, sessionize, with_previous
 from clickcredit.plans import attribution_analysis as analysis
 from clickcredit.schemas import SESSIONS
 from compare import data_dir, norm_rows
@@ -36,6 +38,21 @@ def busy_visits(spark):
     return spark.createDataFrame(rows, SESSIONS).cache()
 
 
+def test_mark_hot_with_and_without_broadcast(busy_visits):
+    def marks(df):
+        return norm_rows(df.select("visitor_id", "visit_date", "_hot").collect())
+
+    broadcast = mark_hot(busy_visits, "visitor_id", hot_rows=100)
+    shuffled = mark_hot(busy_visits, "visitor_id", hot_rows=100, max_broadcast_keys=0)
+    plan = io.StringIO()
+    with redirect_stdout(plan):
+        broadcast.explain()
+    assert "BroadcastHashJoin" in plan.getvalue()
+    assert marks(broadcast) == marks(shuffled)
+    hot = {r.visitor_id for r in broadcast.where("_hot").select("visitor_id").distinct().collect()}
+    assert hot == {"c" * 40}
+
+
 def test_with_previous_matches_one_window(busy_visits):
     tags = ["source", "medium", "campaign"]
     got = with_previous(
