@@ -1,6 +1,7 @@
 """Analyses built on the attribution results: conversion lags, amount
-quantiles, the two rules compared, unattributed leads, linear and Shapley
-credit, campaign overlap and cohort retention."""
+quantiles, the two rules compared, unattributed leads, multi-touch credit
+(linear, time decay, position based, Markov and Shapley), campaign overlap
+and cohort retention."""
 
 from __future__ import annotations
 
@@ -249,7 +250,7 @@ def _spread_credit(
     half_life)``; a visitor whose clicks span over about a thousand
     half-lives would overflow it.
     """
-    from clickcredit.operators.sequences import mark_hot, running_sum
+    from clickcredit.operators.sequences import DEFAULT_HOT_ROWS, mark_hot, running_sum
     from clickcredit.plans.storage import materialized
 
     clicks = paid.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).select(
@@ -277,9 +278,8 @@ def _spread_credit(
     )
     # Each running total reads its input once per branch (the slice totals
     # and the rows), so both inputs are computed once.
-    hot_rows = {k: v for k, v in slicing.items() if k == "hot_rows"}
     events = click_events.unionByName(lead_events, allowMissingColumns=True)
-    events = materialized(mark_hot(events, "visitor_id", **hot_rows))
+    events = materialized(mark_hot(events, "visitor_id", slicing.get("hot_rows", DEFAULT_HOT_ROWS)))
     prior = running_sum(events, "visitor_id", "_t", ["_kind"], {"_prior": F.col("_a")}, **slicing)
     prior = materialized(prior)
     credited = (F.col("_kind") == 1) & (F.col("_prior") > 0)
@@ -362,7 +362,7 @@ def position_based_attribution(
     are a reverse running total over the leads at or after each click, with
     the lead's own last click taken back out in the same table.
     """
-    from clickcredit.operators.sequences import mark_hot, running_sum
+    from clickcredit.operators.sequences import DEFAULT_HOT_ROWS, mark_hot, running_sum
     from clickcredit.plans.storage import materialized
 
     middle = 1.0 - first_share - last_share
@@ -384,9 +384,8 @@ def position_based_attribution(
         "visitor_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"), F.lit(0).cast("long").alias("_one"),
         revenue.alias("_rev"),
     )
-    hot_rows = {k: v for k, v in slicing.items() if k == "hot_rows"}
     events = click_events.unionByName(lead_events, allowMissingColumns=True)
-    events = materialized(mark_hot(events, "visitor_id", **hot_rows))
+    events = materialized(mark_hot(events, "visitor_id", slicing.get("hot_rows", DEFAULT_HOT_ROWS)))
     order = ["_kind", *CAMPAIGN_TAGS]
     # At a click: its rank k among the visitor's clicks; at a lead: n.
     ranked = materialized(running_sum(events, "visitor_id", "_t", order, {"_pos": F.col("_one")}, **slicing))
