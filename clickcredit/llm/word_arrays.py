@@ -53,8 +53,8 @@ class Words:
     first: np.ndarray
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cuts an Arrow string column into runs of whole texts.
+def text_slices(column: pa.Array, most: int = 1 << 15) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cuts an Arrow string column into runs of at most ``most`` whole texts.
 
     Yields the index of the first text, the run's bytes and the texts' offsets
     in them (one more than there are texts).  A null text has no bytes.
@@ -69,6 +69,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     at = 0
     while at < n:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1)
+        to = min(to, at + most)
         yield at, data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
         at = to
 
