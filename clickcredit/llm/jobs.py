@@ -7,18 +7,120 @@ and spans appear as counts and digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.llm.decontamination import find_leaks
+from clickcredit.llm.html_layout import extract_text
 from clickcredit.llm.jaccard_join import similar_documents
+from clickcredit.llm.language_id import fit_languages, identify_language
+from clickcredit.llm.quality_rules import fit_profiles, with_statistics, with_verdict
+from clickcredit.llm.secret_scan import scan_secrets
+from clickcredit.llm.source_mix import mix_sources
+from clickcredit.llm.toxicity import fit_toxicity, score_toxicity
+from clickcredit.llm.url_reputation import Rule, judge_urls, poor_page
+from clickcredit.llm.warc_archive import read_archive, write_archive
+from clickcredit.plans import storage
 from clickcredit.sources.tables import table_path
 
+#: Decisions on sites that stand above any host's reputation.
+SITE_RULES = (
+    Rule("block", "net/"),
+    Rule("allow", "example.net/en/"),
+    Rule("block", "example.com/de/"),
+    Rule("allow", "org/fr/"),
+)
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _fold(count: int) -> Column:
+    """Fold of a document, from 0 on, by its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % count
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: how many of each kind, and where.
+
+    Each run starts a ledger of its own, so the result covers every document.
+    """
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    ledger = storage.new_version(storage.job_root(spark, "secret-findings"))
+    found = scan_secrets(docs, ledger)
+
+    def kind(name: str) -> Column:
+        return F.size(F.filter("findings", lambda f: f["kind"] == name)).cast("long")
+
+    def written(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    base = F.filter("findings", lambda f: f["kind"].isin("assign", "access", "hex"))
+    return found.select(
+        "doc_id",
+        *(kind(k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
+        F.sha2(written(base), 256).alias("base_sha256"),
+        written(F.col("findings")).alias("spans"),
+    )
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives all pages as WARC records and reads the archive back."""
+    folder = storage.new_version(storage.job_root(spark, "page-archive"))
+    pages = _table(spark, tables_dir, "pages")
+    write_archive(pages, folder, f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}")
+    return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document by its text, learned from two thirds of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _fold(3) == 1
+    model = fit_languages(docs.where(~held_out))
+    return identify_language(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of each page with its layout."""
+    return extract_text(_table(spark, tables_dir, "pages").select("page_id", "html")).drop("html")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to take, by rules on sites and by how poor the pages of their hosts are."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return judge_urls(pages, poor_page(F.col("html")), SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document by its text, learned from four fifths of the labels."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = _fold(5) == 0
+    model = fit_toxicity(_table(spark, tables_dir, "labels").where(~held_out), texts=docs)
+    scored = score_toxicity(docs, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts behind the verdict."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
+    statistics = storage.cut_lineage(spark, with_statistics(docs).drop("text"), storage.job_root(spark, "document-quality"))
+    return with_verdict(statistics, fit_profiles(statistics)).drop("lang", "source")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document the mix takes, repeats counted."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    sizes = _table(spark, tables_dir, "documents").select("doc_id", "source", words.alias("size"))
+    sizes = storage.cut_lineage(spark, sizes, storage.job_root(spark, "source-mix"))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mix_sources(sizes, "size").select("doc_id", "size", "source_size", "target", taken)
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near copies, named by its smallest id."""
     return similar_documents(_table(spark, tables_dir, "documents"))

@@ -74,6 +74,13 @@ def text_slices(column: pa.Array, most: int = 1 << 15) -> Iterator[tuple[int, np
         at = to
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """At each byte and at the end, that byte and the next seven as one number, in ASCII lower case."""
+    padded = np.zeros(len(data) + 8, dtype=np.uint8)
+    np.take(_LOWER, data, out=padded[: len(data)])
+    return np.ndarray((len(data) + 1,), dtype="<u8", buffer=padded, strides=(1,))
+
+
 def words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> Words:
     """Lower-cases ASCII letters and finds the maximal runs of ``letters`` in each text."""
     size = len(data)
@@ -84,9 +91,7 @@ def words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> Words:
     begins[edge] = inside[edge + 1]
     ends[edge - 1] = inside[edge]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    padded = np.zeros(size + 8, dtype=np.uint8)
-    np.take(_LOWER, data, out=padded[:size])
-    eights = np.ndarray((size + 1,), dtype="<u8", buffer=padded, strides=(1,))
+    eights = eight_bytes(data)
     lengths = ends - starts
     hashes = mix(eights[starts] & _KEEP[np.minimum(lengths, 8)])
     longer, done = np.flatnonzero(lengths > 8), 8
