@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcredit.llm import word_arrays as wa
@@ -73,8 +73,8 @@ def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", sample: int = SAMPLE) -> LanguageModel:
     """Learns centroids from labelled texts.
 
-    Of each language the ``sample`` texts with the smallest hashes are used;
-    rows without a language or text are not.  Without any row left the model
+    Of each language about ``sample`` texts are used, those with the smallest
+    hashes; rows without a language or text are not.  Without any row left the model
     knows no language.
     """
     spark, root = labelled.sparkSession, storage.job_root(labelled.sparkSession, "language-id")
@@ -82,10 +82,9 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
         "lang IS NOT NULL AND text IS NOT NULL"
     )
     rows = rows.withColumn("place", F.xxhash64("text"))
-    smallest = rows.select("lang", "place").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy("place"))
-    )
-    limits = smallest.where(F.col("rank") <= sample).groupBy("lang").agg(F.max("place").alias("limit"))
+    # Hashes are spread evenly, so those below this limit are a sample of about the wanted size.
+    share = F.least(F.lit(1.0), sample / F.count("*"))
+    limits = rows.groupBy("lang").agg((share * 2.0**64 - 2.0**63).cast("long").alias("limit"))
     limits = storage.cut_lineage(spark, limits, root)
     chosen = rows.join(limits, "lang").where("place <= limit").dropDuplicates(["lang", "place"]).select("lang", "text")
 
