@@ -9,6 +9,7 @@ from clickcredit.functions.predicates import (
 )
 from clickcredit.functions.calendar import (
     calendar_day,
+    clock_hour,
     day_label,
     month_label,
     week_label,
@@ -34,6 +35,7 @@ __all__ = [
     "PURCHASE_REASONS",
     "PURCHASE_STATUSES",
     "calendar_day",
+    "clock_hour",
     "cost_per_lead",
     "cost_per_purchase",
     "cost_per_visitor",

@@ -47,3 +47,10 @@ def month_label(day) -> Column:
 def year_label(day) -> Column:
     """Four-digit calendar year."""
     return F.lpad(F.year(_col(day)).cast("string"), 4, "0")
+
+
+def clock_hour(c) -> Column:
+    """Start of the hour on the clock, whatever the session's time zone."""
+    c = F.col(c) if isinstance(c, str) else c
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), zero, zero)

@@ -31,6 +31,7 @@ from clickcredit.sources.tables import (
     read_leads,
     read_sessions,
 )
+from clickcredit.streaming.store import StateStore
 
 
 # --- scans -------------------------------------------------------------------
@@ -142,9 +143,17 @@ def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.campaign_daily(t.sessions, t.leads, t.feeds())
 
 
-def campaign_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every campaign-day's funnel, revenue and ad cost."""
-    return _daily(spark, tables_dir)
+def campaign_daily(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
+    """Every campaign-day's funnel, revenue and ad cost, stored as a table for the reports."""
+    root = storage.job_root(spark, "campaign_daily", output_base)
+    return storage.save_table(spark, _daily(spark, tables_dir), "campaign_daily", root)
+
+
+def _as_csv(spark: SparkSession, report: DataFrame, name: str, output_base: str | None) -> DataFrame:
+    """Writes a short, ordered report as one CSV file with a header and returns it as read back."""
+    path = storage.new_version(storage.job_root(spark, name, output_base))
+    write_report_csv(report, path)
+    return read_report_csv(spark, path, report.schema)
 
 
 def conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,15 +182,15 @@ def campaign_payback_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports -----------------------------------------------------------------
 
 
-def top_attributed_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten largest attributed leads."""
+def top_attributed_leads(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
+    """The ten largest attributed leads, written as a CSV report."""
     t = load_tables(spark, tables_dir)
-    return reports.top_attributed_leads(t.sessions, t.leads)
+    return _as_csv(spark, reports.top_attributed_leads(t.sessions, t.leads), "top_attributed_leads", output_base)
 
 
-def top_campaign_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fifteen campaign-days with the most revenue."""
-    return reports.top_campaign_days(_daily(spark, tables_dir))
+def top_campaign_days(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
+    """The fifteen campaign-days with the most revenue, written as a CSV report."""
+    return _as_csv(spark, reports.top_campaign_days(_daily(spark, tables_dir)), "top_campaign_days", output_base)
 
 
 def weekly_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -446,11 +455,20 @@ def ingest_ad_spend(spark: SparkSession, tables_dir: str, output_base: str | Non
 
 
 def leads_upsert(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
-    """Merges the CRM change feed into the lead table and stores the result."""
-    root = storage.job_root(spark, "leads_upsert", output_base)
-    current = read_leads(spark, tables_dir).dropDuplicates(["lead_id"])
-    merged = maintenance.merge_lead_changes(current, read_lead_updates(spark, tables_dir))
-    return storage.save_table(spark, merged, "leads_current", root)
+    """Merges the CRM change feed into the stored lead table.
+
+    The first run starts from the export; later ones start from the table as
+    the last run left it, so changes of earlier feeds stay.
+    """
+    store = StateStore(spark, storage.job_root(spark, "leads_upsert", output_base, tables_dir))
+    last = store.last_commit()
+    current = read_leads(spark, tables_dir) if last is None else store.read(last[1]["leads"], LEADS)
+    merged = maintenance.merge_lead_changes(current.dropDuplicates(["lead_id"]), read_lead_updates(spark, tables_dir))
+    batch = 0 if last is None else last[0] + 1
+    path = store.write(batch, "leads", merged)
+    store.commit(batch, {"leads": path})
+    storage.publish(spark, "leads_current", path)
+    return store.read(path, merged.schema)
 
 
 def lead_history(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:

@@ -27,6 +27,9 @@ EARLIEST_ORDER = (
     Asc("utm_campaign"),
 )
 
+#: Parts over which the clicks of one visitor are dealt.
+CLICK_PARTS = 32
+
 
 def _lead_side(leads: DataFrame) -> DataFrame:
     return leads.where(F.col("visitor_id").isNotNull()).select(
@@ -76,15 +79,18 @@ def attribute_leads(paid: DataFrame, leads: DataFrame) -> DataFrame:
     A click has a later lead exactly when it is no later than the visitor's
     latest lead, so the clicks are filtered against one ``max(created_at)``
     per visitor, reduced to the latest surviving click, and only then joined
-    to the leads.  No look-back limit applies.
+    to the leads.  No look-back limit applies.  Each visitor's clicks are
+    dealt over ``CLICK_PARTS`` parts, which are reduced to one click each
+    before they meet, so a crawler's clicks are spread over as many tasks.
     """
     lead_side = _lead_side(leads).where(F.col("created_at").isNotNull())
     last_lead = lead_side.groupBy("_lead_visitor").agg(F.max("created_at").alias("_last_lead_at"))
+    parts = F.sequence(F.lit(0), F.lit(CLICK_PARTS - 1))
+    last_lead = last_lead.withColumn("_lead_part", F.explode(parts))
     eligible = paid.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
-    eligible = eligible.join(
-        last_lead, eligible["visitor_id"] == last_lead["_lead_visitor"], "inner"
-    ).where(F.col("visit_date") <= F.col("_last_lead_at"))
-    winner = first_by_order(
-        eligible.select(*CLICK_COLUMNS), "visitor_id", RECENCY_ORDER, CLICK_COLUMNS
-    ).select(*CLICK_COLUMNS)
+    eligible = eligible.withColumn("_part", F.pmod(F.xxhash64(*CLICK_COLUMNS), F.lit(CLICK_PARTS)).cast("int"))
+    same = (F.col("visitor_id") == F.col("_lead_visitor")) & (F.col("_part") == F.col("_lead_part"))
+    eligible = eligible.join(last_lead, same).where(F.col("visit_date") <= F.col("_last_lead_at"))
+    per_part = first_by_order(eligible, ["visitor_id", "_part"], RECENCY_ORDER, CLICK_COLUMNS)
+    winner = first_by_order(per_part, "visitor_id", RECENCY_ORDER, CLICK_COLUMNS).select(*CLICK_COLUMNS)
     return attach_first_lead(winner, leads, "inner")

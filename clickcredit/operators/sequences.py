@@ -202,6 +202,8 @@ def sessionize(
     timed = visits.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).select(
         "visitor_id", "visit_date", *tags
     )
+    # Equal visits become one row with a count, as tied rows have no fixed order.
+    timed = timed.groupBy("visitor_id", "visit_date", *tags).agg(F.count(F.lit(1)).alias("copies"))
     with_prev = with_previous(timed, "visitor_id", "visit_date", tags, ["visit_date"], slice_seconds, hot_rows)
     gap_us = epoch_micros(F.col("visit_date")) - epoch_micros(F.col("prev_visit_date"))
     flagged = with_prev.withColumn(
@@ -217,7 +219,7 @@ def sessionize(
     return numbered.groupBy("visitor_id", "run_starts").agg(
         F.min("visit_date").alias("session_start"),
         F.max("visit_date").alias("session_end"),
-        F.count(F.lit(1)).alias("visits"),
+        F.sum("copies").alias("visits"),
         first.alias("_first"),
     ).select(
         "visitor_id",

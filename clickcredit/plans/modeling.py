@@ -78,7 +78,7 @@ def bot_visitor_detection(
     per visitor - so a crawler never lands whole in one task.
     """
     timed = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
-    per_second = timed.groupBy("visitor_id", F.date_trunc("second", "visit_date").alias("_sec")).agg(
+    per_second = timed.groupBy("visitor_id", F.floor(epoch_micros(F.col("visit_date")) / 1_000_000).alias("_sec")).agg(
         F.count(F.lit(1)).alias("_n"), F.count(F.when(is_paid("medium", PAID_MEDIA), 1)).alias("_paid")
     )
     per_visitor = per_second.groupBy("visitor_id").agg(

@@ -1,7 +1,7 @@
 """CSV export of reports and its typed read-back.
 
 Reports leave the system as UTF-8 CSV with a header row, timestamps written as
-``yyyy-MM-dd HH:mm:ss.SSS`` and nulls as empty fields.  Reading back always
+``yyyy-MM-dd HH:mm:ss.SSSSSS`` and nulls as empty fields.  Reading back always
 uses the report's declared schema: inference would turn digit-only lead ids
 with leading zeros into integers and lose the zeros.
 """
@@ -9,9 +9,10 @@ with leading zeros into integers and lose the zeros.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 _OPTIONS = {
     "header": "true",
@@ -25,8 +26,14 @@ _OPTIONS = {
     "emptyValue": '""',
     "escape": '"',
     "multiLine": "true",
+    # Spaces around a value belong to it.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
+#: What the reader gives for a quoted empty field, before it becomes an empty string.
+_EMPTY = "\x00empty\x00"
+
 
 def write_report_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Writes ``df`` as CSV part files into the folder ``path``.
@@ -40,9 +47,6 @@ def write_report_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> N
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Reads a folder written by :func:`write_report_csv` with ``schema``."""
-    return (
-        spark.read.schema(schema)
-        .options(**_OPTIONS)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    rows = spark.read.schema(schema).options(**_OPTIONS).option("emptyValue", _EMPTY).option("mode", "FAILFAST").csv(path)
+    texts = [f.name for f in schema if isinstance(f.dataType, StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})

@@ -2,13 +2,14 @@
 
 Rows arrive in time order: visits by ``loaded_at``, leads by ``updated_at``
 and spend by ``campaign_date``.  The job cuts the input into consecutive
-windows of ``batch_days`` days, folds each window into the attribution state
-(see :mod:`clickcredit.streaming.state`), writes the state and the
-campaign-day table of that batch, commits the batch and switches the stored
-table to the new version.  After every batch the stored table equals the
-campaign-day report over all rows received so far; a stop at any point
-followed by a restart resumes after the last committed batch and ends with
-the same table.
+windows of ``batch_days`` days.  A window is finished once every table has
+rows from its end on.  Finished windows are folded into the attribution state
+(see :mod:`clickcredit.streaming.state`) and committed one by one.  The rows
+after them are added to the published table alone and read again by the next
+run, so rows that still arrive in an open window are never missed.  After
+every run the stored table equals the campaign-day report over all rows
+received so far; a stop at any point followed by a restart resumes after the
+last committed batch and ends with the same table.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from clickcredit.operators.clicks import paid_sessions
 from clickcredit.operators.spend import daily_spend_by_feed
 from clickcredit.plans import storage
 from clickcredit.sources.tables import Tables, load_tables
-from clickcredit.streaming.state import campaign_daily, fold, load_state, save_state
+from clickcredit.streaming.state import AttributionState, campaign_daily, fold, load_state, save_state
 from clickcredit.streaming.store import StateStore
 from clickcredit.schemas import CAMPAIGN_DAILY_COLUMNS
 
@@ -34,24 +35,30 @@ def _arrival_columns(t: Tables) -> list[tuple[DataFrame, str]]:
 
 
 def _arrival_span(t: Tables) -> tuple[datetime, datetime] | None:
-    """First and last arrival time over all inputs (one aggregate row)."""
-    parts = [df.select(F.col(c).alias("t")) for df, c in _arrival_columns(t)]
-    times = parts[0]
-    for p in parts[1:]:
-        times = times.unionByName(p)
-    row = times.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
-    if row.lo is None:
+    """First arrival time over all inputs, and the time up to which all of
+    them have arrived; None while a table has no rows."""
+    spans = [df.agg(F.min(c), F.max(c)).first() for df, c in _arrival_columns(t)]
+    if any(first is None for first, _ in spans):
         return None
-    return row.lo, row.hi
+    return min(first for first, _ in spans), min(last for _, last in spans)
 
 
-def _window(df: DataFrame, col: str, lo: datetime, hi: datetime, first: bool) -> DataFrame:
-    """Rows arriving in [lo, hi); the first window also takes rows without an
-    arrival time, so no row is ever skipped."""
-    cond = (F.col(col) >= F.lit(lo)) & (F.col(col) < F.lit(hi))
-    if first:
-        cond = cond | F.col(col).isNull()
-    return df.where(cond)
+def _between(df: DataFrame, col: str, lo: datetime | None, hi: datetime | None) -> DataFrame:
+    """Rows arriving in [lo, hi).  Without ``hi`` these are all later rows, and
+    those without an arrival time, which no finished window takes."""
+    if hi is not None:
+        return df.where((F.col(col) >= F.lit(lo)) & (F.col(col) < F.lit(hi)))
+    return df if lo is None else df.where((F.col(col) >= F.lit(lo)) | F.col(col).isNull())
+
+
+def _folded(state: AttributionState, t: Tables, lo: datetime | None, hi: datetime | None) -> AttributionState:
+    feeds = {name: _between(df, "campaign_date", lo, hi) for name, df in t.feeds().items()}
+    return fold(
+        state,
+        clicks=paid_sessions(_between(t.sessions, "loaded_at", lo, hi)),
+        leads=_between(t.leads, "updated_at", lo, hi),
+        spend_by_feed=daily_spend_by_feed(feeds),
+    )
 
 
 def run_incremental(
@@ -64,37 +71,28 @@ def run_incremental(
     """Folds the inputs batch by batch into the stored campaign-day table.
 
     ``stop_after`` ends the run after that many newly committed batches, as
-    an interrupted run would; calling again resumes.  Returns the stored
-    table as of the last committed batch.
+    an interrupted run would; calling again resumes.  Returns the table over
+    the rows taken so far.
     """
     store = StateStore(spark, f"{root}/state")
-    span = _arrival_span(t)
     next_batch, state, record = load_state(spark, store)
-    if span is not None:
+    span = _arrival_span(t)
+    origin = datetime.fromisoformat(record["origin"]) if record else None
+    if origin is None and span is not None:
         origin = datetime.combine(span[0].date(), datetime.min.time())
-        batches = (span[1] - origin).days // batch_days + 1
-        done = 0
-        for b in range(next_batch, batches):
-            if stop_after is not None and done >= stop_after:
-                break
-            lo = origin + timedelta(days=b * batch_days)
-            hi = lo + timedelta(days=batch_days)
-            feeds = {name: _window(df, "campaign_date", lo, hi, b == 0) for name, df in t.feeds().items()}
-            state = fold(
-                state,
-                clicks=paid_sessions(_window(t.sessions, "loaded_at", lo, hi, b == 0)),
-                leads=_window(t.leads, "updated_at", lo, hi, b == 0),
-                spend_by_feed=daily_spend_by_feed(feeds),
-            )
-            state, record = save_state(store, b, state)
-            record["campaign_daily"] = store.write(b, "campaign_daily", campaign_daily(state))
-            store.commit(b, record)
-            storage.publish(spark, TABLE_NAME, record["campaign_daily"])
-            done += 1
-    if "campaign_daily" in record:
-        storage.publish(spark, TABLE_NAME, record["campaign_daily"])
-        return spark.read.parquet(record["campaign_daily"]).select(*CAMPAIGN_DAILY_COLUMNS)
-    return campaign_daily(state).select(*CAMPAIGN_DAILY_COLUMNS)
+    done, bound = 0, origin + timedelta(days=next_batch * batch_days) if record else None
+    while span is not None:
+        lo = origin + timedelta(days=next_batch * batch_days)
+        hi = lo + timedelta(days=batch_days)
+        if hi > span[1]:
+            break
+        if done == stop_after:
+            return campaign_daily(state).select(*CAMPAIGN_DAILY_COLUMNS)
+        state, record = save_state(store, next_batch, _folded(state, t, lo, hi), {"origin": origin.isoformat()})
+        store.commit(next_batch, record)
+        next_batch, done, bound = next_batch + 1, done + 1, hi
+    current = campaign_daily(_folded(state, t, bound, None)).select(*CAMPAIGN_DAILY_COLUMNS)
+    return storage.save_table(spark, current, TABLE_NAME, f"{root}/published")
 
 
 def campaign_daily_incremental(

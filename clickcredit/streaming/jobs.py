@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickcredit.functions.calendar import calendar_day
+from clickcredit.functions.calendar import calendar_day, clock_hour
 from clickcredit.functions.predicates import PAID_MEDIA
 from clickcredit.operators.attribution import attribute_leads
 from clickcredit.operators.funnel import campaign_funnel
@@ -377,7 +377,7 @@ def hourly_visits(spark: SparkSession, tables_dir: str, output_base: str | None
     store = StateStore(spark, posixpath.join(root, "state"))
     visits = read_stream(spark, tables_dir, "sessions", SESSIONS).where(F.col("visit_date").isNotNull())
     per_visitor = visits.groupBy(
-        F.date_trunc("hour", F.col("visit_date")).alias("hour_start"), "source", "visitor_id"
+        clock_hour("visit_date").alias("hour_start"), "source", "visitor_id"
     ).agg(F.count(F.lit(1)).alias("visits"))
     schema = "hour_start timestamp_ntz, source string, visitor_id string, visits long"
 
