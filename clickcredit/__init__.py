@@ -2,10 +2,11 @@
 
 The library credits site visitors to their most recent paid advertising
 click, attaches the sales lead that followed, joins daily advertising spend
-and reports funnel conversion and unit economics.  Every operator is a lazy
-``DataFrame`` or ``Column`` transformation built from Spark's own operators,
+and reports funnel conversion and unit economics.  Operators are
+``DataFrame`` or ``Column`` transformations built from Spark's own operators,
 so Catalyst prunes columns, pushes filters into the Parquet scan and plans
-shuffles; nothing is collected to the driver.
+shuffles.  A few, such as ``recency_rank``, run small jobs while they are
+built, to find visitors with very many rows.
 
 Layout:
 

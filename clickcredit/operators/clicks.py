@@ -115,7 +115,7 @@ def recency_rank(
 def latest_paid_session(paid: DataFrame) -> DataFrame:
     """Each visitor's most recent paid click (rank 1 of :func:`recency_rank`).
 
-    Computed as one map-side combined aggregate, not a window.
+    Spark keeps each task's first row per visitor before the shuffle.
     """
     return first_by_order(paid, "visitor_id", RECENCY_ORDER, CLICK_COLUMNS).select(*CLICK_COLUMNS)
 

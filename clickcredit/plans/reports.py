@@ -3,7 +3,7 @@
 ``campaign_daily`` is the shared base of the campaign-day reports: the funnel
 of visitor attribution joined to the stacked spend of both feeds.  Reports
 take it as an argument so that a caller producing several of them (see
-``plans.dashboard``) builds it once.
+``jobs.dashboard_refresh``) builds it once.
 """
 
 from __future__ import annotations
