@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -144,6 +145,7 @@ def _words_of(text: bytes) -> wa.Words:
 
 def _automata(benchmark: DataFrame, item_column: str, text_column: str, window: int) -> Iterator[ItemAutomaton]:
     """One automaton for each block of the benchmark; at least one."""
+    wa.limit_batches(benchmark.sparkSession)
     items = benchmark.select(F.col(item_column).cast("string").alias("id"), F.col(text_column).alias("text"))
     items = items.where("text IS NOT NULL")
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
@@ -249,12 +251,12 @@ def _cutting(automaton: ItemAutomaton, text_column: str, max_coverage: float):
                 for text in by_text:
                     changed[at + text] = _cut(automaton, data[offsets[text] : offsets[text + 1]].tobytes(), max_coverage)
             if changed:
-                texts = column.to_pylist()
-                for row, text in changed.items():
-                    texts[row] = text
-                columns = [pa.array(texts, f.type) if f.name == text_column else batch.column(f.name) for f in batch.schema]
-                batch = pa.RecordBatch.from_arrays(columns, schema=batch.schema)
-                kept = np.ones(len(texts), dtype=bool)
+                mask = np.zeros(len(column), dtype=bool)
+                mask[list(changed)] = True
+                texts = pa.array([changed[row] for row in sorted(changed)], column.type)
+                texts = pc.replace_with_mask(column, pa.array(mask), texts)
+                batch = batch.set_column(batch.schema.get_field_index(text_column), batch.schema.field(text_column), texts)
+                kept = np.ones(len(mask), dtype=bool)
                 kept[[row for row, text in changed.items() if text is None]] = False
                 batch = batch.filter(pa.array(kept))
             yield batch

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Bytes of text whose arrays are held at once; a longer single text is held alone.
 SLICE_BYTES = 1 << 20
@@ -106,3 +107,14 @@ def words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> Words:
 def text_of_word(found: Words) -> np.ndarray:
     """Index of the text that holds each word."""
     return np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Has Spark hand texts to Python 1,000 at a time, unless the session sets another number.
+
+    Spark's own 10,000 suit short rows; as many texts take a good part of an
+    executor's memory, in the JVM and in Python.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "1000")
