@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickcredit.llm.sparse_join import join_few
 from clickcredit.plans import storage
 
 
@@ -122,7 +123,7 @@ def scan_secrets(versions: DataFrame, ledger: str, rules: Sequence[SecretRule] =
     rows = rows.groupBy("blob").agg(F.sort_array(F.collect_set(F.struct("f.start", place.alias("place"), "f.kind", "f.end"))).alias("findings"))
     rows = rows.withColumn("findings", F.transform("findings", lambda f: F.struct(f["start"], f["kind"], f["end"])))
     rows = storage.cut_lineage(spark, rows, storage.job_root(spark, "secret-scan"))
-    joined = versions.join(rows.withColumnRenamed("blob", "_blob"), F.col("blob") == F.col("_blob"), "left")
+    joined = join_few(versions, rows, "blob", "left")
     return joined.select(*names, "blob", F.coalesce("findings", F.array().cast(_FINDINGS)).alias("findings"))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcredit.plans import storage
@@ -77,7 +77,24 @@ def mix_sources(
     New columns (they replace any of the same name): ``source_size`` and
     ``target`` (of its source) and ``copies`` (0 to 3).  ``size_column`` holds
     sizes from 0 on, null for 0.  The result depends on the rows and the seed
-    alone.  The table of sources, one row each, is worked out on the driver.
+    alone; rows with equal id and source are taken equally often.
+    """
+    return with_copies(docs, shard_cuts(docs, size_column, weights, id_column, source_column, seed), id_column, source_column, seed)
+
+
+def shard_cuts(
+    docs: DataFrame,
+    size_column: str,
+    weights: Sequence[float] = (1, 2, 3),
+    id_column: str = "doc_id",
+    source_column: str = "source",
+    seed: int = 7,
+) -> DataFrame:
+    """What the mix takes of each shard: full passes, and one more up to the document ``_last``.
+
+    This table has one row for some ``SHARD`` words, so that texts needn't move
+    to learn their part in the mix (see :func:`with_copies`).  The table of
+    sources, one row each, is worked out on the driver.
     """
     spark, root = docs.sparkSession, storage.job_root(docs.sparkSession, "source-mix")
     size = F.coalesce(F.col(size_column), F.lit(0)).cast("long")
@@ -90,22 +107,44 @@ def mix_sources(
         [(r.source, n, t, b, 1 + n // SHARD) for r, n, t, b in zip(sources, sizes, target, blocks)],
         "_source string, source_size long, target double, _blocks long, _shards long",
     )
-    names = [c for c in docs.columns if c not in ("source_size", "target", "copies")]
-    rows = docs.select(*names).join(F.broadcast(table), F.col(source_column).eqNullSafe(F.col("_source")))
-    place = F.xxhash64(F.lit(seed), F.col(id_column))
-    rows = rows.withColumns({"_place": place, "_size": size, "_shard": F.pmod(F.xxhash64("_place"), "_shards")})
+    rows = docs.select(F.col(source_column).alias("_name"), _place(id_column, seed).alias("_place"), size.alias("_size"))
+    rows = rows.join(F.broadcast(table), F.col("_name").eqNullSafe(F.col("_source"))).withColumn("_shard", _shard())
 
     shards = rows.groupBy("_source", "_shard", "_blocks", "source_size").agg(F.sum("_size").alias("_shard_size"))
     quotas = storage.cut_lineage(spark, _shard_quotas(shards), root)
     quotas = quotas.select(F.col("_source").alias("_s"), F.col("_shard").alias("_k"), "_shard_size", "_quota")
-    within = Window.partitionBy("_source", "_shard").orderBy("_place", id_column, "_size")
+    within = Window.partitionBy("_source", "_shard").orderBy("_place", "_size")
     rows = rows.withColumn("_before", F.sum("_size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size"))
     rows = rows.join(quotas, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_shard") == F.col("_k")))
     words = F.least(F.col("_quota") * BLOCK, F.col("_shard_size") * MOST_REPEATS)
     passes = F.when(F.col("_shard_size") > 0, F.floor(words / F.col("_shard_size"))).otherwise(0)
     rest = words - passes * F.col("_shard_size")
-    taken = (2 * F.col("_before") + F.col("_size") < 2 * rest).cast("int")
-    return rows.select(*names, "source_size", "target", (passes + taken).cast("int").alias("copies"))
+    taken = 2 * F.col("_before") + F.col("_size") < 2 * rest
+    cuts = rows.groupBy("_source", "_shard", "_shards", "source_size", "target").agg(
+        F.max(passes).alias("_passes"), F.max(F.when(taken, F.col("_place"))).alias("_last")
+    )
+    return storage.cut_lineage(spark, cuts, root)
+
+
+def with_copies(docs: DataFrame, cuts: DataFrame, id_column: str = "doc_id", source_column: str = "source", seed: int = 7) -> DataFrame:
+    """Adds the columns of :func:`mix_sources` to the documents for which ``cuts`` was made with the same seed."""
+    names = [c for c in docs.columns if c not in ("source_size", "target", "copies")]
+    sources = cuts.select("_source", "_shards", "source_size", "target").distinct()
+    rows = docs.select(*names).join(F.broadcast(sources), F.col(source_column).eqNullSafe(F.col("_source")))
+    rows = rows.withColumn("_place", _place(id_column, seed)).withColumn("_shard", _shard())
+    cuts = cuts.select(F.col("_source").alias("_s"), F.col("_shard").alias("_k"), "_passes", "_last")
+    rows = rows.join(cuts, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_shard") == F.col("_k")))
+    more = F.coalesce(F.col("_place") <= F.col("_last"), F.lit(False)).cast("int")
+    return rows.select(*names, "source_size", "target", (F.col("_passes") + more).cast("int").alias("copies"))
+
+
+def _place(id_column: str, seed: int) -> Column:
+    """A document's place in the order of its shard."""
+    return F.xxhash64(F.lit(seed), F.col(id_column))
+
+
+def _shard() -> Column:
+    return F.pmod(F.xxhash64("_place"), "_shards")
 
 
 def _shard_quotas(shards: DataFrame) -> DataFrame:
