@@ -503,7 +503,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, output_base: str | N
 
 
 def spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily spend per campaign for the next two weeks from a linear trend."""
+    """Daily spend per running campaign for the next two weeks from a linear trend."""
     return modeling.spend_forecast(load_tables(spark, tables_dir).feeds())
 
 
@@ -529,4 +529,4 @@ def lead_amount_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def budget_reallocation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposed spend per campaign under the current total budget."""
-    return modeling.budget_reallocation(_daily(spark, tables_dir))
+    return modeling.budget_reallocation(campaign_funnel(spark, tables_dir), combined_spend(spark, tables_dir))

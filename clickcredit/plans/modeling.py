@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 from clickcredit.functions.calendar import calendar_day
 from clickcredit.functions.ordering import epoch_micros
 from clickcredit.functions.predicates import PAID_MEDIA, is_paid, is_purchase
-from clickcredit.operators.clicks import latest_paid_session, paid_sessions
+from clickcredit.operators.sequences import running_sum
 from clickcredit.operators.spend import daily_spend_by_feed
+from clickcredit.plans.storage import materialized
 from clickcredit.schemas import CAMPAIGN_TAGS
 
 # --- spend forecast ------------------------------------------------------------------
 
 
-def spend_forecast(feeds: dict[str, DataFrame], horizon_days: int = 14, min_days: int = 2) -> DataFrame:
-    """Daily spend per campaign for the ``horizon_days`` after each campaign's
-    last spend day, from a least-squares linear trend over its daily totals
-    (both feeds summed), never below zero.
+def spend_forecast(
+    feeds: dict[str, DataFrame], horizon_days: int = 14, min_days: int = 2, active_days: int = 30
+) -> DataFrame:
+    """Daily spend per running campaign for the ``horizon_days`` after the last
+    day in the feeds, from a least-squares linear trend over its daily totals
+    (both feeds summed), never below zero.  A campaign without spend in the
+    feeds' last ``active_days`` days has ended and gets no forecast.
 
     The fit is four running sums per campaign (``regr_slope`` and
     ``regr_intercept``), combined map-side; campaigns with fewer than
@@ -42,9 +46,11 @@ def spend_forecast(feeds: dict[str, DataFrame], horizon_days: int = 14, min_days
         F.expr("regr_slope(spend, x)").alias("slope"),
         F.expr("regr_intercept(spend, x)").alias("intercept"),
     )
+    last = F.lit(daily.agg(F.max("campaign_date")).first()[0]).cast("date")
+    fit = fit.where(F.col("last_day") > F.date_sub(last, active_days))
     trend = F.col("history_days") >= min_days
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("_ahead"))
-    day = F.date_add("last_day", F.col("_ahead"))
+    day = F.date_add(last, F.col("_ahead"))
     value = F.when(
         trend & F.col("slope").isNotNull(),
         F.col("intercept") + F.col("slope") * F.unix_date(day).cast("double"),
@@ -84,7 +90,7 @@ def bot_visitor_detection(
     per_visitor = per_second.groupBy("visitor_id").agg(
         F.sum("_n").alias("visits"),
         F.sum("_paid").alias("paid_visits"),
-        F.countDistinct(F.to_date("_sec")).alias("active_days"),
+        F.countDistinct(F.floor(F.col("_sec") / 86_400)).alias("active_days"),
         F.max("_n").alias("max_visits_per_second"),
         F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)).alias("_shared"),
     )
@@ -116,47 +122,65 @@ CLOSED_LOST = 143
 
 
 def lead_features(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """One row per lead with its visitor's traffic features and the channel
-    of the visitor's latest paid click.
+    """One row per lead with its visitor's traffic up to the lead's creation and
+    the channel of the latest paid click by then.
 
-    Visitor features are aggregates (combined map-side); the lead side is one
-    row per lead_id.
+    Visits and leads are put in one order per visitor, in which running totals
+    give each lead what came before it; the last paid click is the one whose
+    number equals the lead's count of them.  No visit is paired with every
+    lead of its visitor.  A lead without visitor or time has no traffic.
     """
-    visitors = sessions.where(F.col("visitor_id").isNotNull()).groupBy("visitor_id").agg(
-        F.count(F.lit(1)).alias("visits"),
-        F.count(F.when(is_paid("medium"), 1)).alias("paid_visits"),
-        F.countDistinct("source").alias("sources"),
-        F.countDistinct(F.to_date("visit_date")).alias("active_days"),
-        F.min("visit_date").alias("first_visit"),
+    timed = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+    tags = F.struct(*[x for c in ("source", "medium", "campaign") for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    moments = timed.groupBy("visitor_id", F.col("visit_date").alias("at")).agg(
+        F.count(F.lit(1)).alias("visit"),
+        F.count(F.when(is_paid("medium"), 1)).alias("paid"),
+        F.min(F.when(is_paid("medium"), tags)).alias("click"),
     )
+
+    def firsts(*by: Column) -> DataFrame:
+        return timed.groupBy("visitor_id", *by).agg(F.min("visit_date").alias("at")).select("visitor_id", "at")
+
+    one = leads.dropDuplicates(["lead_id"])
+    in_time = F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull()
+    lead = F.struct(*[F.col(c) for c in one.columns]).alias("lead")
+    events = one.where(in_time).select("visitor_id", F.col("created_at").alias("at"), lead)
+    for part in (
+        moments,
+        firsts(F.col("source")).withColumn("source", F.lit(1)),
+        firsts(F.to_date("visit_date").alias("day")).withColumn("day", F.lit(1)),
+        firsts().withColumn("first", epoch_micros(F.col("at"))),
+    ):
+        events = events.unionByName(part, allowMissingColumns=True)
+    events = materialized(events.withColumn("is_lead", F.col("lead").isNotNull()))
+    totals = {
+        "visits": F.col("visit"),
+        "paid_visits": F.col("paid"),
+        "sources": F.col("source"),
+        "active_days": F.col("day"),
+        "first_visit": F.col("first"),
+        "clicks": F.col("click").isNotNull().cast("long"),
+    }
+    counted = materialized(running_sum(events, "visitor_id", "at", ["is_lead"], totals))
+
     def label(c: str) -> Column:
         # Category names feed vector metadata, which rejects empty names.
         return F.when(F.col(c) == "", F.lit("(blank)")).otherwise(F.coalesce(F.col(c), F.lit("(none)")))
 
-    channel = latest_paid_session(paid_sessions(sessions)).where(F.col("visitor_id").isNotNull()).select(
-        "visitor_id", label("utm_source").alias("channel"), label("utm_medium").alias("channel_medium")
+    channel = counted.where(F.col("click").isNotNull()).select(
+        "visitor_id", "clicks", label("click.source").alias("channel"), label("click.medium").alias("channel_medium")
     )
-    one = leads.dropDuplicates(["lead_id"])
-    days_since_first = (epoch_micros(F.col("created_at")) - epoch_micros(F.col("first_visit"))) / 86_400_000_000.0
-    return (
-        one.join(visitors, "visitor_id", "left")
-        .join(channel, "visitor_id", "left")
-        .select(
-            "lead_id",
-            "visitor_id",
-            "status_id",
-            "closing_reason",
-            "amount",
-            F.coalesce("visits", F.lit(0)).cast("double").alias("visits"),
-            F.coalesce("paid_visits", F.lit(0)).cast("double").alias("paid_visits"),
-            F.coalesce("sources", F.lit(0)).cast("double").alias("sources"),
-            F.coalesce("active_days", F.lit(0)).cast("double").alias("active_days"),
-            F.coalesce(days_since_first, F.lit(-1.0)).alias("days_since_first_visit"),
-            F.hour("created_at").cast("double").alias("created_hour"),
-            F.dayofweek("created_at").cast("double").alias("created_weekday"),
-            F.coalesce("channel", F.lit("none")).alias("channel"),
-            F.coalesce("channel_medium", F.lit("none")).alias("channel_medium"),
-        )
+    asked = counted.where("is_lead").select("visitor_id", "lead", *totals).join(channel, ["visitor_id", "clicks"], "left")
+    asked = asked.unionByName(one.where(~in_time).select("visitor_id", lead), allowMissingColumns=True)
+    days_since_first = (epoch_micros(F.col("lead.created_at")) - F.col("first_visit")) / 86_400_000_000.0
+    return asked.select(
+        *[F.col(f"lead.{c}") for c in ("lead_id", "visitor_id", "status_id", "closing_reason", "amount")],
+        *[F.coalesce(c, F.lit(0)).cast("double").alias(c) for c in ("visits", "paid_visits", "sources", "active_days")],
+        F.when(F.col("visits") > 0, days_since_first).otherwise(-1.0).alias("days_since_first_visit"),
+        F.coalesce(F.hour("lead.created_at"), F.lit(0)).cast("double").alias("created_hour"),
+        F.coalesce(F.dayofweek("lead.created_at"), F.lit(0)).cast("double").alias("created_weekday"),
+        F.coalesce("channel", F.lit("none")).alias("channel"),
+        F.coalesce("channel_medium", F.lit("none")).alias("channel_medium"),
     )
 
 
@@ -191,7 +215,7 @@ def purchase_propensity(sessions: DataFrame, leads: DataFrame, seed: int = 42):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.functions import vector_to_array
 
-    feats = lead_features(sessions, leads)
+    feats = materialized(lead_features(sessions, leads))
     closed = feats.where(~_is_open(F.col("status_id")) | is_purchase()).withColumn(
         "label", is_purchase().cast("double")
     )
@@ -225,7 +249,7 @@ def lead_amount_regression(sessions: DataFrame, leads: DataFrame, seed: int = 42
     from pyspark.ml.regression import LinearRegression
     from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
-    feats = lead_features(sessions, leads)
+    feats = materialized(lead_features(sessions, leads))
     sales = feats.where(is_purchase() & (F.col("amount") > 0)).withColumn(
         "label", F.log1p(F.col("amount").cast("double"))
     )
@@ -259,7 +283,7 @@ def lead_amount_regression(sessions: DataFrame, leads: DataFrame, seed: int = 42
 # --- budget --------------------------------------------------------------------------
 
 
-def budget_reallocation(daily: DataFrame) -> DataFrame:
+def budget_reallocation(funnel: DataFrame, spend: DataFrame) -> DataFrame:
     """Next period's spend per campaign that maximises attributed revenue
     under the current total budget.
 
@@ -267,11 +291,16 @@ def budget_reallocation(daily: DataFrame) -> DataFrame:
     ``r_i(x) = a_i * sqrt(x)``, fitted through the period's cost and revenue
     (``a_i = revenue_i / sqrt(cost_i)``).  Maximising the sum under a fixed
     total B gives ``x_i = B * a_i^2 / sum_j a_j^2``.  Campaigns without
-    positive spend keep no budget.  The table is one row per campaign, so the
-    global totals are a window over a small relation.
+    positive spend keep no budget.  ``funnel`` and ``spend`` are added up
+    apart, so each rouble counts once, with or without attributed visitors.
+    The table is one row per campaign, so the global totals are a window over
+    a small relation.
     """
+    sums = spend.select(*CAMPAIGN_TAGS, "total_cost").unionByName(
+        funnel.select(*CAMPAIGN_TAGS, "revenue"), allowMissingColumns=True
+    )
     campaigns = (
-        daily.groupBy(*CAMPAIGN_TAGS)
+        sums.groupBy(*CAMPAIGN_TAGS)
         .agg(F.sum("total_cost").alias("current_cost"), F.sum("revenue").alias("revenue"))
         .where(F.col("current_cost") > 0)
         .withColumn("revenue", F.greatest(F.coalesce("revenue", F.lit(0)), F.lit(0)))

@@ -226,8 +226,8 @@ def streaming_campaign_funnel(
     spark: SparkSession, tables_dir: str, output_base: str | None = None, grace_days: int = 2
 ) -> DataFrame:
     """Daily campaign funnel from streamed visits and leads; visits loaded
-    after their day's grace period are set aside in a late-rows table and do
-    not change the funnel."""
+    after their day's grace period are set aside in the table ``late_sessions``
+    and do not change the funnel."""
 
     def split_late(batch: DataFrame, batch_id: int, store: StateStore) -> dict[str, str]:
         late = batch.where(F.col("kind") == "click").select("session.*").where(late_condition(None, grace_days))
@@ -237,7 +237,7 @@ def streaming_campaign_funnel(
     on_time = clicks.withColumn(
         "paid", F.col("paid") & ~late_condition(F.col("session"), grace_days)
     )
-    return _attribution_job(
+    funnel = _attribution_job(
         spark,
         tables_dir,
         output_base,
@@ -246,6 +246,9 @@ def streaming_campaign_funnel(
         lambda state: campaign_funnel(visitor_attribution(state)),
         prepare=split_late,
     )
+    root = storage.job_root(spark, "streaming_campaign_funnel", output_base, tables_dir)
+    storage.save_table(spark, late_sessions(spark, tables_dir, output_base), "late_sessions", posixpath.join(root, "late_sessions"))
+    return funnel
 
 
 def late_sessions(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
@@ -318,7 +321,8 @@ def streaming_attributed_leads(spark: SparkSession, tables_dir: str, output_base
     _run(_union(_clicks_stream(spark, tables_dir), _leads_stream(spark, tables_dir)), root, foreach_batch=folder)
     last = folder.store.last_commit()
     if last is None or "output" not in last[1]:
-        return spark.createDataFrame([], "visitor_id string").select(*[F.lit(None).alias(c) for c in ATTRIBUTED_COLUMNS])
+        nothing = attribute_leads(spark.createDataFrame([], _CLICK), spark.createDataFrame([], LEADS))
+        return nothing.select(*ATTRIBUTED_COLUMNS)
     storage.publish(spark, name, last[1]["output"])
     return spark.read.parquet(last[1]["output"])
 

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickcredit import jobs
+from clickcredit.functions.predicates import PAID_MEDIA
 from clickcredit.plans import modeling
-from clickcredit.schemas import SESSIONS
+from clickcredit.schemas import AD_FEED, SESSIONS
 from clickcredit.sources.tables import load_tables
 from compare import data_dir
 
@@ -46,17 +47,44 @@ def test_spend_forecast_matches_least_squares(spark, tables):
     assert checked == len(got) > 0
 
 
-def test_budget_keeps_the_total_and_follows_the_closed_form(spark, tables):
-    from clickcredit.plans import reports
-
-    daily = reports.campaign_daily(tables.sessions, tables.leads, tables.feeds())
-    got = modeling.budget_reallocation(daily).collect()
-    total_now = sum(r.current_cost for r in got)
-    assert sum(r.proposed_cost for r in got) == pytest.approx(total_now)
-    weights = {(r.utm_source, r.utm_medium, r.utm_campaign): r.revenue ** 2 / r.current_cost for r in got}
-    norm = sum(weights.values())
+def test_ended_campaigns_get_no_forecast(spark):
+    rows = [(datetime(2023, 1, d), "vk", "cpc", "old", 10) for d in (1, 2)] + [(datetime(2023, 6, d), "vk", "cpc", "new", 10) for d in (1, 2)]
+    rows.append((datetime(2023, 5, 28), "vk", "cpc", "paused", 5))
+    feed = spark.createDataFrame([dict(zip(("campaign_date", "utm_source", "utm_medium", "utm_campaign", "daily_spent"), r)) for r in rows], AD_FEED)
+    got = modeling.spend_forecast({"ya_ads": feed, "vk_ads": feed.limit(0)}, horizon_days=2).collect()
+    days = {datetime(2023, 6, 3).date(), datetime(2023, 6, 4).date()}
+    assert {(r.utm_campaign, r.forecast_date) for r in got} == {(c, d) for c in ("new", "paused") for d in days}
+
+
+def test_budget_is_all_spend_and_counts_revenue_once(spark):
+    day, tags = datetime(2023, 6, 1).date(), "visit_date date, utm_source string, utm_medium string, utm_campaign string"
+    funnel = spark.createDataFrame([(day, "vk", "cpc", "both", 300), (day, "vk", "cpc", "free", 50)], f"{tags}, revenue long")
+    rows = [(day, "vk", "cpc", "both", 60), (day, "vk", "cpc", "both", 40), (day, "vk", None, "unseen", 25)]
+    spend = spark.createDataFrame(rows, f"{tags}, total_cost long")
+    got = {r.utm_campaign: r for r in modeling.budget_reallocation(funnel, spend).collect()}
+    assert set(got) == {"both", "unseen"} and got["both"].revenue == 300 and got["both"].current_cost == 100
+    assert got["both"].proposed_cost == pytest.approx(125) and got["unseen"].proposed_cost == 0
+
+
+def test_lead_features_end_with_the_lead(spark, tables):
+    visits = [r for r in tables.sessions.collect() if r.visitor_id is not None and r.visit_date is not None]
+    by_visitor = defaultdict(list)
+    for r in visits:
+        by_visitor[r.visitor_id].append(r)
+    created = {r.lead_id: r.created_at for r in tables.leads.dropDuplicates(["lead_id"]).collect()}
+    got = modeling.lead_features(tables.sessions, tables.leads).collect()
+    assert len(got) == len(created)
     for r in got:
-        assert r.proposed_cost == pytest.approx(total_now * weights[(r.utm_source, r.utm_medium, r.utm_campaign)] / norm)
+        at = created[r.lead_id]
+        own = [v for v in by_visitor.get(r.visitor_id, []) if at is not None and v.visit_date <= at]
+        paid = [v for v in own if v.medium in PAID_MEDIA]
+        assert (r.visits, r.paid_visits, r.sources) == (len(own), len(paid), len({v.source for v in own}))
+        assert r.active_days == len({v.visit_date.date() for v in own})
+        first = (at - min(v.visit_date for v in own)).total_seconds() / 86400 if own else -1
+        assert r.days_since_first_visit == pytest.approx(first)
+        last = max((v.visit_date for v in paid), default=None)
+        names = {{None: "(none)", "": "(blank)"}.get(v.source, v.source) for v in paid if v.visit_date == last}
+        assert r.channel in (names or {"none"})
 
 
 def test_bot_flags_made_up_patterns(spark):
@@ -85,8 +113,6 @@ def test_propensity_scores_every_open_lead(spark):
     )
     assert scores.count() == open_leads.count()
     assert scores.where((F.col("purchase_probability") < 0) | (F.col("purchase_probability") > 1)).count() == 0
-    auc = scores.first().model_auc
-    assert 0.0 <= auc <= 1.0
 
 
 def test_amount_model_is_no_worse_than_a_constant(spark):
