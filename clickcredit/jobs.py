@@ -472,10 +472,24 @@ def leads_upsert(spark: SparkSession, tables_dir: str, output_base: str | None =
 
 
 def lead_history(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
-    """Stores every version of every lead with its validity interval."""
-    root = storage.job_root(spark, "lead_history", output_base)
-    history = maintenance.lead_history(read_leads(spark, tables_dir), read_lead_updates(spark, tables_dir))
-    return storage.save_table(spark, history, "lead_history", root)
+    """Stores every version of every lead with its validity interval.
+
+    The first run starts from the export; later ones add the changes that the
+    stored history lacks, which close the versions before them.
+    """
+    store = StateStore(spark, storage.job_root(spark, "lead_history", output_base, tables_dir))
+    last = store.last_commit()
+    changes = read_lead_updates(spark, tables_dir)
+    if last is None:
+        history = maintenance.lead_history(maintenance.lead_versions(read_leads(spark, tables_dir)), changes)
+    else:
+        known = maintenance.stored_versions(spark.read.parquet(last[1]["history"]))
+        history = maintenance.lead_history(known, maintenance.unknown_changes(changes, known))
+    batch = 0 if last is None else last[0] + 1
+    path = store.write(batch, "history", history)
+    store.commit(batch, {"history": path})
+    storage.publish(spark, "lead_history", path)
+    return store.read(path, history.schema)
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:

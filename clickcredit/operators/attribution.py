@@ -72,6 +72,18 @@ def first_click_attribution(paid: DataFrame, leads: DataFrame) -> DataFrame:
     return attach_first_lead(first, leads, "left")
 
 
+def join_dealt(clicks: DataFrame, per_visitor: DataFrame, how: str = "inner") -> DataFrame:
+    """Joins clicks with a table that has at most one row for each ``_lead_visitor``.
+
+    Each visitor's clicks are dealt over ``CLICK_PARTS`` parts, named by the
+    new column ``_part``, so a crawler's clicks are joined by as many tasks.
+    """
+    part = F.pmod(F.xxhash64(*clicks.columns), F.lit(CLICK_PARTS)).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(CLICK_PARTS - 1)))
+    same = (F.col("visitor_id") == F.col("_lead_visitor")) & (F.col("_part") == F.col("_lead_part"))
+    return clicks.withColumn("_part", part).join(per_visitor.withColumn("_lead_part", parts), same, how)
+
+
 def attribute_leads(paid: DataFrame, leads: DataFrame) -> DataFrame:
     """Lead attribution: per converting visitor, the last paid click that has
     a lead at or after it, with that click's first lead.
@@ -85,12 +97,8 @@ def attribute_leads(paid: DataFrame, leads: DataFrame) -> DataFrame:
     """
     lead_side = _lead_side(leads).where(F.col("created_at").isNotNull())
     last_lead = lead_side.groupBy("_lead_visitor").agg(F.max("created_at").alias("_last_lead_at"))
-    parts = F.sequence(F.lit(0), F.lit(CLICK_PARTS - 1))
-    last_lead = last_lead.withColumn("_lead_part", F.explode(parts))
     eligible = paid.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
-    eligible = eligible.withColumn("_part", F.pmod(F.xxhash64(*CLICK_COLUMNS), F.lit(CLICK_PARTS)).cast("int"))
-    same = (F.col("visitor_id") == F.col("_lead_visitor")) & (F.col("_part") == F.col("_lead_part"))
-    eligible = eligible.join(last_lead, same).where(F.col("visit_date") <= F.col("_last_lead_at"))
+    eligible = join_dealt(eligible.select(*CLICK_COLUMNS), last_lead).where(F.col("visit_date") <= F.col("_last_lead_at"))
     per_part = first_by_order(eligible, ["visitor_id", "_part"], RECENCY_ORDER, CLICK_COLUMNS)
     winner = first_by_order(per_part, "visitor_id", RECENCY_ORDER, CLICK_COLUMNS).select(*CLICK_COLUMNS)
     return attach_first_lead(winner, leads, "inner")

@@ -28,6 +28,9 @@ DEFAULT_HOT_ROWS = 100_000
 MAX_BROADCAST_HOT_KEYS = 100_000
 MAX_BROADCAST_SLICE_ROWS = 200_000
 
+# Parts over which a key's rows are dealt when the hot keys are too many to broadcast.
+HOT_KEY_PARTS = 32
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` computed once and counted (a job), marked for broadcast when it
@@ -47,17 +50,24 @@ def mark_hot(
 
     The per-key count is combined map-side.  The hot keys are computed once
     (a job) and counted; their list is broadcast when it holds at most
-    ``max_broadcast_keys`` keys, so marking the rows moves none of them, and
-    is shuffle-joined otherwise.
+    ``max_broadcast_keys`` keys, so marking the rows moves none of them.  For
+    a longer list, the rows of each key are dealt over ``HOT_KEY_PARTS`` parts
+    before the shuffle.
     """
+    from clickcredit.plans.storage import materialized
+
     if "_hot" in df.columns:
         return df
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = broadcast_if_small(
-        counts.where(F.col("_n") > hot_rows).select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot")),
-        max_broadcast_keys,
-    )
-    marked = df.join(hot, df[key].eqNullSafe(hot["_hot_key"]), "left").drop("_hot_key")
+    hot = materialized(counts.where(F.col("_n") > hot_rows).select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot")))
+    same = F.col(key).eqNullSafe(F.col("_hot_key"))
+    if hot.count() <= max_broadcast_keys:
+        marked = df.join(F.broadcast(hot), same, "left")
+    else:
+        dealt = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(HOT_KEY_PARTS)))
+        hot = hot.withColumn("_hot_part", F.explode(F.sequence(F.lit(0), F.lit(HOT_KEY_PARTS - 1))))
+        marked = dealt.join(hot, same & (F.col("_part") == F.col("_hot_part")), "left")
+    marked = marked.drop("_hot_key", "_part", "_hot_part")
     return marked.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
 
 

@@ -5,22 +5,22 @@ and cohort retention."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcredit.functions.calendar import calendar_day, week_label, week_start, year_label
 from clickcredit.functions.metrics import return_on_spend
 from clickcredit.functions.ordering import epoch_micros
 from clickcredit.functions.predicates import is_purchase
+from clickcredit.operators.attribution import join_dealt
 from clickcredit.schemas import CAMPAIGN_TAGS, CLICK_COLUMNS
 
-# Exact rank of a percentile: "the smallest value L with at least q of the
-# rows <= L" is percentile_disc.
-LAG_QUANTILES = (0.5, 0.9)
-
 # Rank error allowed to the approximate percentiles: 1/accuracy of the group.
 APPROX_ACCURACY = 10_000
 
+# Tasks, at most, that share the campaign pairs of one set of campaigns.
+PAIR_PARTS = 32
+
 
 def _lag_seconds(attributed: DataFrame) -> DataFrame:
     lag_us = epoch_micros(F.col("created_at")) - epoch_micros(F.col("visit_date"))
@@ -28,16 +28,34 @@ def _lag_seconds(attributed: DataFrame) -> DataFrame:
 
 
 def conversion_lag_by_source(attributed_leads: DataFrame) -> DataFrame:
-    """Exact median and 90th-percentile click-to-lead lag per source.
+    """Exact median and 90th-percentile click-to-lead lag per source: the
+    smallest lag that at least that share of the source's leads don't exceed.
 
-    ``percentile_disc`` keeps a value-to-count map per group and merges it
-    map-side, so its memory follows the number of distinct lags, not rows.
+    Leads are counted per source and lag.  Totals per hour of lag say how many
+    leads come before each hour, so ranks are found hour by hour and no task
+    holds all lags of a source.
     """
-    lags = _lag_seconds(attributed_leads)
-    return lags.groupBy("utm_source").agg(
-        F.count(F.lit(1)).alias("leads"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _lag)").cast("long").alias("p50_lag_seconds"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY _lag)").cast("long").alias("p90_lag_seconds"),
+    counts = _lag_seconds(attributed_leads).groupBy("utm_source", "_lag").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_hour", F.floor(F.col("_lag") / 3600))
+    source = Window.partitionBy("_source")
+    hours = counts.groupBy(F.col("utm_source").alias("_source"), F.col("_hour").alias("_h")).agg(F.sum("_n").alias("_in_hour"))
+    hours = hours.select(
+        "_source",
+        "_h",
+        (F.sum("_in_hour").over(source.orderBy("_h")) - F.col("_in_hour")).alias("_before"),
+        F.sum("_in_hour").over(source).alias("_all"),
+    )
+    ranked = counts.join(hours, F.col("utm_source").eqNullSafe(F.col("_source")) & (F.col("_hour") == F.col("_h")))
+    in_hour = Window.partitionBy("utm_source", "_hour").orderBy("_lag")
+    ranked = ranked.withColumn("_rank", F.col("_before") + F.sum("_n").over(in_hour))
+
+    def percentile(q: float) -> Column:
+        return F.min(F.when(F.col("_rank") >= q * F.col("_all"), F.col("_lag")))
+
+    return ranked.groupBy("utm_source").agg(
+        F.sum("_n").alias("leads"),
+        percentile(0.5).alias("p50_lag_seconds"),
+        percentile(0.9).alias("p90_lag_seconds"),
         F.max("_lag").alias("max_lag_seconds"),
     )
 
@@ -447,7 +465,9 @@ def campaign_pair_overlap(paid: DataFrame) -> DataFrame:
 
     Visitors are first reduced to their set of campaigns and then to the
     number of visitors per distinct set, so pairs are expanded once per
-    distinct set rather than once per visitor.
+    distinct set rather than once per visitor.  A long set, such as a
+    crawler's, goes to up to ``PAIR_PARTS`` tasks, each of which expands the
+    pairs of some of its campaigns.
     """
     label = F.concat_ws(
         "/",
@@ -459,9 +479,16 @@ def campaign_pair_overlap(paid: DataFrame) -> DataFrame:
     sizes = touched.groupBy("campaign").agg(F.count(F.lit(1)).alias("visitors"))
     sets = touched.groupBy("visitor_id").agg(F.array_sort(F.collect_list("campaign")).alias("_set"))
     patterns = sets.groupBy("_set").agg(F.count(F.lit(1)).alias("_visitors"))
+    last = F.size("_set") - 1
+    parts = F.explode(F.sequence(F.lit(0), F.least(last, F.lit(PAIR_PARTS)) - 1))
+    dealt = patterns.where(last > 0).select("_visitors", "_set", parts.alias("_part")).repartition("_set", "_part")
     pairs = (
-        patterns.select("_visitors", F.posexplode("_set").alias("_i", "campaign_a"), "_set")
-        .select("_visitors", "campaign_a", F.explode(F.slice("_set", F.col("_i") + 2, F.size("_set"))).alias("campaign_b"))
+        dealt.select("_visitors", "_set", F.explode(F.sequence("_part", last, F.lit(PAIR_PARTS))).alias("_i"))
+        .select(
+            "_visitors",
+            F.col("_set")[F.col("_i")].alias("campaign_a"),
+            F.explode(F.slice("_set", F.col("_i") + 2, F.size("_set"))).alias("campaign_b"),
+        )
         .groupBy("campaign_a", "campaign_b")
         .agg(F.sum("_visitors").alias("shared_visitors"))
     )
@@ -522,9 +549,11 @@ def shapley_attribution(paid: DataFrame, leads: DataFrame) -> DataFrame:
     sum of unanimity games, whose Shapley value gives every source of a
     converting set S the share 1/|S|.  That closed form needs only distinct
     (visitor, source) rows and per-visitor counts: no subset enumeration.
+    A source was touched by the first lead exactly when its first click was,
+    so clicks are reduced to that one before they meet the leads.
     """
-    touches = _touches(paid, leads)
-    per_visitor_source = touches.select("visitor_id", "source", "converted").distinct()
+    first_clicks = paid.groupBy("visitor_id", _source_name()).agg(F.min("visit_date").alias("visit_date"))
+    per_visitor_source = _touches(first_clicks, leads)
     set_size = Window.partitionBy("visitor_id")
     credited = per_visitor_source.withColumn("_k", F.count(F.lit(1)).over(set_size))
     return credited.groupBy(F.col("source").alias("utm_source")).agg(
@@ -535,32 +564,21 @@ def shapley_attribution(paid: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
-def _touches(paid: DataFrame, leads: DataFrame) -> DataFrame:
-    """Timed paid clicks of known visitors up to the visitor's first lead at or
-    after their first click, with the visitor's conversion flag."""
-    clicks = paid.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+def _source_name() -> Column:
+    return F.coalesce(F.col("utm_source"), F.lit("")).alias("source")
+
+
+def _touches(clicks: DataFrame, leads: DataFrame) -> DataFrame:
+    """Timed clicks of known visitors up to the visitor's first lead at or
+    after their first click, with whether the visitor ``converted``."""
+    clicks = clicks.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
     first_click = clicks.groupBy("visitor_id").agg(F.min("visit_date").alias("_first_click"))
-    lead_times = leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull()).select(
-        F.col("visitor_id").alias("_lv"), "created_at"
-    )
-    first_lead = (
-        first_click.join(
-            lead_times,
-            (first_click["visitor_id"] == lead_times["_lv"]) & (lead_times["created_at"] >= first_click["_first_click"]),
-            "left",
-        )
-        .groupBy("visitor_id")
-        .agg(F.min("created_at").alias("first_lead_at"))
-    )
-    return (
-        clicks.join(first_lead, "visitor_id")
-        .where(F.col("first_lead_at").isNull() | (F.col("visit_date") <= F.col("first_lead_at")))
-        .select(
-            *CLICK_COLUMNS,
-            F.coalesce(F.col("utm_source"), F.lit("")).alias("source"),
-            "first_lead_at",
-            F.col("first_lead_at").isNotNull().alias("converted"),
-        )
+    lead_times = leads.where(F.col("visitor_id").isNotNull()).select(F.col("visitor_id").alias("_lead_visitor"), "created_at")
+    later = (F.col("visitor_id") == F.col("_lead_visitor")) & (F.col("created_at") >= F.col("_first_click"))
+    first_lead = first_click.join(lead_times, later).groupBy("_lead_visitor").agg(F.min("created_at").alias("_first_lead"))
+    joined = join_dealt(clicks, first_lead, "left")
+    return joined.where(F.col("_first_lead").isNull() | (F.col("visit_date") <= F.col("_first_lead"))).select(
+        *clicks.columns, F.col("_first_lead").isNotNull().alias("converted")
     )
 
 
@@ -583,7 +601,7 @@ def path_transitions(paid: DataFrame, leads: DataFrame, materialize: bool = True
     from clickcredit.operators.sequences import with_previous
     from clickcredit.plans.storage import materialized
 
-    touches = _touches(paid, leads).withColumn("state", F.concat(F.lit("s:"), F.col("source")))
+    touches = _touches(paid.select(*CLICK_COLUMNS, _source_name()), leads).withColumn("state", F.concat(F.lit("s:"), F.col("source")))
     if materialize:
         # Several branches read the touches; computing them once keeps the
         # click-lead joins from running once per branch.
@@ -612,45 +630,41 @@ def path_transitions(paid: DataFrame, leads: DataFrame, materialize: bool = True
 
 
 def _solve_removal_effects(pdf):
-    """Exact conversion probabilities of the chain, whole and with each source
-    removed; runs on the aggregated transition counts of one chain."""
+    """Removal effect of every source from the chain's aggregated step counts.
+
+    With ``visits[i, j]`` the expected visits of state j from state i, a path
+    reaches source s with probability ``visits[start, s] / visits[s, s]``, and
+    then converts as any path from s does.  Removing s loses just these
+    conversions, so one matrix inverse gives all effects.
+    """
     import numpy as np
     import pandas as pd
 
     out_cols = ["utm_source", "removal_effect", "share", "conversions_credited"]
     if pdf.empty:
         return pd.DataFrame(columns=out_cols)
-    totals = pdf.groupby("src")["n"].transform("sum")
-    probs = pdf.assign(p=pdf["n"] / totals)
-    transient = sorted(set(probs["src"]) | (set(probs["dst"]) - {_CONVERSION, _NULL}))
-    index = {s: i for i, s in enumerate(transient)}
-    conversions = float(pdf.loc[pdf["dst"] == _CONVERSION, "n"].sum())
-
-    def reach_conversion(removed=None):
-        k = len(transient)
-        q = np.zeros((k, k))
-        r = np.zeros(k)
-        for src, dst, p in zip(probs["src"], probs["dst"], probs["p"]):
-            if src == removed:
-                continue
-            if dst == removed:
-                dst = _NULL
-            if dst == _CONVERSION:
-                r[index[src]] += p
-            elif dst != _NULL:
-                q[index[src], index[dst]] += p
-        x = np.linalg.solve(np.eye(k) - q, r)
-        return float(x[index[_START]])
-
-    base = reach_conversion()
-    sources = [s for s in transient if s.startswith("s:")]
-    effects = {s: (1.0 - reach_conversion(s) / base) if base > 0 else 0.0 for s in sources}
-    total = sum(effects.values())
-    rows = []
-    for s, e in effects.items():
-        share = e / total if total > 0 else 0.0
-        rows.append((s[2:], e, share, share * conversions))
-    return pd.DataFrame(rows, columns=out_cols)
+    states = sorted((set(pdf["src"]) | set(pdf["dst"])) - {_CONVERSION, _NULL}) + [_CONVERSION, _NULL]
+    index = {state: i for i, state in enumerate(states)}
+    steps = np.zeros((len(states), len(states)))
+    steps[pdf["src"].map(index), pdf["dst"].map(index)] = pdf["n"]
+    inner = len(states) - 2
+    chances = steps[:inner] / steps[:inner].sum(axis=1, keepdims=True)
+    visits = np.linalg.inv(np.eye(inner) - chances[:, :inner])
+    converts = visits @ chances[:, index[_CONVERSION]]
+    start = index[_START]
+    lost = visits[start] / np.diag(visits) * converts
+    sources = [i for i in range(inner) if i != start]
+    effects = lost[sources] / converts[start] if converts[start] > 0 else np.zeros(len(sources))
+    shares = effects / effects.sum() if effects.sum() > 0 else effects
+    conversions = steps[:, index[_CONVERSION]].sum()
+    return pd.DataFrame(
+        {
+            "utm_source": [states[i][2:] for i in sources],
+            "removal_effect": effects,
+            "share": shares,
+            "conversions_credited": shares * conversions,
+        }
+    )
 
 
 def markov_attribution(paid: DataFrame, leads: DataFrame) -> DataFrame:

@@ -129,17 +129,33 @@ def merge_lead_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def lead_history(leads: DataFrame, changes: DataFrame) -> DataFrame:
+_VERSION = ["lead_id", "updated_at", "change", "amount", "closing_reason", "status_id"]
+
+
+def lead_versions(leads: DataFrame) -> DataFrame:
+    """The rows of a lead export as versions: upserts at their ``updated_at``."""
+    return leads.distinct().withColumn("change", F.lit("upsert")).select(*_VERSION)
+
+
+def stored_versions(history: DataFrame) -> DataFrame:
+    """The versions that a stored :func:`lead_history` holds."""
+    return history.withColumnRenamed("valid_from", "updated_at").select(*_VERSION)
+
+
+def unknown_changes(changes: DataFrame, versions: DataFrame) -> DataFrame:
+    """The changes that no known version states."""
+    known = versions.select(F.struct(*_VERSION).alias("_known")).distinct()
+    return changes.join(known, F.struct(*_VERSION).eqNullSafe(F.col("_known")), "left_anti")
+
+
+def lead_history(versions: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every lead with its validity interval.
 
-    Snapshot rows are upserts at their ``updated_at``.  Per lead, versions
-    run in time order; at equal times the winning change comes last.
+    ``changes`` join the known ``versions``, and each closes the version
+    before it.  Per lead, versions run in time order; at equal times the
+    winning change comes last.
     """
-    snapshot = leads.distinct().select(
-        "lead_id", "updated_at", F.lit("upsert").alias("change"), "amount", "closing_reason", "status_id"
-    )
-    feed = changes.distinct().select("lead_id", "updated_at", "change", "amount", "closing_reason", "status_id")
-    versions = snapshot.unionByName(feed)
+    versions = versions.unionByName(changes.distinct().select(*_VERSION))
     order = [
         F.col("updated_at").asc_nulls_first(),
         (F.col("change") == "delete").asc_nulls_first(),

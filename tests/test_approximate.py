@@ -3,7 +3,9 @@
 import itertools
 import math
 import os
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,10 +124,41 @@ def test_shapley_matches_enumeration(spark):
     touches = analysis._touches(paid, leads).collect()
     sets = defaultdict(lambda: [set(), False])
     for r in touches:
-        sets[r.visitor_id][0].add(r.source)
+        sets[r.visitor_id][0].add(r.utm_source or "")
         sets[r.visitor_id][1] = r.converted
     want = _brute_force_shapley([(frozenset(s), c) for s, c in sets.values()])
     got = {r.utm_source: r.shapley_conversions for r in analysis.shapley_attribution(paid, leads).collect()}
     assert set(got) == set(want)
     for k in want:
         assert got[k] == pytest.approx(want[k])
+
+
+def test_exact_lag_percentiles(spark):
+    rng = random.Random(3)
+    start = datetime(2024, 1, 1)
+    lags = [(s, rng.choice([0, 59, 3600, rng.randrange(900_000)])) for s in ("vk", "yandex", None) for _ in range(rng.randrange(1, 200))]
+    rows = [(s, start, start + timedelta(seconds=n)) for s, n in [*lags, ("single", 7)]]
+    leads = spark.createDataFrame(rows, "utm_source string, visit_date timestamp_ntz, created_at timestamp_ntz")
+    got = {r.utm_source: tuple(r)[1:] for r in analysis.conversion_lag_by_source(leads).collect()}
+    by_source = defaultdict(list)
+    for s, n in [*lags, ("single", 7)]:
+        by_source[s].append(n)
+    for v in by_source.values():
+        v.sort()
+    # The smallest lag with at least a half (nine tenths) of the leads at or below it.
+    want = {
+        s: (len(v), v[-(-len(v) // 2) - 1], v[-(-9 * len(v) // 10) - 1], v[-1]) for s, v in by_source.items()
+    }
+    assert got == want
+
+
+def test_pairs_of_a_visitor_with_many_campaigns(spark):
+    campaigns = {"a" * 40: range(75), "b" * 40: range(70, 80), "c" * 40: [3]}
+    rows = [(v, "vk", "cpc", str(c)) for v, held in campaigns.items() for c in [*held, *held]]
+    paid = spark.createDataFrame(rows, "visitor_id string, utm_source string, utm_medium string, utm_campaign string")
+    want = Counter(
+        pair for held in campaigns.values() for pair in itertools.combinations(sorted(f"vk/cpc/{c}" for c in held), 2)
+    )
+    got = analysis.campaign_pair_overlap(paid).collect()
+    assert {(r.campaign_a, r.campaign_b): r.shared_visitors for r in got} == want
+    assert len(got) == len(want)

@@ -123,6 +123,20 @@ def test_lead_history_intervals(spark, tables_dir, out):
     assert history.where(F.col("valid_to").isNull()).count() == history.select("lead_id").distinct().count()
 
 
+def test_lead_history_keeps_changes_of_earlier_feeds(spark, tables_dir, out):
+    folder = tempfile.mkdtemp(prefix="clickcredit-feeds-")
+    changes = read_lead_updates(spark, tables_dir)
+    middle = changes.agg(F.percentile_approx(F.col("updated_at").cast("string").cast("timestamp").cast("long"), 0.5)).first()[0]
+    late = F.col("updated_at").cast("string").cast("timestamp").cast("long") > middle
+    read_leads(spark, tables_dir).write.parquet(os.path.join(folder, "leads.parquet"))
+    feed = os.path.join(folder, "lead_updates.parquet")
+    want = jobs.lead_history(spark, tables_dir, out)
+    for part in (changes.where(~late), changes.where(late), changes.where(late)):
+        part.write.mode("overwrite").parquet(feed)
+        got = jobs.lead_history(spark, folder, out)
+    assert norm_rows(got.collect()) == norm_rows(want.collect())
+
+
 def test_csv_round_trip(spark, tables_dir, out):
     back = jobs.csv_report_export(spark, tables_dir, out)
     want = jobs.top_attributed_leads(spark, tables_dir)
