@@ -21,7 +21,7 @@ from clickcredit.functions.calendar import (
 from clickcredit.functions.predicates import is_purchase
 from clickcredit.operators.sequences import sessionize
 from clickcredit.plans import attribution_analysis as analysis
-from clickcredit.plans import diagnostics, maintenance, modeling, reports, spend_audit, storage
+from clickcredit.plans import diagnostics, landing_pages, maintenance, modeling, reports, spend_audit, storage
 from clickcredit.schemas import AD_FEED, ATTRIBUTED_REPORT, LEADS, SESSIONS
 from clickcredit.sources.csv_reports import read_report_csv, write_report_csv
 from clickcredit.sources.tables import (
@@ -324,6 +324,12 @@ def campaign_pair_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.campaign_pair_overlap(ops.paid_sessions(read_sessions(spark, tables_dir)))
 
 
+def landing_page_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits, visitors, leads, purchases and revenue per landing page."""
+    t = load_tables(spark, tables_dir)
+    return landing_pages.landing_page_conversion(t.sessions, t.leads)
+
+
 def visitor_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly first-paid-visit cohorts and their return in later weeks."""
     sessions = read_sessions(spark, tables_dir)
