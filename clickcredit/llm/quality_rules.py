@@ -19,8 +19,9 @@ from clickcredit.plans import storage
 
 #: Words in a window that counts as repeated when the text holds it twice.
 WINDOW = 5
-#: Squared distance beyond which a text is rejected; chance alone gives 40 to one text in 20 million.
-LIMIT = 40.0
+#: Squared distance beyond which a text is rejected.  Chance alone takes one usual text in 10,000 that far:
+#: the quantile of the chi-square distribution with a degree of freedom for each of the four statistics.
+LIMIT = 23.513
 #: Share of each group that its estimate rests on.
 COVERED = 0.75
 #: Brings the covariance of the nearest three quarters up to that of a whole normal sample in four dimensions.

@@ -1,9 +1,10 @@
 """Text statistics against plain counting, and outliers among made-up texts."""
 
+import math
 import random
 import re
 
-from clickcredit.llm.quality_rules import fit_profiles, with_statistics, with_verdict
+from clickcredit.llm.quality_rules import FEATURES, LIMIT, fit_profiles, with_statistics, with_verdict
 
 
 def plain(text):
@@ -45,6 +46,22 @@ def test_outliers_are_rejected_and_usual_texts_kept(spark):
     assert len(got) == 901 and all(r.kept != r.junk for r in got)
 
 
+def test_navigation_lists_are_rejected_and_clean_texts_kept(spark):
+    # Made-up words: lists with a bar between links, which stand out only moderately, among sentences.
+    rng = random.Random(8)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(n)]
+    rows = [(" | ".join(words(rng.randint(16, 22))), f"s{i % 4}", True) for i in range(28)]
+    rows += [(" ".join(words(rng.randint(12, 300))) + ".", f"s{i % 4}", False) for i in range(870)]
+    statistics = with_statistics(spark.createDataFrame(rows, "text string, source string, listed boolean")).cache()
+    got = with_verdict(statistics, fit_profiles(statistics, ["source"]), ["source"]).collect()
+    assert len(got) == len(rows) and all(r.kept != r.listed for r in got)
+
+
+def test_the_limit_rejects_one_usual_text_in_ten_thousand():
+    # Chance of a larger value in a chi-square distribution with four degrees of freedom.
+    assert len(FEATURES) == 4 and math.isclose(math.exp(-LIMIT / 2) * (1 + LIMIT / 2), 1e-4, rel_tol=1e-3)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id int, text string, lang string, source string")
     statistics = with_statistics(docs)
