@@ -100,14 +100,14 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _covered(windows: Column) -> Column:
-    # A window's hash and place in one number, so that equal windows sort next to each other.
-    keyed = F.sort_array(F.transform(windows, lambda w, i: F.shiftleft(w, 24).bitwiseOR(i.cast("long"))))
+    # Each window's hash with its place, so that equal windows sort next to each other.
+    keyed = F.sort_array(F.transform(windows, lambda w, i: F.struct(w.alias("hash"), i.alias("place"))))
 
     def same(x: Column, y: Column) -> Column:
-        return F.coalesce(F.shiftright(x, 24) == F.shiftright(y, 24), F.lit(False))
+        return F.coalesce(x["hash"] == y["hash"], F.lit(False))
 
     repeated = _let(keyed, lambda k: F.filter(k, lambda x, i: same(x, F.get(k, i - 1)) | same(x, F.get(k, i + 1))))
-    places = F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND((1 << 24) - 1)))
+    places = F.sort_array(F.transform(repeated, lambda x: x["place"].cast("long")))
     size = F.lit(WINDOW).cast("long")
     steps = _let(places, lambda p: F.transform(p, lambda x, i: F.least(size, F.coalesce(F.get(p, i + 1) - x, size))))
     return F.aggregate(steps, F.lit(0).cast("long"), lambda total, x: total + x)

@@ -31,6 +31,13 @@ def test_statistics_match_plain_counting(spark):
         assert r.base_failed == (got[0] < 10 or 100 * got[4] > 20 * got[0])
 
 
+def test_windows_whose_hashes_agree_in_part_are_no_repeats(spark):
+    # The hashes of the windows that end in these two words agree in their last 40 bits.
+    text = "a b c d n1959088 x a b c d n3071127 " + "one two three four five " * 2
+    got = with_statistics(spark.createDataFrame([(text,)], "text string")).first()
+    assert got.n_repeat_words == plain(text)[4] == 10
+
+
 def test_outliers_are_rejected_and_usual_texts_kept(spark):
     rng = random.Random(8)
     word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 9)))
