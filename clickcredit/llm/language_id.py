@@ -73,18 +73,20 @@ def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", sample: int = SAMPLE) -> LanguageModel:
     """Learns centroids from labelled texts.
 
-    Of each language about ``sample`` texts are used, those with the smallest
-    hashes; rows without a language or text are not.  Without any row left the model
-    knows no language.
+    Of each language about ``sample`` distinct texts are used, those with the
+    smallest hashes, and at least one; rows without a language or text are not.
+    Without any row left the model knows no language.
     """
     spark, root = labelled.sparkSession, storage.job_root(labelled.sparkSession, "language-id")
     rows = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).where(
         "lang IS NOT NULL AND text IS NOT NULL"
     )
     rows = rows.withColumn("place", F.xxhash64("text"))
-    # Hashes are spread evenly, so those below this limit are a sample of about the wanted size.
+    # Hashes are spread evenly, so those below this limit are a sample of about the wanted size.  All copies of a
+    # text share its hash, so distinct ones count, and the smallest is always in.
     share = F.least(F.lit(1.0), sample / F.count("*"))
-    limits = rows.groupBy("lang").agg((share * 2.0**64 - 2.0**63).cast("long").alias("limit"))
+    limit = F.greatest((share * 2.0**64 - 2.0**63).cast("long"), F.min("place"))
+    limits = rows.select("lang", "place").distinct().groupBy("lang").agg(limit.alias("limit"))
     limits = storage.cut_lineage(spark, limits, root)
     chosen = rows.join(limits, "lang").where("place <= limit").dropDuplicates(["lang", "place"]).select("lang", "text")
 

@@ -26,6 +26,12 @@ def test_odd_rows(spark):
     assert got[1].score == 0 and got[1].rejected
 
 
+def test_a_language_of_few_texts_in_many_copies_is_learned(spark):
+    texts = spark.range(12).selectExpr("concat('l', id % 6) AS lang", "concat('text ', repeat(chr(97 + id), 5)) AS text")
+    model = fit_languages(texts.crossJoin(spark.range(500)).select("lang", "text"), sample=1)
+    assert set(model.languages) == {f"l{k}" for k in range(6)}
+
+
 def test_no_labelled_rows(spark):
     none = spark.createDataFrame([], "lang string, text string")
     model = fit_languages(none)
