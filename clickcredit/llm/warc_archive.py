@@ -19,6 +19,7 @@ from clickcredit.plans import storage
 LEAST_REVISIT = 100
 
 _PAGE = "urn:page:"
+_CONTENT = "urn:sha256:"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -30,12 +31,13 @@ def write_archive(pages: DataFrame, folder: str, date: str, id_column: str = "pa
     equal payloads of ``LEAST_REVISIT`` bytes or more, the one with the
     smallest id is a response and the others are revisits that refer to it;
     all other records are responses.  ``date`` is the records' WARC date.
-    Ids are integers; a page without one is left out, as nothing could refer
-    to it.  Line breaks in URLs are percent-encoded and a null URL is empty.
+    Ids are integers; a page without one is a response whose record is named by
+    the digest of its URL and payload.  Line breaks in URLs are percent-encoded
+    and a null URL is empty.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col(payload_column), F.lit("")).cast("binary")
-    pages = pages.where(F.col(id_column).isNotNull()).select(
+    pages = pages.select(
         F.col(id_column).cast("long").alias("id"), F.col(url_column).alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest")
     )
     pages.groupBy("digest").agg(F.first("payload").alias("payload")).write.parquet(posixpath.join(folder, "payloads"))
@@ -49,11 +51,12 @@ def write_archive(pages: DataFrame, folder: str, date: str, id_column: str = "pa
 def _header(date: str) -> Column:
     url = F.regexp_replace(F.regexp_replace(F.coalesce("url", F.lit("")), "\r", "%0D"), "\n", "%0A")
     revisit = F.concat(F.lit(f"WARC-Profile: {_PROFILE}\r\nWARC-Refers-To: <{_PAGE}"), F.col("first"), F.lit(">\r\n"))
+    content = F.sha2(F.concat_ws(" ", "digest", "url"), 256)
     return F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "),
         F.when(F.col("revisit"), "revisit").otherwise("response"),
-        F.lit(f"\r\nWARC-Record-ID: <{_PAGE}"),
-        F.col("id"),
+        F.lit(f"\r\nWARC-Record-ID: <"),
+        F.coalesce(F.concat(F.lit(_PAGE), F.col("id")), F.concat(F.lit(_CONTENT), content)),
         F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "),
         url,
         F.lit("\r\nWARC-Payload-Digest: sha256:"),
@@ -69,7 +72,7 @@ def _header(date: str) -> Column:
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's records, one row each.
 
-    ``page_id``, ``url``, ``record_type`` and ``refers_to`` (a page id; null
+    ``page_id`` (null for pages without one), ``url``, ``record_type`` and ``refers_to`` (a page id; null
     for responses) are read from the record's header.  ``payload``,
     ``payload_bytes`` and ``payload_digest`` belong to the full payload, for
     revisits too.  ``record`` is the whole WARC record as written to a file.
@@ -87,7 +90,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     kind = field(r"?WARC-Type: (\w+)")
     own = F.when(kind == "response", F.col("payload")).otherwise(F.lit(b""))
     return records.join(stored, "digest").select(
-        field(rf"WARC-Record-ID: <{_PAGE}(-?\d+)>").cast("long").alias("page_id"),
+        field(rf"WARC-Record-ID: <{_PAGE}(-?\d+)>").try_cast("long").alias("page_id"),
         field(r"WARC-Target-URI: ([^\r]*)").alias("url"),
         kind.alias("record_type"),
         F.when(kind == "revisit", field(rf"WARC-Refers-To: <{_PAGE}(-?\d+)>").cast("long")).alias("refers_to"),

@@ -29,6 +29,16 @@ def test_records_come_back(spark, scratch_dir):
     assert spark.read.parquet(os.path.join(folder, "payloads")).count() == 4
 
 
+def test_pages_without_an_id_are_archived(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "warc-d")
+    pages = [(None, "http://a/", LONG), (None, "http://b/", LONG), (2, "http://c/", LONG), (None, None, "only here")]
+    write_archive(spark.createDataFrame(pages, "page_id int, url string, html string"), folder, "2024-01-01T00:00:00Z")
+    got = read_archive(spark, folder).collect()
+    assert {(r.page_id, r.url, bytes(r.payload).decode()) for r in got} == {(i, u or "", h) for i, u, h in pages}
+    assert len(got) == 4 and {r.record_type for r in got} == {"response"}
+    assert len({bytes(r.record).split(b"WARC-Record-ID: ")[1].split(b"\r\n")[0] for r in got}) == 4
+
+
 def test_empty_and_damaged_archives(spark, scratch_dir):
     pages = spark.createDataFrame(PAGES, "page_id int, url string, html string")
     write_archive(pages.limit(0), os.path.join(scratch_dir, "warc-b"), "2024-01-01T00:00:00Z")
