@@ -48,7 +48,14 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}", literal="AKIA"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*(?:-----END [A-Z ]*PRIVATE KEY-----)?", literal="PRIVATE KEY-----"),
+    # A key reaches to its end line, whatever headers it has; one that is cut off, to the first hyphen after its headers.
+    SecretRule(
+        "pem",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+        r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----|(?:\s*+(?:Proc-Type|DEK-Info):[^\r\n]*+)*+[^-]*)",
+        version=2,
+        literal="PRIVATE KEY-----",
+    ),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}", literal="_"),
 )
 

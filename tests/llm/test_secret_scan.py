@@ -53,6 +53,16 @@ def test_spans_and_masks(spark, scratch_dir):
     assert spark.read.parquet(ledger).count() == len(TEXTS) - 1
 
 
+def test_private_keys_are_masked_with_their_headers(spark, scratch_dir):
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers, body = "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n", "Zm9v+/YmFy\n" * 2000
+    texts = [f"a {begin}{headers}{body}{end} b-c {begin}\n{body}{end} d", f"a {begin}{headers}{body}- b {begin}\n{body}{end} c"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "path int, text string")
+    found = scan_secrets(docs, os.path.join(scratch_dir, "secrets-c"))
+    got = {r.path: r.masked for r in found.select("path", redacted(F.col("text"), F.col("findings")).alias("masked")).collect()}
+    assert got == {0: "a [REDACTED] b-c [REDACTED] d", 1: "a [REDACTED]- b [REDACTED] c"}
+
+
 def test_only_new_texts_and_rules_are_scanned(spark, scratch_dir):
     ledger = os.path.join(scratch_dir, "secrets-b")
     schema = "path int, text string"
