@@ -143,13 +143,16 @@ def _words_of(text: bytes) -> wa.Words:
     return wa.words(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)]), wa.ALPHANUMERIC)
 
 
+def _blocks(benchmark: DataFrame, text_column: str) -> int:
+    return 1 + benchmark.agg(F.coalesce(F.sum(F.length(text_column)), F.lit(0))).first()[0] // (5 * BLOCK_WORDS)
+
+
 def _automata(benchmark: DataFrame, item_column: str, text_column: str, window: int) -> Iterator[ItemAutomaton]:
     """One automaton for each block of the benchmark; at least one."""
     wa.limit_batches(benchmark.sparkSession)
     items = benchmark.select(F.col(item_column).cast("string").alias("id"), F.col(text_column).alias("text"))
     items = items.where("text IS NOT NULL")
-    size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    blocks = 1 + size // (5 * BLOCK_WORDS)
+    blocks = _blocks(items, "text")
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         yield ItemAutomaton([(r.id, r.text) for r in rows], window)
@@ -233,12 +236,38 @@ def remove_leaks(
     dropped.  All columns stay as they are but the text of documents with
     leaks; clean documents, and those without text, don't change.
     """
-    spark, first, out = docs.sparkSession, True, docs
-    for automaton in _automata(benchmark, item_column, item_text_column, window):
-        if not first:
-            out = storage.cut_lineage(spark, out, storage.job_root(spark, "decontamination"))
-        out, first = out.mapInArrow(_cutting(automaton, text_column, max_coverage), out.schema), False
-    return out
+    if _blocks(benchmark, item_text_column) == 1:
+        automaton = next(_automata(benchmark, item_column, item_text_column, window))
+        return docs.mapInArrow(_cutting(automaton, text_column, max_coverage), docs.schema)
+
+    # The leaks of all blocks are found before any is cut; texts that were cut are searched again.
+    spark, root = docs.sparkSession, storage.job_root(docs.sparkSession, "decontamination")
+    row = F.struct(*(F.lit(True).alias(c) if c == text_column else F.col(c) for c in docs.columns))
+    rest = docs.select(row.alias("row"), F.col(text_column).alias("text"), F.expr("CAST(NULL AS bigint) AS total"), F.expr("0L AS removed"))
+    done = None
+    while True:
+        found = find_leaks(rest, benchmark, "text", item_column, item_text_column, window)
+        found = storage.cut_lineage(spark, found, root)
+        clean = found.where("size(leaks) = 0")
+        done = clean if done is None else done.unionByName(clean)
+        found = found.where("size(leaks) > 0")
+        if found.isEmpty():
+            return done.select(*(F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns))
+        found = found.withColumns({
+            "total": F.coalesce("total", "n_words"),
+            "removed": F.expr("aggregate(leaks, removed, (n, x) -> n + x.end - x.start)"),
+        })
+        found = found.where(F.col("removed") <= max_coverage * F.col("total"))
+        rest = found.mapInArrow(_without_found, found.schema)
+
+
+def _without_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        place, texts = batch.schema.get_field_index("text"), []
+        for text, leaks in zip(batch.column("text").to_pylist(), batch.column("leaks").to_pylist()):
+            data = text.encode()
+            texts.append(_without(data, _words_of(data), [[r["start"], r["end"]] for r in leaks]).decode())
+        yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
 
 
 def _cutting(automaton: ItemAutomaton, text_column: str, max_coverage: float):
@@ -276,8 +305,13 @@ def _cut(automaton: ItemAutomaton, text: bytes, max_coverage: float) -> str | No
         removed += sum(end - start for start, end in runs)
         if removed > max_coverage * total:
             return None
-        parts, at = [], 0
-        for start, end in runs:
-            parts.append(text[at : found.starts[start]])
-            at = found.ends[end - 1]
-        text = b"".join([*parts, text[at:]])
+        text = _without(text, found, runs)
+
+
+def _without(text: bytes, words: wa.Words, runs: list[list[int]]) -> bytes:
+    """``text`` without the runs of words (first, end)."""
+    parts, at = [], 0
+    for start, end in runs:
+        parts.append(text[at : words.starts[start]])
+        at = words.ends[end - 1]
+    return b"".join([*parts, text[at:]])

@@ -80,3 +80,18 @@ def test_removed_passages_leave_the_rest(spark):
     bench = spark.createDataFrame([(1, item)], "item_id int, text string")
     got = {r.doc_id: r.text for r in remove_leaks(docs, bench).collect()}
     assert got == {1: f"{around} ! End.", 2: around, 4: None, 5: f"{around}  é"}
+
+
+def test_blocks_of_a_benchmark_remove_what_one_pass_does(spark, monkeypatch):
+    items = [(k, " ".join(f"{c}{i}" for i in range(10))) for k, c in enumerate("abcdef")]
+    rest = " ".join(f"w{i}" for i in range(14))
+    # Pairs of leaks that only together cover most of a text, and leaks that appear when another is cut.
+    rows = [(1, " ".join([rest, items[i][1], "x", items[j][1]])) for i in range(6) for j in range(i)]
+    rows += [(2, f"{rest} {rest} {items[i][1].replace(' ', f' {items[j][1]} ', 1)} y") for i in range(6) for j in range(6) if i != j]
+    rows += [(3, rest), (4, None), (5, f"{rest} {items[0][1]}, z")]
+    docs = spark.createDataFrame(rows, "leaks int, text string")
+    bench = spark.createDataFrame(items, "item_id int, text string")
+    whole = sorted(map(tuple, remove_leaks(docs, bench).collect()), key=str)
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 10)
+    assert sorted(map(tuple, remove_leaks(docs, bench).collect()), key=str) == whole
+    assert {k for k, _ in whole} == {2, 3, 4, 5}
