@@ -8,14 +8,18 @@ and spans appear as counts and digests.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcredit.llm.decontamination import find_leaks
+from clickcredit.llm.embedding_duplicates import near_embeddings
+from clickcredit.llm.heap_kmeans import cluster_vectors
 from clickcredit.llm.html_layout import extract_text
 from clickcredit.llm.jaccard_join import similar_documents
 from clickcredit.llm.language_id import fit_languages, identify_language
+from clickcredit.llm.lexical_search import index_texts, search_texts
 from clickcredit.llm.quality_rules import fit_profiles, with_statistics, with_verdict
 from clickcredit.llm.secret_scan import scan_secrets
 from clickcredit.llm.source_mix import mix_sources
@@ -138,3 +142,33 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("leaks") > 0).alias("contaminated"),
     )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings with 64 finite components, in steps of 1/64, after three rounds."""
+    embedding = F.col("embedding").cast("array<double>")
+    finite = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    kept = _table(spark, tables_dir, "embeddings").where((F.size(embedding) == 64) & finite)
+    vectors = kept.select("vec_id", F.transform(embedding, lambda x: F.floor(64 * x)).alias("vector"))
+    drawn = vectors.orderBy(F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256), "vector").limit(16)
+    clustering = cluster_vectors(vectors, [r.vector for r in drawn.collect()], rounds=3)
+    digests = [(c, sha256(",".join(map(str, center)).encode()).hexdigest()) for c, center in enumerate(clustering.centers)]
+    totals = clustering.vectors.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    totals = totals.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+    centers = spark.createDataFrame(digests, "cluster int, centroid_sha256 string").join(totals, "cluster")
+    return clustering.vectors.join(F.broadcast(centers), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    index = index_texts(_table(spark, tables_dir, "documents"))
+    index = storage.cut_lineage(spark, index, storage.job_root(spark, "benchmark-search"))
+    return search_texts(index, _table(spark, tables_dir, "benchmark"), k=10)
+
+
+def embedding_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near copies each embedding has under its own label, and which one stands for them."""
+    found = near_embeddings(_table(spark, tables_dir, "embeddings"), cosine=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
