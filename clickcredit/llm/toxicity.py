@@ -123,7 +123,10 @@ def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: s
         return ToxicityModel(np.zeros(_SLOTS, np.float32), np.zeros(_SLOTS, np.float32), flat, 0.0, float(np.log(share / (1 - share))))
 
     # A text's own label must not be part of its evidence, so each half is read with the other half's.
-    half, vectors = np.arange(len(labels)) % 2, [np.zeros(0)] * len(labels)
+    # Both halves hold texts of both labels.
+    half, vectors = np.zeros(len(labels), dtype=np.int64), [np.zeros(0)] * len(labels)
+    for label in (0, 1):
+        half[labels == label] = np.arange((labels == label).sum()) % 2
     for side in (0, 1):
         other = np.flatnonzero(half != side)
         tables = [_evidence([getattr(encoded[k], part) for k in other], labels[other]) for part in ("words", "sequences")]

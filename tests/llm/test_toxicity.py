@@ -50,3 +50,11 @@ def test_odd_texts(spark):
     assert got[0] == got[1] == got[2] == min(got) and got[3] > 0.5 > got[4] and all(0 <= x <= 1 for x in got)
     none = fit_toxicity(spark.createDataFrame([], "doc_id int, text string, toxic int"))
     assert {r.toxicity for r in score_toxicity(docs, none).collect()} != set() and score_toxicity(docs.limit(0), none).count() == 0
+
+
+def test_labels_sorted_by_id(spark):
+    rows = [(i, f"some plain words {i} here " + ("awful" if i >= 50 else ""), int(i >= 50)) for i in range(100)]
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id int, text string, toxic int"))
+    docs = spark.createDataFrame([(0, "plain words there"), (1, "such awful words")], "doc_id int, text string")
+    clean, toxic = (r.toxicity for r in score_toxicity(docs, model).orderBy("doc_id").collect())
+    assert clean < 0.5 < toxic
