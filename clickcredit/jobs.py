@@ -427,7 +427,7 @@ def spend_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_report_export(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
     """Writes the attributed-leads report as CSV to a fresh folder and reads
     it back with the declared types."""
-    report = top_attributed_leads(spark, tables_dir)
+    report = top_attributed_leads(spark, tables_dir, output_base)
     path = storage.new_version(storage.job_root(spark, "csv_report_export", output_base))
     write_report_csv(report, path)
     return read_report_csv(spark, path, ATTRIBUTED_REPORT)
@@ -463,34 +463,39 @@ def ingest_ad_spend(spark: SparkSession, tables_dir: str, output_base: str | Non
 def leads_upsert(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
     """Merges the CRM change feed into the stored lead table.
 
-    The first run starts from the export; later ones start from the table as
-    the last run left it, so changes of earlier feeds stay.
+    The first run starts from the export.  Later ones start from the table as
+    the last run left it, so changes of earlier feeds stay, and take leads
+    that the export has gained since.  A deleted lead stays deleted.
     """
     store = StateStore(spark, storage.job_root(spark, "leads_upsert", output_base, tables_dir))
     last = store.last_commit()
-    current = read_leads(spark, tables_dir) if last is None else store.read(last[1]["leads"], LEADS)
-    merged = maintenance.merge_lead_changes(current.dropDuplicates(["lead_id"]), read_lead_updates(spark, tables_dir))
+    state = maintenance.lead_state(read_leads(spark, tables_dir).dropDuplicates(["lead_id"]))
+    if last is not None and "state" in last[1]:
+        known = store.read(last[1]["state"], maintenance.LEAD_STATE)
+        state = known.unionByName(state.join(known.select("lead_id"), "lead_id", "left_anti"))
     batch = 0 if last is None else last[0] + 1
-    path = store.write(batch, "leads", merged)
-    store.commit(batch, {"leads": path})
-    storage.publish(spark, "leads_current", path)
-    return store.read(path, merged.schema)
+    path = store.write(batch, "state", maintenance.fold_lead_changes(state, read_lead_updates(spark, tables_dir)))
+    leads = maintenance.live_leads(store.read(path, maintenance.LEAD_STATE))
+    table = store.write(batch, "leads", leads)
+    store.commit(batch, {"leads": table, "state": path})
+    storage.publish(spark, "leads_current", table)
+    return store.read(table, leads.schema)
 
 
 def lead_history(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
     """Stores every version of every lead with its validity interval.
 
-    The first run starts from the export; later ones add the changes that the
-    stored history lacks, which close the versions before them.
+    The first run starts from the export; later ones add the leads and changes
+    that the stored history lacks, which close the versions before them.
     """
     store = StateStore(spark, storage.job_root(spark, "lead_history", output_base, tables_dir))
     last = store.last_commit()
-    changes = read_lead_updates(spark, tables_dir)
-    if last is None:
-        history = maintenance.lead_history(maintenance.lead_versions(read_leads(spark, tables_dir)), changes)
-    else:
+    versions, changes = maintenance.lead_versions(read_leads(spark, tables_dir)), read_lead_updates(spark, tables_dir)
+    if last is not None:
         known = maintenance.stored_versions(spark.read.parquet(last[1]["history"]))
-        history = maintenance.lead_history(known, maintenance.unknown_changes(changes, known))
+        versions = known.unionByName(maintenance.unknown_changes(versions, known))
+        changes = maintenance.unknown_changes(changes, known)
+    history = maintenance.lead_history(versions, changes)
     batch = 0 if last is None else last[0] + 1
     path = store.write(batch, "history", history)
     store.commit(batch, {"history": path})

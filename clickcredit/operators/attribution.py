@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions.ordering import Asc, Desc, first_by_order
 from clickcredit.operators.clicks import LEAD_ORDER, RECENCY_ORDER, latest_paid_session
+from clickcredit.plans.storage import materialized
 from clickcredit.schemas import ATTRIBUTED_COLUMNS, CLICK_COLUMNS, LEAD_COLUMNS
 
 EARLIEST_ORDER = (
@@ -27,7 +28,9 @@ EARLIEST_ORDER = (
     Asc("utm_campaign"),
 )
 
-#: Parts over which the clicks of one visitor are dealt.
+#: Visitors up to which a table with one row for each of them is broadcast (a few megabytes).
+MAX_BROADCAST_VISITORS = 100_000
+#: Parts over which the clicks of a very active visitor are dealt.
 CLICK_PARTS = 32
 
 
@@ -72,16 +75,31 @@ def first_click_attribution(paid: DataFrame, leads: DataFrame) -> DataFrame:
     return attach_first_lead(first, leads, "left")
 
 
+def busiest_visitors(clicks: DataFrame) -> list[str]:
+    """Visitors that may own a thousandth of all clicks or more: at most 1,000, found by a sketch in one pass."""
+    found = clicks.agg(F.expr("approx_top_k(visitor_id, 1000, 10000)").alias("top"), F.count("visitor_id").alias("clicks")).first()
+    return [x["item"] for x in found.top if x["item"] is not None and x["count"] * 1000 >= found.clicks]
+
+
 def join_dealt(clicks: DataFrame, per_visitor: DataFrame, how: str = "inner") -> DataFrame:
     """Joins clicks with a table that has at most one row for each ``_lead_visitor``.
 
-    Each visitor's clicks are dealt over ``CLICK_PARTS`` parts, named by the
-    new column ``_part``, so a crawler's clicks are joined by as many tasks.
+    The table is computed and counted first, which runs a job.  A short one is
+    broadcast, so the clicks stay where they are.  Otherwise both sides are
+    shuffled, and the clicks of the busiest visitors are dealt over
+    ``CLICK_PARTS`` parts, named by the new column ``_part``, so a crawler's
+    clicks are joined by as many tasks.  All other visitors have one part.
     """
-    part = F.pmod(F.xxhash64(*clicks.columns), F.lit(CLICK_PARTS)).cast("int")
-    parts = F.explode(F.sequence(F.lit(0), F.lit(CLICK_PARTS - 1)))
-    same = (F.col("visitor_id") == F.col("_lead_visitor")) & (F.col("_part") == F.col("_lead_part"))
-    return clicks.withColumn("_part", part).join(per_visitor.withColumn("_lead_part", parts), same, how)
+    per_visitor = materialized(per_visitor)
+    same, part, parts = F.col("visitor_id") == F.col("_lead_visitor"), F.lit(0), F.array(F.lit(0))
+    if per_visitor.count() <= MAX_BROADCAST_VISITORS:
+        return clicks.withColumn("_part", part).join(F.broadcast(per_visitor), same, how)
+    busiest = busiest_visitors(clicks)
+    if busiest:
+        part = F.when(F.col("visitor_id").isin(busiest), F.pmod(F.xxhash64(*clicks.columns), F.lit(CLICK_PARTS)).cast("int")).otherwise(0)
+        parts = F.when(F.col("_lead_visitor").isin(busiest), F.sequence(F.lit(0), F.lit(CLICK_PARTS - 1))).otherwise(parts)
+    per_visitor = per_visitor.withColumn("_lead_part", F.explode(parts))
+    return clicks.withColumn("_part", part).join(per_visitor, same & (F.col("_part") == F.col("_lead_part")), how)
 
 
 def attribute_leads(paid: DataFrame, leads: DataFrame) -> DataFrame:
@@ -91,9 +109,8 @@ def attribute_leads(paid: DataFrame, leads: DataFrame) -> DataFrame:
     A click has a later lead exactly when it is no later than the visitor's
     latest lead, so the clicks are filtered against one ``max(created_at)``
     per visitor, reduced to the latest surviving click, and only then joined
-    to the leads.  No look-back limit applies.  Each visitor's clicks are
-    dealt over ``CLICK_PARTS`` parts, which are reduced to one click each
-    before they meet, so a crawler's clicks are spread over as many tasks.
+    to the leads.  No look-back limit applies.  Where :func:`join_dealt` deals
+    out a crawler's clicks, each part is reduced to one click before they meet.
     """
     lead_side = _lead_side(leads).where(F.col("created_at").isNotNull())
     last_lead = lead_side.groupBy("_lead_visitor").agg(F.max("created_at").alias("_last_lead_at"))

@@ -1,7 +1,7 @@
 """CSV export of reports and its typed read-back.
 
 Reports leave the system as UTF-8 CSV with a header row, timestamps written as
-``yyyy-MM-dd HH:mm:ss.SSSSSS`` and nulls as empty fields.  Reading back always
+``yyyy-MM-dd HH:mm:ss.SSS`` (finer parts are cut) and nulls as empty fields.  Reading back always
 uses the report's declared schema: inference would turn digit-only lead ids
 with leading zeros into integers and lose the zeros.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 _OPTIONS = {
     "header": "true",

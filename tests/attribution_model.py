@@ -30,6 +30,11 @@ def latest(clicks):
     return min((c for c in clicks if c["visit_date"] == last), key=lambda c: nulls_last(c[t] for t in TAGS))
 
 
+def earliest(clicks):
+    """The earliest click; one without a time counts as later than all others."""
+    return min(clicks, key=lambda c: nulls_last([c["visit_date"], *(c[t] for t in TAGS)]))
+
+
 def row(click, lead):
     lead = lead or dict.fromkeys(LEAD)
     return (click["visitor_id"], click["visit_date"], *(click[t] for t in TAGS), lead["lead_id"], lead["created_at"], lead["amount"], lead["closing_reason"], lead["status_id"])
@@ -49,6 +54,13 @@ def by_visitor(sessions, leads):
     return [row(click, first_lead(click, leads)) for click in found]
 
 
+def by_first_click(sessions, leads):
+    """Each paid visitor's first click with its first later lead."""
+    leads = grouped(leads)
+    found = [earliest(clicks) for clicks in grouped(s for s in sessions if s["medium"] in PAID).values()]
+    return [row(click, first_lead(click, leads)) for click in found]
+
+
 def by_lead(sessions, leads):
     """Each converting visitor's last click that has a later lead, with the first such lead."""
     leads, out = grouped(leads), []

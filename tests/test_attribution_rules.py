@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 import attribution_model as model
 from clickcredit import jobs
 from clickcredit import operators as ops
+from clickcredit.operators import attribution
+from clickcredit.operators.attribution import busiest_visitors
 from clickcredit.sources.csv_reports import read_report_csv, write_report_csv
+from clickcredit.schemas import LEAD_UPDATES, LEADS
 from clickcredit.sources.tables import Tables, load_tables
 from clickcredit.streaming import incremental
 from clickcredit.streaming import jobs as streaming
@@ -28,10 +31,11 @@ def tables_dir(request):
     return os.path.join(data_dir(), request.param)
 
 
-def test_both_rules_and_the_campaign_report(spark, tables_dir):
+def test_all_rules_and_the_campaign_report(spark, tables_dir):
     t = load_tables(spark, tables_dir)
     sessions, leads = rows(t.sessions), rows(t.leads)
     assert_same_rows(spark_rows(jobs.attribute_visitors(spark, tables_dir)), model.by_visitor(sessions, leads))
+    assert_same_rows(spark_rows(jobs.first_paid_click_attribution(spark, tables_dir)), model.by_first_click(sessions, leads))
     by_lead = model.by_lead(sessions, leads)
     assert_same_rows(spark_rows(jobs.attribute_leads(spark, tables_dir)), by_lead)
     out = tempfile.mkdtemp(prefix="clickcredit-rules-")
@@ -43,7 +47,7 @@ def test_both_rules_and_the_campaign_report(spark, tables_dir):
     assert len(files) == 1
 
 
-def test_a_crawlers_clicks_are_spread(spark):
+def test_a_crawlers_clicks_are_spread(spark, monkeypatch):
     start = datetime(2024, 1, 1)
     clicks = [("bot", start + timedelta(seconds=k), "s", "cpc", f"c{k % 7}") for k in range(4000)] + [("a", start, "s", "cpc", None)]
     paid = spark.createDataFrame(clicks, "visitor_id string, visit_date timestamp_ntz, utm_source string, utm_medium string, utm_campaign string")
@@ -51,8 +55,11 @@ def test_a_crawlers_clicks_are_spread(spark):
         [("bot", "1", start + timedelta(seconds=2500), 5, None, 142), ("bot", "2", start + timedelta(seconds=9), 5, None, 142)],
         "visitor_id string, lead_id string, created_at timestamp_ntz, amount long, closing_reason string, status_id long",
     )
-    got = ops.attribute_leads(paid, leads).collect()
-    assert [(r.visitor_id, r.visit_date, r.lead_id) for r in got] == [("bot", start + timedelta(seconds=2500), "1")]
+    assert busiest_visitors(paid) == ["bot"]
+    for most in (0, 100):
+        monkeypatch.setattr(attribution, "MAX_BROADCAST_VISITORS", most)
+        got = ops.attribute_leads(paid, leads).collect()
+        assert [(r.visitor_id, r.visit_date, r.lead_id) for r in got] == [("bot", start + timedelta(seconds=2500), "1")]
 
 
 def test_rows_that_arrive_in_an_open_window_are_counted(spark):
@@ -92,7 +99,7 @@ def test_repeated_visits_count_when_sorts_spill():
 
 def test_csv_keeps_every_text(spark):
     texts = [" vk ", "", None, '""', 'a "b", c', "two\nlines\r\n", "\\", "\\\"", "é\t"]
-    df = spark.createDataFrame([(i, t, datetime(2024, 1, 1, 0, 0, 0, 123456)) for i, t in enumerate(texts)], "i int, t string, at timestamp_ntz")
+    df = spark.createDataFrame([(i, t, datetime(2024, 1, 1, 0, 0, 0, 123000)) for i, t in enumerate(texts)], "i int, t string, at timestamp_ntz")
     path = os.path.join(tempfile.mkdtemp(prefix="clickcredit-csv-"), "report")
     write_report_csv(df, path)
     assert sorted(map(tuple, read_report_csv(spark, path, df.schema).collect())) == sorted(map(tuple, df.collect()))
@@ -120,3 +127,18 @@ def test_changes_of_an_earlier_feed_stay(spark):
         spark.createDataFrame(change, schema).write.mode("overwrite").parquet(os.path.join(folder, "lead_updates.parquet"))
         got = {r.lead_id for r in jobs.leads_upsert(spark, folder, out).collect()}
     assert {"first", "second"} <= got
+
+
+def test_new_leads_of_the_export_are_taken_and_deleted_ones_stay_away(spark):
+    folder, out = tempfile.mkdtemp(prefix="clickcredit-export-"), tempfile.mkdtemp(prefix="clickcredit-new-")
+    # Made-up leads: the second export gains "new" and still holds "gone", which a change has deleted.
+    day = datetime(2025, 1, 1)
+    exports = [[("v", i, day, 5, None, 1, day) for i in ids] for ids in (("kept", "gone"), ("kept", "gone", "new"))]
+    changes = [("gone", day + timedelta(days=1), "delete", None, None, None, None, 1)], [("kept", day + timedelta(days=2), "upsert", None, None, 9, None, 1)]
+    for leads, feed in zip(exports, changes):
+        spark.createDataFrame(leads, LEADS).write.mode("overwrite").parquet(os.path.join(folder, "leads.parquet"))
+        spark.createDataFrame(feed, LEAD_UPDATES).write.mode("overwrite").parquet(os.path.join(folder, "lead_updates.parquet"))
+        current = {r.lead_id: r.amount for r in jobs.leads_upsert(spark, folder, out).collect()}
+        history = sorted((r.lead_id, r.change, r.is_current) for r in jobs.lead_history(spark, folder, out).collect())
+    assert current == {"kept": 9, "new": 5}
+    assert history == [("gone", "delete", False), ("gone", "upsert", False), ("kept", "upsert", False), ("kept", "upsert", True), ("new", "upsert", True)]
