@@ -21,7 +21,8 @@ from clickcredit.functions.calendar import (
 from clickcredit.functions.predicates import is_purchase
 from clickcredit.operators.sequences import sessionize
 from clickcredit.plans import attribution_analysis as analysis
-from clickcredit.plans import diagnostics, landing_pages, maintenance, modeling, reports, spend_audit, storage
+from clickcredit.plans import diagnostics, landing_pages, maintenance, modeling, nightly, reports, spend_audit, storage
+from clickcredit.plans import cohort_value, restatement, touch_paths, value_intervals
 from clickcredit.schemas import AD_FEED, ATTRIBUTED_REPORT, LEADS, SESSIONS
 from clickcredit.sources.csv_reports import read_report_csv, write_report_csv
 from clickcredit.sources.tables import (
@@ -352,6 +353,28 @@ def sliding_week_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.sliding_week_visitors(ops.paid_sessions(read_sessions(spark, tables_dir)))
 
 
+def touch_path_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors and conversions of each distinct path of paid sources, a row per step."""
+    t = load_tables(spark, tables_dir)
+    return touch_paths.touch_path_frequencies(ops.paid_sessions(t.sessions), t.leads)
+
+
+def campaign_value_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per attributed visitor of each campaign with its 95% bootstrap interval."""
+    return value_intervals.campaign_value_intervals(attribute_visitors(spark, tables_dir))
+
+
+def campaign_day_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors of each campaign-day as first reported and as known today."""
+    return restatement.campaign_day_restatement(read_sessions(spark, tables_dir))
+
+
+def acquisition_cohort_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue to date of the visitors won by each source in each month, against its cost."""
+    t = load_tables(spark, tables_dir)
+    return cohort_value.acquisition_cohort_value(ops.paid_sessions(t.sessions), t.leads, t.feeds())
+
+
 # --- data quality --------------------------------------------------------------
 
 
@@ -524,6 +547,12 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, output_base: str | N
     return maintenance.rows_written(spark, written)
 
 
+def nightly_campaign_refresh(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
+    """Loads visits, leads with their changes and spend, and publishes the unit economics built on them."""
+    store = StateStore(spark, storage.job_root(spark, "nightly_campaign_refresh", output_base, tables_dir))
+    return nightly.refresh(store, load_tables(spark, tables_dir), read_lead_updates(spark, tables_dir))
+
+
 # --- forecasts, flags and models ---------------------------------------------------
 
 

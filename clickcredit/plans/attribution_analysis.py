@@ -553,7 +553,7 @@ def shapley_attribution(paid: DataFrame, leads: DataFrame) -> DataFrame:
     so clicks are reduced to that one before they meet the leads.
     """
     first_clicks = paid.groupBy("visitor_id", _source_name()).agg(F.min("visit_date").alias("visit_date"))
-    per_visitor_source = _touches(first_clicks, leads)
+    per_visitor_source = touches(first_clicks, leads)
     set_size = Window.partitionBy("visitor_id")
     credited = per_visitor_source.withColumn("_k", F.count(F.lit(1)).over(set_size))
     return credited.groupBy(F.col("source").alias("utm_source")).agg(
@@ -568,7 +568,7 @@ def _source_name() -> Column:
     return F.coalesce(F.col("utm_source"), F.lit("")).alias("source")
 
 
-def _touches(clicks: DataFrame, leads: DataFrame) -> DataFrame:
+def touches(clicks: DataFrame, leads: DataFrame) -> DataFrame:
     """Timed clicks of known visitors up to the visitor's first lead at or
     after their first click, with whether the visitor ``converted``."""
     clicks = clicks.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
@@ -601,7 +601,7 @@ def path_transitions(paid: DataFrame, leads: DataFrame, materialize: bool = True
     from clickcredit.operators.sequences import with_previous
     from clickcredit.plans.storage import materialized
 
-    touches = _touches(paid.select(*CLICK_COLUMNS, _source_name()), leads).withColumn("state", F.concat(F.lit("s:"), F.col("source")))
+    touches = touches(paid.select(*CLICK_COLUMNS, _source_name()), leads).withColumn("state", F.concat(F.lit("s:"), F.col("source")))
     if materialize:
         # Several branches read the touches; computing them once keeps the
         # click-lead joins from running once per branch.
