@@ -6,6 +6,10 @@ exists, so a job stopped at any point resumes from the last committed batch:
 half-written folders of an unfinished batch are never referenced, and a batch
 delivered again after a failure (same batch id) is recognised and skipped.
 Nothing is deleted.
+
+Large tables are kept in buckets by the hash of a key, and the commit record
+names the current folder of each bucket.  A batch reads and rewrites only the
+buckets of its own keys.
 """
 
 from __future__ import annotations
@@ -19,12 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
+#: Folders of a table in buckets, by bucket number.
+Buckets = dict[str, str]
+
 
 class StateStore:
     """Commit log plus versioned state folders below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        """``buckets`` holds for a new store; an older one keeps its own number."""
         self.spark = spark
+        self.buckets = buckets
         self.root = root.rstrip("/")
         self._log = posixpath.join(self.root, "commits")
 
@@ -38,7 +47,7 @@ class StateStore:
         except AnalysisException:
             return None
 
-    def last_commit(self) -> tuple[int, dict[str, str]] | None:
+    def last_commit(self) -> tuple[int, dict[str, str | Buckets]] | None:
         """(batch id, table folders) of the newest committed batch, if any.
 
         Reads the commit log, one small record per batch, and brings back
@@ -50,7 +59,9 @@ class StateStore:
         newest = records.orderBy(F.col("batch").desc()).limit(1).collect()
         if not newest:
             return None
-        return int(newest[0].batch), json.loads(newest[0].tables)
+        tables = json.loads(newest[0].tables)
+        self.buckets = tables.pop("buckets", self.buckets)
+        return int(newest[0].batch), tables
 
     def write(self, batch: int, name: str, df: DataFrame) -> str:
         """Writes one state table of ``batch`` to a fresh folder."""
@@ -58,11 +69,33 @@ class StateStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, batch: int, tables: dict[str, str]) -> None:
+    def commit(self, batch: int, tables: dict[str, str | Buckets]) -> None:
         """Marks ``batch`` done with its state folders."""
-        record = self.spark.createDataFrame([(batch, json.dumps(tables, sort_keys=True))], "batch long, tables string")
+        record = self.spark.createDataFrame([(batch, json.dumps({**tables, "buckets": self.buckets}, sort_keys=True))], "batch long, tables string")
         path = posixpath.join(self._log, f"b{batch:012d}-{uuid.uuid4().hex[:12]}")
         record.coalesce(1).write.mode("errorifexists").json(path)
 
     def read(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
+
+    def _bucket(self, key: str):
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def touched(self, key: str, *rows: DataFrame | None) -> list[str]:
+        """Buckets that hold the keys of the given rows."""
+        found = {r[0] for df in rows if df is not None for r in df.select(self._bucket(key)).distinct().collect()}
+        return [str(b) for b in sorted(found)]
+
+    def read_buckets(self, files: Buckets, schema: StructType, only: list[str] | None = None) -> DataFrame:
+        """A table in buckets, or the part of it in the buckets ``only``."""
+        paths = [path for bucket, path in files.items() if only is None or bucket in only]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def write_buckets(self, batch: int, name: str, rows: DataFrame, key: str, files: Buckets, touched: list[str]) -> Buckets:
+        """Writes the ``touched`` buckets anew and returns the folders of all buckets."""
+        path = posixpath.join(self.root, "state", name, f"b{batch:012d}-{uuid.uuid4().hex[:12]}")
+        placed = rows.withColumn("_bucket", self._bucket(key)) if key != "_bucket" else rows
+        placed.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(path)
+        written = self.spark.read.schema("_bucket int").parquet(path).distinct().collect()
+        new = {str(r[0]): posixpath.join(path, f"_bucket={r[0]}") for r in written}
+        return {b: p for b, p in files.items() if b not in touched} | new
