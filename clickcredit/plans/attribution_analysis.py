@@ -601,18 +601,18 @@ def path_transitions(paid: DataFrame, leads: DataFrame, materialize: bool = True
     from clickcredit.operators.sequences import with_previous
     from clickcredit.plans.storage import materialized
 
-    touches = touches(paid.select(*CLICK_COLUMNS, _source_name()), leads).withColumn("state", F.concat(F.lit("s:"), F.col("source")))
+    steps = touches(paid.select(*CLICK_COLUMNS, _source_name()), leads).withColumn("state", F.concat(F.lit("s:"), F.col("source")))
     if materialize:
         # Several branches read the touches; computing them once keeps the
         # click-lead joins from running once per branch.
-        touches = materialized(touches)
+        steps = materialized(steps)
     tags = ["utm_source", "utm_medium", "utm_campaign"]
-    seq = with_previous(touches, "visitor_id", "visit_date", tags, ["state"]).drop("_hot")
+    seq = with_previous(steps, "visitor_id", "visit_date", tags, ["state"]).drop("_hot")
     inner = seq.where(~F.col("is_first") & (F.col("prev_state") != F.col("state"))).select(
         F.col("prev_state").alias("src"), F.col("state").alias("dst")
     )
     starts = seq.where(F.col("is_first")).select(F.lit(_START).alias("src"), F.col("state").alias("dst"))
-    last = touches.groupBy("visitor_id").agg(
+    last = steps.groupBy("visitor_id").agg(
         F.max(
             F.struct(
                 "visit_date",
