@@ -46,17 +46,17 @@ def revenue(won: Column | None = None) -> Column:
     return F.sum(F.when(won, F.col("amount")).otherwise(F.lit(0))).alias("revenue")
 
 
-def campaign_funnel(attributed: DataFrame) -> DataFrame:
-    """Visitors, leads, purchases and revenue per campaign-day.
+def campaign_funnel(attributed: DataFrame, *by: str) -> DataFrame:
+    """Visitors, leads, purchases and revenue per campaign-day, and per the columns ``by`` if any.
 
     The day is the calendar date of the attributed click, not of the lead;
     null is a group value in every key.  The four counters are one hash
     aggregate with partial aggregation before the shuffle.
     """
     return (
-        attributed.groupBy(calendar_day("visit_date").alias("visit_date"), *CAMPAIGN_TAGS)
+        attributed.groupBy(*by, calendar_day("visit_date").alias("visit_date"), *CAMPAIGN_TAGS)
         .agg(visitors_count(), leads_count(), purchases_count(), revenue())
-        .select(*FUNNEL_COLUMNS)
+        .select(*FUNNEL_COLUMNS, *by)
     )
 
 

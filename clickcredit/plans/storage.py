@@ -53,7 +53,7 @@ def job_root(spark: SparkSession, job: str, base: str | None = None, source: str
     if source is None:
         return root
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return posixpath.join(root, f"source-{digest}")
+    return posixpath.join(root, f"input-{digest}")
 
 
 def new_version(table_root: str) -> str:
@@ -81,6 +81,12 @@ def publish(spark: SparkSession, name: str, path: str) -> None:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
 
+def publish_view(spark: SparkSession, name: str, root: str, folders: list[str], columns: list[str], where: str = "true") -> None:
+    """Makes view ``name`` show the rows of several Parquet folders below ``root``, replacing its earlier form at once."""
+    inner = ",".join(posixpath.relpath(folder, root) for folder in folders)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM parquet.`{root}/{{{inner}}}` WHERE {where}")
+
+
 def save_table(spark: SparkSession, df: DataFrame, name: str, table_root: str) -> DataFrame:
     """Writes a new version of table ``name``, publishes it and returns a
     reader of exactly that version."""

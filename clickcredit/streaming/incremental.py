@@ -23,7 +23,7 @@ from clickcredit.operators.clicks import paid_sessions
 from clickcredit.operators.spend import daily_spend_by_feed
 from clickcredit.plans import storage
 from clickcredit.sources.tables import Tables, load_tables
-from clickcredit.streaming.state import AttributionState, campaign_daily, fold, load_state, save_state
+from clickcredit.streaming.state import AttributionState
 from clickcredit.streaming.store import StateStore
 from clickcredit.schemas import CAMPAIGN_DAILY_COLUMNS
 
@@ -51,10 +51,10 @@ def _between(df: DataFrame, col: str, lo: datetime | None, hi: datetime | None)
     return df if lo is None else df.where((F.col(col) >= F.lit(lo)) | F.col(col).isNull())
 
 
-def _folded(state: AttributionState, t: Tables, lo: datetime | None, hi: datetime | None) -> AttributionState:
+def _folded(state: AttributionState, batch: int, t: Tables, lo: datetime | None, hi: datetime | None) -> AttributionState:
     feeds = {name: _between(df, "campaign_date", lo, hi) for name, df in t.feeds().items()}
-    return fold(
-        state,
+    return state.folded(
+        batch,
         clicks=paid_sessions(_between(t.sessions, "loaded_at", lo, hi)),
         leads=_between(t.leads, "updated_at", lo, hi),
         spend_by_feed=daily_spend_by_feed(feeds),
@@ -75,23 +75,24 @@ def run_incremental(
     the rows taken so far.
     """
     store = StateStore(spark, f"{root}/state")
-    next_batch, state, record = load_state(spark, store)
+    next_batch, state = AttributionState.last(store)
     span = _arrival_span(t)
-    origin = datetime.fromisoformat(record["origin"]) if record else None
+    origin = datetime.fromisoformat(state.tables["origin"]) if state.tables else None
     if origin is None and span is not None:
         origin = datetime.combine(span[0].date(), datetime.min.time())
-    done, bound = 0, origin + timedelta(days=next_batch * batch_days) if record else None
+    done, bound = 0, origin + timedelta(days=next_batch * batch_days) if state.tables else None
     while span is not None:
         lo = origin + timedelta(days=next_batch * batch_days)
         hi = lo + timedelta(days=batch_days)
         if hi > span[1]:
             break
         if done == stop_after:
-            return campaign_daily(state).select(*CAMPAIGN_DAILY_COLUMNS)
-        state, record = save_state(store, next_batch, _folded(state, t, lo, hi), {"origin": origin.isoformat()})
-        store.commit(next_batch, record)
+            return state.campaign_daily().select(*CAMPAIGN_DAILY_COLUMNS)
+        state = _folded(state, next_batch, t, lo, hi)
+        store.commit(next_batch, {**state.tables, "origin": origin.isoformat()})
         next_batch, done, bound = next_batch + 1, done + 1, hi
-    current = campaign_daily(_folded(state, t, bound, None)).select(*CAMPAIGN_DAILY_COLUMNS)
+    # Without a commit, the next run takes the open window's rows again.
+    current = _folded(state, next_batch, t, bound, None).campaign_daily().select(*CAMPAIGN_DAILY_COLUMNS)
     return storage.save_table(spark, current, TABLE_NAME, f"{root}/published")
 
 

@@ -9,7 +9,8 @@ checkpoint location.  Two patterns are used:
   grouped aggregation), with the query checkpoint holding progress and state;
 * ``foreachBatch`` folds into the versioned state of
   :mod:`clickcredit.streaming.store` where the state is attribution, which no
-  built-in operator maintains.  A micro-batch replayed after a failure has a
+  built-in operator maintains.  A batch rewrites only the buckets of its own
+  visitors, leads or days.  A micro-batch replayed after a failure has a
   batch id already committed in the store and is skipped, so nothing is
   applied twice.
 
@@ -20,7 +21,6 @@ checkpoint makes each run continue where the previous one stopped.
 
 from __future__ import annotations
 
-import json
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,19 +30,11 @@ from pyspark.sql import types as T
 from clickcredit.functions.calendar import calendar_day, clock_hour
 from clickcredit.functions.predicates import PAID_MEDIA
 from clickcredit.operators.attribution import attribute_leads
-from clickcredit.operators.funnel import campaign_funnel
 from clickcredit.plans import maintenance, storage
 from clickcredit.plans.reports import unit_economics
-from clickcredit.schemas import AD_FEED, AD_FEEDS, ATTRIBUTED_COLUMNS, LEAD_UPDATES, LEADS, SESSIONS
+from clickcredit.schemas import AD_FEED, AD_FEEDS, ATTRIBUTED_COLUMNS, ATTRIBUTED_REPORT, LEAD_UPDATES, LEADS, SESSIONS
 from clickcredit.sources.tables import read_leads
-from clickcredit.streaming.state import (
-    AttributionState,
-    campaign_daily,
-    fold,
-    load_state,
-    save_state,
-    visitor_attribution,
-)
+from clickcredit.streaming.state import AttributionState
 from clickcredit.streaming.store import StateStore
 
 
@@ -143,45 +135,51 @@ def _batch_parts(batch: DataFrame):
 
 class _StateFolder:
     """``foreachBatch`` handler folding each micro-batch into the durable
-    attribution state and rewriting the published output table."""
+    attribution state.  ``report`` derives a table of campaign-days from the
+    state, which is stored with it."""
 
-    def __init__(self, spark, root, table, output, prepare=None):
+    def __init__(self, spark, root, table, report=None, prepare=None):
         self.spark = spark
         self.store = StateStore(spark, posixpath.join(root, "state"))
         self.table = table
-        self.output = output
+        self.report = report
         self.prepare = prepare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.store.last_commit()
-        if last is not None and last[0] >= batch_id:
+        next_batch, state = AttributionState.last(self.store)
+        if batch_id < next_batch:
             return
         batch = batch.persist()
         try:
-            _, state, _ = load_state(self.spark, self.store)
             extra = self.prepare(batch, batch_id, self.store) if self.prepare else {}
-            clicks, leads, spend = _batch_parts(batch)
-            state = fold(state, clicks, leads, spend)
-            state, record = save_state(self.store, batch_id, state, extra)
-            record["output"] = self.store.write(batch_id, "output", self.output(state))
-            self.store.commit(batch_id, record)
-            storage.publish(self.spark, self.table, record["output"])
+            state = state.folded(batch_id, *_batch_parts(batch))
+            if self.report:
+                extra["report"] = self.store.write(batch_id, "report", self.report(state))
+            self.store.commit(batch_id, {**state.tables, **extra})
         finally:
             batch.unpersist()
 
-    def result(self, empty: DataFrame) -> DataFrame:
-        last = self.store.last_commit()
-        if last is None:
-            return empty
-        storage.publish(self.spark, self.table, last[1]["output"])
-        return self.spark.read.parquet(last[1]["output"])
+    def publish(self) -> None:
+        """Shows the last committed result under the job's name."""
+        _, state = AttributionState.last(self.store)
+        if self.report and state.tables:
+            storage.publish(self.spark, self.table, state.tables["report"])
+        elif state.tables.get("credited"):
+            storage.publish_view(self.spark, self.table, self.store.root, list(state.tables["credited"].values()), ATTRIBUTED_COLUMNS)
 
+    def result(self) -> DataFrame:
+        _, state = AttributionState.last(self.store)
+        if not self.report:
+            return state.visitor_attribution()
+        return self.spark.read.parquet(state.tables["report"]) if state.tables else self.report(state)
 
-def _attribution_job(spark, tables_dir, output_base, name, streams, output, prepare=None) -> DataFrame:
+
+def _attribution_job(spark, tables_dir, output_base, name, streams, report=None, prepare=None) -> DataFrame:
     root = storage.job_root(spark, name, output_base, tables_dir)
-    folder = _StateFolder(spark, root, name, output, prepare)
+    folder = _StateFolder(spark, root, name, report, prepare)
     _run(_union(*streams), root, foreach_batch=folder)
-    return folder.result(output(AttributionState.empty(spark)))
+    folder.publish()
+    return folder.result()
 
 
 def streaming_visitor_attribution(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
@@ -193,7 +191,6 @@ def streaming_visitor_attribution(spark: SparkSession, tables_dir: str, output_b
         output_base,
         "streaming_visitor_attribution",
         [_clicks_stream(spark, tables_dir), _leads_stream(spark, tables_dir)],
-        lambda state: visitor_attribution(state).select(*ATTRIBUTED_COLUMNS),
     )
 
 
@@ -205,7 +202,7 @@ def streaming_unit_economics(spark: SparkSession, tables_dir: str, output_base:
         output_base,
         "streaming_unit_economics",
         [_clicks_stream(spark, tables_dir), _leads_stream(spark, tables_dir), _spend_stream(spark, tables_dir)],
-        lambda state: unit_economics(campaign_daily(state)),
+        lambda state: unit_economics(state.campaign_daily()),
     )
 
 
@@ -243,7 +240,7 @@ def streaming_campaign_funnel(
         output_base,
         "streaming_campaign_funnel",
         [on_time, _leads_stream(spark, tables_dir)],
-        lambda state: campaign_funnel(visitor_attribution(state)),
+        AttributionState.campaign_funnel,
         prepare=split_late,
     )
     root = storage.job_root(spark, "streaming_campaign_funnel", output_base, tables_dir)
@@ -254,29 +251,23 @@ def streaming_campaign_funnel(
 def late_sessions(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
     """All visit rows the streaming funnel set aside as late."""
     root = storage.job_root(spark, "streaming_campaign_funnel", output_base, tables_dir)
-    paths = committed_paths(StateStore(spark, posixpath.join(root, "state")), "late")
+    paths = StateStore(spark, posixpath.join(root, "state")).committed("late")
     if not paths:
         return spark.createDataFrame([], SESSIONS)
     return spark.read.schema(SESSIONS).parquet(*paths)
 
 
-def committed_paths(store: StateStore, name: str) -> list[str]:
-    """Folders of table ``name`` over all committed batches."""
-    records = store.records()
-    if records is None:
-        return []
-    tables = [json.loads(r.tables) for r in records.select("tables").collect()]
-    return [t[name] for t in tables if name in t]
-
-
 # --- lead attribution: append-only facts, recomputed for affected visitors ----------
 
 
 class _LeadCreditFolder:
-    """Keeps lead attribution current.  The credited click of a visitor can be
-    any of their timed paid clicks, so clicks and leads are kept as
-    append-only facts (one folder per batch), and each batch recomputes only
-    the visitors it touched before merging them into the output."""
+    """Keeps lead attribution current.
+
+    The credited click of a visitor can be any of their timed paid clicks, so
+    clicks and leads are kept as facts, to which each batch adds a folder.  The
+    result lies in buckets by visitor.  A batch recomputes those of its own
+    visitors, for which it reads their part of the facts.
+    """
 
     def __init__(self, spark, root, table):
         self.spark = spark
@@ -284,33 +275,36 @@ class _LeadCreditFolder:
         self.table = table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.store.last_commit()
+        store, last = self.store, self.store.last_commit()
         if last is not None and last[0] >= batch_id:
             return
-        record = dict(last[1]) if last else {"clicks": [], "leads": []}
         batch = batch.persist()
         try:
             clicks, leads, _ = _batch_parts(batch)
-            new_clicks = clicks.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).distinct()
-            new_leads = leads.where(F.col("visitor_id").isNotNull()).distinct()
-            record["clicks"] = record["clicks"] + [self.store.write(batch_id, "clicks", new_clicks)]
-            record["leads"] = record["leads"] + [self.store.write(batch_id, "leads", new_leads)]
-            all_clicks = self.spark.read.schema(_CLICK).parquet(*record["clicks"])
-            all_leads = self.spark.read.schema(LEADS).parquet(*record["leads"])
-            touched = new_clicks.select("visitor_id").unionByName(new_leads.select("visitor_id")).distinct()
-            fresh = attribute_leads(
-                all_clicks.join(touched, "visitor_id", "left_semi"),
-                all_leads.join(touched, "visitor_id", "left_semi"),
-            )
-            if "output" in record:
-                previous = self.spark.read.parquet(record["output"]).join(touched, "visitor_id", "left_anti")
-                fresh = previous.unionByName(fresh)
-            record["output"] = self.store.write(batch_id, "output", fresh.select(*ATTRIBUTED_COLUMNS))
-            self.store.commit(batch_id, record)
-            storage.publish(self.spark, self.table, record["output"])
+            bucket = store.bucket("visitor_id")
+            clicks = clicks.where("visitor_id IS NOT NULL AND visit_date IS NOT NULL").distinct().select("*", bucket)
+            leads = leads.where("visitor_id IS NOT NULL").distinct().select("*", bucket)
+            touched = store.touched(clicks, leads)
+            record = {"credited": last[1]["credited"] if last else {}}
+            if touched:
+                facts = {}
+                for name, rows, schema in (("clicks", clicks, _CLICK), ("leads", leads, LEADS)):
+                    record[name] = store.write_parts(batch_id, name, rows)
+                    facts[name] = store.read_parts(name, [*store.committed(name), record[name]], schema, touched)
+                credited = attribute_leads(facts["clicks"], facts["leads"]).select(*ATTRIBUTED_COLUMNS, bucket)
+                record["credited"] = store.write_buckets(batch_id, "credited", credited, record["credited"], touched)
+            store.commit(batch_id, record)
         finally:
             batch.unpersist()
 
+    def publish(self) -> DataFrame:
+        """Shows the last committed result as a view, and returns it."""
+        last = self.store.last_commit()
+        files = last[1]["credited"] if last else {}
+        if files:
+            storage.publish_view(self.spark, self.table, self.store.root, list(files.values()), ATTRIBUTED_COLUMNS)
+        return self.store.read_buckets(files, ATTRIBUTED_REPORT)
+
 
 def streaming_attributed_leads(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
     """Lead attribution maintained as visits and leads stream in, with no
@@ -319,12 +313,18 @@ def streaming_attributed_leads(spark: SparkSession, tables_dir: str, output_base
     root = storage.job_root(spark, name, output_base, tables_dir)
     folder = _LeadCreditFolder(spark, root, name)
     _run(_union(_clicks_stream(spark, tables_dir), _leads_stream(spark, tables_dir)), root, foreach_batch=folder)
-    last = folder.store.last_commit()
-    if last is None or "output" not in last[1]:
-        nothing = attribute_leads(spark.createDataFrame([], _CLICK), spark.createDataFrame([], LEADS))
-        return nothing.select(*ATTRIBUTED_COLUMNS)
-    storage.publish(spark, name, last[1]["output"])
-    return spark.read.parquet(last[1]["output"])
+    return folder.publish()
+
+
+_VISITOR_HOURS = T.StructType(
+    [
+        T.StructField("hour_start", T.TimestampNTZType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("visitor_id", T.StringType()),
+        T.StructField("visits", T.LongType()),
+    ]
+)
+_HOURS = T.StructType([*_VISITOR_HOURS.fields[:2], T.StructField("visits", T.LongType()), T.StructField("visitors", T.LongType())])
 
 
 # --- native stateful operators ------------------------------------------------------
@@ -373,44 +373,43 @@ def hourly_visits(spark: SparkSession, tables_dir: str, output_base: str | None
     stream; late rows still count toward their hour.
 
     The state is one row per hour, source and visitor, kept by a streaming
-    aggregation; each micro-batch folds the changed rows into the stored
-    per-visitor table, from which the hourly counts follow.
+    aggregation.  Each micro-batch folds the changed rows into the stored
+    per-visitor table and counts its hours anew.  Both lie in buckets by day, so
+    a batch rewrites the days of its own visits alone.
     """
     name = "hourly_visits"
     root = storage.job_root(spark, name, output_base, tables_dir)
     store = StateStore(spark, posixpath.join(root, "state"))
     visits = read_stream(spark, tables_dir, "sessions", SESSIONS).where(F.col("visit_date").isNotNull())
-    per_visitor = visits.groupBy(
-        clock_hour("visit_date").alias("hour_start"), "source", "visitor_id"
-    ).agg(F.count(F.lit(1)).alias("visits"))
-    schema = "hour_start timestamp_ntz, source string, visitor_id string, visits long"
+    keys = ["hour_start", "source", "visitor_id"]
+    per_visitor = visits.groupBy(clock_hour("visit_date").alias("hour_start"), "source", "visitor_id").agg(
+        F.count(F.lit(1)).alias("visits")
+    )
+    day = F.to_date("hour_start").cast("string").alias("_bucket")
 
     def fold_batch(batch: DataFrame, batch_id: int) -> None:
         last = store.last_commit()
         if last is not None and last[0] >= batch_id:
             return
-        # Update mode delivers the new running count of every changed key.
-        if last is None:
-            merged = batch
-        else:
-            old = spark.read.schema(schema).parquet(last[1]["per_visitor"])
-            keys = ["hour_start", "source", "visitor_id"]
-            cond = None
-            for k in keys:
-                eq = old[k].eqNullSafe(batch[k])
-                cond = eq if cond is None else cond & eq
-            merged = old.join(batch, cond, "left_anti").unionByName(batch)
-        path = store.write(batch_id, "per_visitor", merged.select("hour_start", "source", "visitor_id", "visits"))
-        store.commit(batch_id, {"per_visitor": path})
+        tables = last[1] if last else {"per_visitor": {}, "hours": {}}
+        batch = batch.select("*", day).persist()
+        try:
+            touched = store.touched(batch)
+            # Counts only grow, so the greater one of a key is the newer.
+            old = store.read_buckets(tables["per_visitor"], _VISITOR_HOURS, touched).select("*", day)
+            merged = old.unionByName(batch).groupBy("_bucket", *keys).agg(F.max("visits").alias("visits"))
+            per_visitor = store.write_buckets(batch_id, "per_visitor", merged, tables["per_visitor"], touched)
+            counted = store.read_buckets(per_visitor, _VISITOR_HOURS, touched).groupBy("hour_start", "source").agg(
+                F.sum("visits").alias("visits"), F.count("visitor_id").alias("visitors")
+            )
+            hours = store.write_buckets(batch_id, "hours", counted.select("*", day), tables["hours"], touched)
+            store.commit(batch_id, {"per_visitor": per_visitor, "hours": hours})
+        finally:
+            batch.unpersist()
 
     _run(per_visitor, root, foreach_batch=fold_batch, mode="update")
     last = store.last_commit()
-    if last is None:
-        return spark.createDataFrame([], "hour_start timestamp_ntz, source string, visits long, visitors long")
-    table = spark.read.schema(schema).parquet(last[1]["per_visitor"])
-    return table.groupBy("hour_start", "source").agg(
-        F.sum("visits").alias("visits"), F.count("visitor_id").alias("visitors")
-    )
+    return store.read_buckets(last[1]["hours"] if last else {}, _HOURS)
 
 
 # --- lead changes ----------------------------------------------------------------
@@ -426,25 +425,25 @@ def streaming_leads_upsert(spark: SparkSession, tables_dir: str, output_base: st
     name = "streaming_leads_upsert"
     root = storage.job_root(spark, name, output_base, tables_dir)
     store = StateStore(spark, posixpath.join(root, "state"))
+    bucket = store.bucket("lead_id")
+
+    def exported() -> DataFrame:
+        return maintenance.lead_state(read_leads(spark, tables_dir).dropDuplicates(["lead_id"]))
 
     def fold_batch(batch: DataFrame, batch_id: int) -> None:
         last = store.last_commit()
         if last is not None and last[0] >= batch_id:
             return
-        if last is None:
-            current = maintenance.lead_state(read_leads(spark, tables_dir).dropDuplicates(["lead_id"]))
-        else:
-            current = spark.read.schema(maintenance.LEAD_STATE).parquet(last[1]["leads"])
-        merged = maintenance.fold_lead_changes(current, batch)
-        store.commit(batch_id, {"leads": store.write(batch_id, "leads", merged)})
+        files = last[1]["leads"] if last else store.write_buckets(batch_id, "leads", exported().select("*", bucket), {}, [])
+        batch = batch.select("*", bucket)
+        touched = store.touched(batch)
+        current = store.read_buckets(files, maintenance.LEAD_STATE, touched)
+        merged = maintenance.fold_lead_changes(current, batch.drop("_bucket")).select("*", bucket)
+        store.commit(batch_id, {"leads": store.write_buckets(batch_id, "leads", merged, files, touched)})
 
     _run(read_stream(spark, tables_dir, "lead_updates", LEAD_UPDATES), root, foreach_batch=fold_batch)
     last = store.last_commit()
     if last is None:
-        state = maintenance.lead_state(read_leads(spark, tables_dir).dropDuplicates(["lead_id"]))
-    else:
-        state = spark.read.schema(maintenance.LEAD_STATE).parquet(last[1]["leads"])
-    current = maintenance.live_leads(state)
-    path = storage.write_version(current, posixpath.join(root, "table"))
-    storage.publish(spark, name, path)
-    return spark.read.schema(LEADS).parquet(path)
+        return maintenance.live_leads(exported())
+    storage.publish_view(spark, name, store.root, list(last[1]["leads"].values()), LEADS.fieldNames(), "NOT _deleted")
+    return maintenance.live_leads(store.read_buckets(last[1]["leads"], maintenance.LEAD_STATE))

@@ -1,71 +1,48 @@
 """Folding batches of new rows into the attribution state.
 
-The state of visitor attribution is three small tables:
+The state of visitor attribution is
 
 * ``latest`` - each visitor's most recent paid click so far (one row per
   visitor, the null visitor group included);
-* ``leads``  - every distinct lead row received;
+* ``leads``  - every distinct lead row received of a known visitor;
+* ``credited`` - each visitor's latest click with its first lead;
+* ``funnel`` - the campaign-day funnel of each bucket's visitors;
 * ``spend``  - spend summed per feed and campaign-day.
 
-Each is an associative summary: the state after batches 1..n equals the
-state of their union, so the campaign-day table derived from it always equals
-the batch computation over everything received, whatever the batch sizes and
-however late a row arrives (a late click may move its visitor to another
-campaign-day).  Each fold touches the previous state once and the new batch
-once; nothing re-reads the raw history.
+All but spend lie in buckets by visitor.  Each table is an associative summary:
+the state after batches 1..n equals the state of their union, so the
+campaign-day table derived from it always equals the batch computation over
+everything received, whatever the batch sizes and however late a row arrives (a
+late click may move its visitor to another campaign-day).  A batch reads and
+rewrites only the buckets of its own visitors, and never the raw history.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickcredit.functions.ordering import first_by_order
 from clickcredit.operators.attribution import attach_first_lead
 from clickcredit.operators.clicks import RECENCY_ORDER
-from clickcredit.operators.funnel import campaign_funnel
+from clickcredit.operators.funnel import FUNNEL_COLUMNS, campaign_funnel
 from clickcredit.operators.spend import SPEND_KEY, attach_spend
-from clickcredit.schemas import CLICK_COLUMNS, LEADS
-from pyspark.sql import types as T
-
-LATEST_SCHEMA = T.StructType(
-    [
-        T.StructField("visitor_id", T.StringType()),
-        T.StructField("visit_date", T.TimestampNTZType()),
-        T.StructField("utm_source", T.StringType()),
-        T.StructField("utm_medium", T.StringType()),
-        T.StructField("utm_campaign", T.StringType()),
-    ]
+from clickcredit.schemas import ATTRIBUTED_COLUMNS, ATTRIBUTED_REPORT, CAMPAIGN_TAGS, CLICK_COLUMNS, LEADS
+from clickcredit.streaming.store import Buckets, StateStore
+
+_TAGS = [T.StructField(tag, T.StringType()) for tag in CAMPAIGN_TAGS]
+LATEST_SCHEMA = T.StructType([T.StructField("visitor_id", T.StringType()), T.StructField("visit_date", T.TimestampNTZType()), *_TAGS])
+FUNNEL_SCHEMA = T.StructType(
+    [T.StructField("visit_date", T.DateType()), *_TAGS]
+    + [T.StructField(c, T.LongType()) for c in FUNNEL_COLUMNS if c != "visit_date" and c not in CAMPAIGN_TAGS]
 )
-
 SPEND_SCHEMA = T.StructType(
-    [
-        T.StructField("feed", T.StringType()),
-        T.StructField("campaign_date", T.DateType()),
-        T.StructField("utm_source", T.StringType()),
-        T.StructField("utm_medium", T.StringType()),
-        T.StructField("utm_campaign", T.StringType()),
-        T.StructField("total_cost", T.LongType()),
-    ]
+    [T.StructField("feed", T.StringType()), T.StructField("campaign_date", T.DateType()), *_TAGS, T.StructField("total_cost", T.LongType())]
 )
-
-SCHEMAS = {"latest": LATEST_SCHEMA, "leads": LEADS, "spend": SPEND_SCHEMA}
-
-
-@dataclass(frozen=True)
-class AttributionState:
-    latest: DataFrame
-    leads: DataFrame
-    spend: DataFrame
-
-    @staticmethod
-    def empty(spark: SparkSession) -> "AttributionState":
-        return AttributionState(*(spark.createDataFrame([], SCHEMAS[n]) for n in ("latest", "leads", "spend")))
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {"latest": self.latest, "leads": self.leads, "spend": self.spend}
+SCHEMAS = {"latest": LATEST_SCHEMA, "leads": LEADS, "credited": ATTRIBUTED_REPORT, "funnel": FUNNEL_SCHEMA}
 
 
 def fold_latest(latest: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -89,40 +66,62 @@ def fold_spend(spend: DataFrame, new_spend_by_feed: DataFrame) -> DataFrame:
     return merged.groupBy("feed", *SPEND_KEY).agg(F.sum("total_cost").alias("total_cost"))
 
 
-def fold(state: AttributionState, clicks=None, leads=None, spend_by_feed=None) -> AttributionState:
-    """The next state after one batch; absent inputs leave their table as is."""
-    return AttributionState(
-        latest=fold_latest(state.latest, clicks) if clicks is not None else state.latest,
-        leads=fold_leads(state.leads, leads) if leads is not None else state.leads,
-        spend=fold_spend(state.spend, spend_by_feed) if spend_by_feed is not None else state.spend,
-    )
-
-
-def visitor_attribution(state: AttributionState) -> DataFrame:
-    """Visitor attribution over everything folded so far."""
-    return attach_first_lead(state.latest, state.leads, "left")
-
-
-def campaign_daily(state: AttributionState) -> DataFrame:
-    """The campaign-day table over everything folded so far."""
-    funnel = campaign_funnel(visitor_attribution(state))
-    return attach_spend(funnel, state.spend.select(*SPEND_KEY, "total_cost"))
-
-
-def save_state(store, batch: int, state: AttributionState, extra: dict[str, str] | None = None) -> tuple[AttributionState, dict[str, str]]:
-    """Writes the state tables of ``batch`` and returns readers of the written
-    files (cutting the lineage) with their folders; the caller commits."""
-    paths = {name: store.write(batch, name, df) for name, df in state.tables().items()}
-    written = AttributionState(**{name: store.read(path, SCHEMAS[name]) for name, path in paths.items()})
-    return written, {**paths, **(extra or {})}
+@dataclass(frozen=True)
+class AttributionState:
+    """The state tables that a commit record of ``store`` names."""
 
+    store: StateStore
+    tables: dict[str, str | Buckets]
 
-def load_state(spark: SparkSession, store) -> tuple[int, AttributionState, dict[str, str]]:
-    """(next batch id, state, commit record) from the store's last commit, or
-    an empty state before the first batch."""
-    last = store.last_commit()
-    if last is None:
-        return 0, AttributionState.empty(spark), {}
-    batch, tables = last
-    state = AttributionState(**{name: store.read(tables[name], SCHEMAS[name]) for name in SCHEMAS})
-    return batch + 1, state, tables
+    @staticmethod
+    def last(store: StateStore) -> tuple[int, AttributionState]:
+        """The next batch's id and the state of the last committed one; an empty state before the first."""
+        last = store.last_commit()
+        return (0, AttributionState(store, {})) if last is None else (last[0] + 1, AttributionState(store, last[1]))
+
+    def _read(self, name: str, only: list[str] | None = None) -> DataFrame:
+        return self.store.read_buckets(self.tables.get(name, {}), SCHEMAS[name], only)
+
+    def folded(
+        self, batch: int, clicks: DataFrame | None = None, leads: DataFrame | None = None, spend_by_feed: DataFrame | None = None
+    ) -> AttributionState:
+        """Writes the state after one more batch.  It holds once the caller commits its ``tables``."""
+        store, tables = self.store, dict(self.tables)
+        bucket = store.bucket("visitor_id")
+        clicks = None if clicks is None else clicks.select("*", bucket)
+        leads = None if leads is None else leads.where("visitor_id IS NOT NULL").select("*", bucket)
+        touched = [] if clicks is None and leads is None else store.touched(clicks, leads)
+
+        def replace(name: str, rows: DataFrame) -> DataFrame:
+            tables[name] = store.write_buckets(batch, name, rows, self.tables.get(name, {}), touched)
+            return store.read_buckets(tables[name], SCHEMAS[name], touched)
+
+        if touched:
+            latest, known = self._read("latest", touched), self._read("leads", touched)
+            if clicks is not None:
+                latest = replace("latest", fold_latest(latest, clicks).select("*", bucket))
+            if leads is not None:
+                known = replace("leads", fold_leads(known, leads).select("*", bucket))
+            credited = replace("credited", attach_first_lead(latest, known, "left").select("*", bucket))
+            replace("funnel", campaign_funnel(credited.select("*", bucket), "_bucket"))
+        if spend_by_feed is not None:
+            tables["spend"] = store.write(batch, "spend", fold_spend(self._spend(), spend_by_feed))
+        return AttributionState(store, tables)
+
+    def _spend(self) -> DataFrame:
+        path = self.tables.get("spend")
+        return self.store.read(path, SPEND_SCHEMA) if path else self.store.spark.createDataFrame([], SPEND_SCHEMA)
+
+    def visitor_attribution(self) -> DataFrame:
+        """Visitor attribution over everything folded so far."""
+        return self._read("credited").select(*ATTRIBUTED_COLUMNS)
+
+    def campaign_funnel(self) -> DataFrame:
+        """The funnel over everything folded so far, from the buckets' funnels."""
+        counts = [c for c in FUNNEL_COLUMNS if c != "visit_date" and c not in CAMPAIGN_TAGS]
+        sums = self._read("funnel").groupBy("visit_date", *CAMPAIGN_TAGS).agg(*(F.sum(c).alias(c) for c in counts))
+        return sums.select(*FUNNEL_COLUMNS)
+
+    def campaign_daily(self) -> DataFrame:
+        """The campaign-day table over everything folded so far."""
+        return attach_spend(self.campaign_funnel(), self._spend().select(*SPEND_KEY, "total_cost"))

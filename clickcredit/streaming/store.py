@@ -7,9 +7,10 @@ half-written folders of an unfinished batch are never referenced, and a batch
 delivered again after a failure (same batch id) is recognised and skipped.
 Nothing is deleted.
 
-Large tables are kept in buckets by the hash of a key, and the commit record
-names the current folder of each bucket.  A batch reads and rewrites only the
-buckets of its own keys.
+Tables that grow with traffic are kept in buckets.  Rows carry their bucket's
+name in the column ``_bucket``: a hash of their key, or a date.  The commit
+record names the current folder of each bucket, and a batch reads and rewrites
+only the buckets that its own rows belong to.
 """
 
 from __future__ import annotations
@@ -17,31 +18,32 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
-#: Folders of a table in buckets, by bucket number.
+#: The current folder of each bucket of a table.
 Buckets = dict[str, str]
+#: Session setting for the number of hash buckets of new stores, and its default.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.clickcredit.state.buckets", "16"
 
 
 class StateStore:
     """Commit log plus versioned state folders below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        """``buckets`` holds for a new store; an older one keeps its own number."""
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.buckets = buckets
         self.root = root.rstrip("/")
         self._log = posixpath.join(self.root, "commits")
-
-    def records(self) -> DataFrame | None:
-        """All commit records (batch, tables as JSON), or None before the first."""
-        return self._records()
+        #: Hash buckets; a store keeps the number that it began with.
+        self.buckets = int(spark.conf.get(BUCKETS_SETTING, DEFAULT_BUCKETS))
+        self._newest: tuple[int, dict[str, str | Buckets]] | None = None
 
     def _records(self) -> DataFrame | None:
+        """All commit records (batch, tables as JSON), or None before the first."""
         try:
             return self.spark.read.schema("batch long, tables string").option("recursiveFileLookup", "true").json(self._log)
         except AnalysisException:
@@ -50,9 +52,11 @@ class StateStore:
     def last_commit(self) -> tuple[int, dict[str, str | Buckets]] | None:
         """(batch id, table folders) of the newest committed batch, if any.
 
-        Reads the commit log, one small record per batch, and brings back
+        Reads the commit log once, one small record per batch, and brings back
         only its newest record.
         """
+        if self._newest is not None:
+            return self._newest
         records = self._records()
         if records is None:
             return None
@@ -60,42 +64,73 @@ class StateStore:
         if not newest:
             return None
         tables = json.loads(newest[0].tables)
-        self.buckets = tables.pop("buckets", self.buckets)
-        return int(newest[0].batch), tables
+        self.buckets = tables.pop("buckets")
+        self._newest = int(newest[0].batch), tables
+        return self._newest
 
-    def write(self, batch: int, name: str, df: DataFrame) -> str:
-        """Writes one state table of ``batch`` to a fresh folder."""
-        path = posixpath.join(self.root, "state", name, f"b{batch:012d}-{uuid.uuid4().hex[:12]}")
-        df.write.mode("errorifexists").parquet(path)
-        return path
+    def committed(self, name: str) -> list[str]:
+        """Folders that table ``name`` got in all committed batches."""
+        records = self._records()
+        if records is None:
+            return []
+        folder = F.get_json_object("tables", f"$.{name}").alias("folder")
+        return [r.folder for r in records.select("batch", folder).where("folder IS NOT NULL").orderBy("batch").collect()]
 
     def commit(self, batch: int, tables: dict[str, str | Buckets]) -> None:
         """Marks ``batch`` done with its state folders."""
-        record = self.spark.createDataFrame([(batch, json.dumps({**tables, "buckets": self.buckets}, sort_keys=True))], "batch long, tables string")
+        record = json.dumps({**tables, "buckets": self.buckets}, sort_keys=True)
         path = posixpath.join(self._log, f"b{batch:012d}-{uuid.uuid4().hex[:12]}")
-        record.coalesce(1).write.mode("errorifexists").json(path)
+        self.spark.createDataFrame([(batch, record)], "batch long, tables string").coalesce(1).write.mode("errorifexists").json(path)
+        self._newest = batch, tables
+
+    def _folder(self, batch: int, name: str) -> str:
+        return posixpath.join(self.root, "state", name, f"_batch=b{batch:012d}-{uuid.uuid4().hex[:12]}")
+
+    def write(self, batch: int, name: str, df: DataFrame) -> str:
+        """Writes one state table of ``batch`` to a fresh folder."""
+        path = self._folder(batch, name)
+        df.write.mode("errorifexists").parquet(path)
+        return path
 
     def read(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
 
-    def _bucket(self, key: str):
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+    # --- tables in buckets ---------------------------------------------------------
+
+    def bucket(self, key: str) -> Column:
+        """The hash bucket of a key."""
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("string").alias("_bucket")
 
-    def touched(self, key: str, *rows: DataFrame | None) -> list[str]:
-        """Buckets that hold the keys of the given rows."""
-        found = {r[0] for df in rows if df is not None for r in df.select(self._bucket(key)).distinct().collect()}
-        return [str(b) for b in sorted(found)]
+    def touched(self, *tables: DataFrame | None) -> list[str]:
+        """The buckets to which rows of the given tables belong."""
+        buckets = reduce(DataFrame.unionAll, [df.select("_bucket") for df in tables if df is not None])
+        return sorted(r[0] for r in buckets.distinct().collect())
+
+    def write_parts(self, batch: int, name: str, rows: DataFrame) -> str:
+        """Writes rows to a fresh folder with a subfolder for each bucket.
+
+        Spark splits a bucket that is much larger than others over several tasks.
+        """
+        path = self._folder(batch, name)
+        rows.hint("rebalance", "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(path)
+        return path
+
+    def read_parts(self, name: str, folders: list[str], schema: StructType, only: list[str]) -> DataFrame:
+        """The rows that :meth:`write_parts` wrote to the given folders, of the buckets ``only``."""
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(StructType([*schema.fields]).add("_batch", "string").add("_bucket", "string"))
+        rows = reader.option("basePath", posixpath.join(self.root, "state", name)).parquet(*folders)
+        return rows.where(F.col("_bucket").isin(only)).select(*schema.fieldNames())
+
+    def write_buckets(self, batch: int, name: str, rows: DataFrame, files: Buckets, touched: list[str]) -> Buckets:
+        """Replaces the buckets ``touched`` by ``rows`` and returns the folders of all buckets."""
+        path = self.write_parts(batch, name, rows)
+        written = self.spark.read.schema("_bucket string").parquet(path).inputFiles()
+        new = {b: posixpath.join(path, f"_bucket={b}") for b in {file.split("_bucket=")[-1].split("/")[0] for file in written}}
+        return {b: folder for b, folder in files.items() if b not in touched} | new
 
     def read_buckets(self, files: Buckets, schema: StructType, only: list[str] | None = None) -> DataFrame:
         """A table in buckets, or the part of it in the buckets ``only``."""
-        paths = [path for bucket, path in files.items() if only is None or bucket in only]
+        paths = [folder for bucket, folder in files.items() if only is None or bucket in only]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
-    def write_buckets(self, batch: int, name: str, rows: DataFrame, key: str, files: Buckets, touched: list[str]) -> Buckets:
-        """Writes the ``touched`` buckets anew and returns the folders of all buckets."""
-        path = posixpath.join(self.root, "state", name, f"b{batch:012d}-{uuid.uuid4().hex[:12]}")
-        placed = rows.withColumn("_bucket", self._bucket(key)) if key != "_bucket" else rows
-        placed.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(path)
-        written = self.spark.read.schema("_bucket int").parquet(path).distinct().collect()
-        new = {str(r[0]): posixpath.join(path, f"_bucket={r[0]}") for r in written}
-        return {b: p for b, p in files.items() if b not in touched} | new

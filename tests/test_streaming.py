@@ -3,15 +3,19 @@ out of it, with a stop and restart part way."""
 
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickcredit import jobs
 from clickcredit import operators as ops
+from clickcredit.plans import reports
 from clickcredit.sources.tables import load_tables, table_path
 from clickcredit.streaming import incremental
 from clickcredit.streaming import jobs as streaming
+from clickcredit.streaming.state import AttributionState
+from clickcredit.streaming.store import StateStore
 from clickcredit.schemas import AD_FEED, LEAD_UPDATES, LEADS, SESSIONS
 from compare import data_dir, norm_rows
 
@@ -88,12 +92,15 @@ def test_stream_in_batches_equals_batch_job(spark, split_dir, source_dir, stream
     else:
         want = batch_job(spark, source_dir)
     _same(got, want)
+    if stream_job in (streaming.streaming_visitor_attribution, streaming.streaming_attributed_leads, streaming.streaming_unit_economics):
+        _same(spark.table(stream_job.__name__), want)
 
 
 def test_leads_upsert_stream_is_order_independent(spark, split_dir, source_dir):
     out = tempfile.mkdtemp(prefix="clickcredit-stream-")
     got = streaming.streaming_leads_upsert(spark, split_dir, output_base=out)
     _same(got, jobs.leads_upsert(spark, source_dir, output_base=out))
+    _same(spark.table("streaming_leads_upsert"), got)
 
 
 def test_campaign_funnel_stream_sets_late_rows_aside(spark, split_dir, source_dir):
@@ -122,8 +129,42 @@ def test_incremental_stop_and_resume(spark, source_dir):
     out = tempfile.mkdtemp(prefix="clickcredit-incremental-")
     t = load_tables(spark, source_dir)
     partial = incremental.run_incremental(spark, t, out, batch_days=7, stop_after=4)
-    assert partial.count() >= 0
+    first = t.sessions.agg(F.min("loaded_at")).union(t.leads.agg(F.min("updated_at"))).union(t.ya_ads.union(t.vk_ads).agg(F.min("campaign_date")))
+    end = first.agg(F.date_add(F.to_date(F.min("min(loaded_at)")), 28)).first()[0]
+    seen = replace(
+        t,
+        sessions=t.sessions.where(F.col("loaded_at") < F.lit(end)),
+        leads=t.leads.where(F.col("updated_at") < F.lit(end)),
+        ya_ads=t.ya_ads.where(F.col("campaign_date") < F.lit(end)),
+        vk_ads=t.vk_ads.where(F.col("campaign_date") < F.lit(end)),
+    )
+    _same(partial, reports.campaign_daily(seen.sessions, seen.leads, seen.feeds()))
     final = incremental.run_incremental(spark, t, out, batch_days=7)
     _same(final, jobs.campaign_daily(spark, source_dir))
     again = incremental.run_incremental(spark, t, out, batch_days=7)
     _same(again, final)
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_own_rows(spark, source_dir, monkeypatch):
+    root = tempfile.mkdtemp(prefix="clickcredit-buckets-")
+    t = load_tables(spark, source_dir)
+    clicks = ops.paid_sessions(t.sessions)
+    store = StateStore(spark, root)
+    _, state = AttributionState.last(store)
+    state = state.folded(0, clicks=clicks, leads=t.leads)
+    store.commit(0, state.tables)
+
+    batch, state = AttributionState.last(store)
+    visitor = clicks.where("visitor_id IS NOT NULL").limit(1).select("visitor_id")
+    late = visitor.selectExpr("visitor_id", "TIMESTAMP_NTZ'2030-01-01' visit_date", "'vk' utm_source", "'cpc' utm_medium", "'late' utm_campaign")
+    read = []
+    read_buckets = StateStore.read_buckets
+    monkeypatch.setattr(StateStore, "read_buckets", lambda self, files, schema, only=None: read.append(only) or read_buckets(self, files, schema, only))
+    after = state.folded(batch, clicks=late)
+    assert read and all(len(only) == 1 for only in read)
+    for name in ("latest", "credited", "funnel"):
+        before, now = state.tables[name], after.tables[name]
+        assert len(before) > 1 and sum(before[b] != now[b] for b in before) == 1
+    assert after.tables["leads"] == state.tables["leads"]
+    _same(after.visitor_attribution(), ops.attribute_visitors(clicks.unionByName(late), t.leads))
+    _same(after.campaign_funnel(), ops.campaign_funnel(ops.attribute_visitors(clicks.unionByName(late), t.leads)))
