@@ -22,7 +22,7 @@ from clickcredit.functions.predicates import is_purchase
 from clickcredit.operators.sequences import sessionize
 from clickcredit.plans import attribution_analysis as analysis
 from clickcredit.plans import diagnostics, landing_pages, maintenance, modeling, nightly, reports, spend_audit, storage
-from clickcredit.plans import cohort_value, restatement, touch_paths, value_intervals
+from clickcredit.plans import campaign_watch, cohort_value, lead_days, restatement, touch_paths, value_intervals
 from clickcredit.schemas import AD_FEED, ATTRIBUTED_REPORT, LEADS, SESSIONS
 from clickcredit.sources.csv_reports import read_report_csv, write_report_csv
 from clickcredit.sources.tables import (
@@ -483,6 +483,12 @@ def ingest_ad_spend(spark: SparkSession, tables_dir: str, output_base: str | Non
     return storage.save_table(spark, good, "ad_spend", f"{root}/clean")
 
 
+def _stored(store: StateStore, name: str) -> tuple[int, dict[str, str]]:
+    """The next run's number, and the buckets in which the last one left a table."""
+    last = store.last_commit()
+    return (0, {}) if last is None else (last[0] + 1, last[1][name])
+
+
 def leads_upsert(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
     """Merges the CRM change feed into the stored lead table.
 
@@ -491,18 +497,17 @@ def leads_upsert(spark: SparkSession, tables_dir: str, output_base: str | None =
     that the export has gained since.  A deleted lead stays deleted.
     """
     store = StateStore(spark, storage.job_root(spark, "leads_upsert", output_base, tables_dir))
-    last = store.last_commit()
+    batch, files = _stored(store, "leads")
     state = maintenance.lead_state(read_leads(spark, tables_dir).dropDuplicates(["lead_id"]))
-    if last is not None and "state" in last[1]:
-        known = store.read(last[1]["state"], maintenance.LEAD_STATE)
+    if files:
+        known = store.read_buckets(files, maintenance.LEAD_STATE)
         state = known.unionByName(state.join(known.select("lead_id"), "lead_id", "left_anti"))
-    batch = 0 if last is None else last[0] + 1
-    path = store.write(batch, "state", maintenance.fold_lead_changes(state, read_lead_updates(spark, tables_dir)))
-    leads = maintenance.live_leads(store.read(path, maintenance.LEAD_STATE))
-    table = store.write(batch, "leads", leads)
-    store.commit(batch, {"leads": table, "state": path})
-    storage.publish(spark, "leads_current", table)
-    return store.read(table, leads.schema)
+    state = maintenance.fold_lead_changes(state, read_lead_updates(spark, tables_dir))
+    files = store.update_buckets(batch, "leads", state, "lead_id", files)
+    store.commit(batch, {"leads": files})
+    if files:
+        storage.publish_view(spark, "leads_current", store.root, list(files.values()), LEADS.fieldNames(), "NOT _deleted")
+    return maintenance.live_leads(store.read_buckets(files, maintenance.LEAD_STATE))
 
 
 def lead_history(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
@@ -512,18 +517,26 @@ def lead_history(spark: SparkSession, tables_dir: str, output_base: str | None =
     that the stored history lacks, which close the versions before them.
     """
     store = StateStore(spark, storage.job_root(spark, "lead_history", output_base, tables_dir))
-    last = store.last_commit()
+    batch, files = _stored(store, "history")
     versions, changes = maintenance.lead_versions(read_leads(spark, tables_dir)), read_lead_updates(spark, tables_dir)
-    if last is not None:
-        known = maintenance.stored_versions(spark.read.parquet(last[1]["history"]))
-        versions = known.unionByName(maintenance.unknown_changes(versions, known))
-        changes = maintenance.unknown_changes(changes, known)
     history = maintenance.lead_history(versions, changes)
-    batch = 0 if last is None else last[0] + 1
-    path = store.write(batch, "history", history)
-    store.commit(batch, {"history": path})
-    storage.publish(spark, "lead_history", path)
-    return store.read(path, history.schema)
+    if files:
+        known = maintenance.stored_versions(store.read_buckets(files, history.schema))
+        versions = known.unionByName(maintenance.unknown_changes(versions, known))
+        history = maintenance.lead_history(versions, maintenance.unknown_changes(changes, known))
+    files = store.update_buckets(batch, "history", history, "lead_id", files)
+    store.commit(batch, {"history": files})
+    if files:
+        storage.publish_view(spark, "lead_history", store.root, list(files.values()), history.columns)
+    return store.read_buckets(files, history.schema)
+
+
+def conversion_upload_feed(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
+    """Sales to report to the ad platform whose click won them, with later corrections, kept as a table."""
+    store = StateStore(spark, storage.job_root(spark, "conversion_upload_feed", output_base, tables_dir))
+    t, changes = load_tables(spark, tables_dir), read_lead_updates(spark, tables_dir)
+    origins = lead_days.lead_origins(t.leads, changes, ops.paid_sessions(t.sessions))
+    return lead_days.report_conversions(store, _lead_versions(spark, tables_dir), origins)
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, output_base: str | None = None) -> DataFrame:
@@ -553,6 +566,36 @@ def nightly_campaign_refresh(spark: SparkSession, tables_dir: str, output_base:
     return nightly.refresh(store, load_tables(spark, tables_dir), read_lead_updates(spark, tables_dir))
 
 
+# --- campaigns and leads day by day ------------------------------------------------
+
+
+def _lead_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every lead, from the export and the change feed."""
+    return maintenance.lead_history(maintenance.lead_versions(read_leads(spark, tables_dir)), read_lead_updates(spark, tables_dir))
+
+
+def lead_pipeline_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads in each CRM status at the end of every day, their value, and how many came and went."""
+    return lead_days.lead_pipeline_by_day(_lead_versions(spark, tables_dir))
+
+
+def visitor_acquisition_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the ad clicks of each visitor cost and what the visitor then bought."""
+    t = load_tables(spark, tables_dir)
+    return campaign_watch.visitor_acquisition_cost(t.sessions, t.leads, t.feeds())
+
+
+def campaign_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a campaign's clicks or spend break with the four weeks before."""
+    t = load_tables(spark, tables_dir)
+    return campaign_watch.campaign_alerts(t.sessions, t.feeds())
+
+
+def time_to_lead_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each source's visitors that become leads within how many days of their first paid click."""
+    return campaign_watch.time_to_lead_curve(first_paid_click_attribution(spark, tables_dir), read_sessions(spark, tables_dir))
+
+
 # --- forecasts, flags and models ---------------------------------------------------
 
 

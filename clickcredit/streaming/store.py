@@ -134,3 +134,20 @@ class StateStore:
         """A table in buckets, or the part of it in the buckets ``only``."""
         paths = [folder for bucket, folder in files.items() if only is None or bucket in only]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def update_buckets(self, batch: int, name: str, rows: DataFrame, key: str, files: Buckets) -> Buckets:
+        """Brings a table in hash buckets to ``rows``, writing only those buckets whose rows have changed.
+
+        Old and new buckets are compared by the number and the sum of their rows' hashes.
+        """
+        rows = rows.select("*", self.bucket(key))
+        if not files:
+            return self.write_buckets(batch, name, rows, {}, [])
+
+        def sums(table: DataFrame) -> set[tuple]:
+            mark = F.xxhash64(*(c for c in rows.columns if c != "_bucket")).cast("decimal(20,0)")
+            return {tuple(r) for r in table.groupBy("_bucket").agg(F.count("*"), F.sum(mark)).collect()}
+
+        old = self.read_buckets(files, rows.drop("_bucket").schema).select("*", self.bucket(key))
+        changed = sorted({bucket for bucket, *_ in sums(rows) ^ sums(old)})
+        return self.write_buckets(batch, name, rows.where(F.col("_bucket").isin(changed)), files, changed) if changed else files
