@@ -2,8 +2,10 @@
 
 Each text becomes a short vector of statistics.  For every language and source
 the usual vectors are described by a minimum-covariance-determinant estimate:
-the mean and covariance of the tightest three quarters, found by refitting to
-the nearest ones until they settle.  A text is rejected when its Mahalanobis
+the mean and covariance of the tightest three quarters.  Refitting to the
+nearest texts tightens an estimate, but where it ends depends on where it
+starts, so several starts are refitted and the one with the smallest
+determinant is taken.  A text is rejected when its Mahalanobis
 distance from that is far beyond what chance gives.  Everything is made of
 built-in column functions and grouped sums.
 """
@@ -28,6 +30,8 @@ COVERED = 0.75
 CONSISTENCY = 1.49
 #: Refits of each estimate.
 REFITS = 3
+#: Estimates start around these quantiles of each statistic.
+STARTS = (0.25, 0.5, 0.75)
 #: Texts that the estimate of all texts counts for in the estimate of a group.
 PRIOR_TEXTS = 50
 
@@ -114,7 +118,7 @@ def _covered(windows: Column) -> Column:
 
 
 def fit_profiles(statistics: DataFrame, keys: Sequence[str] = ("lang", "source")) -> DataFrame:
-    """Robust mean (``m*``) and Cholesky factor (``l*``) of the vectors of each group.
+    """Robust mean (``m*``) and Cholesky factor (``l*``) of the vectors of each group, in the column ``profile``.
 
     Groups are the distinct values of ``keys``, null included.  The estimate of
     a small group leans on that of all texts.  Texts that fail the base rules
@@ -122,24 +126,38 @@ def fit_profiles(statistics: DataFrame, keys: Sequence[str] = ("lang", "source")
     """
     spark, root = statistics.sparkSession, storage.job_root(statistics.sparkSession, "quality-rules")
     rows = statistics.where("NOT base_failed").select(*keys, *FEATURES)
-    middle = rows.agg(*(F.coalesce(F.percentile_approx(f, 0.5), F.lit(0.0)).alias(f) for f in FEATURES)).first()
-    whole = {f"m{i}": float(x) for i, x in enumerate(middle)}
+    whole = {f"m{i}": 0.0 for i in _DIMENSIONS}
     whole |= {f"l{i}{j}": 3 * list(FEATURES.values())[i] if i == j else 0.0 for i, j in _PAIRS}
-    for _ in range(REFITS):
-        fitted = _refitted(rows.withColumns({k: F.lit(v) for k, v in whole.items()}), [], None).first()
-        if fitted is None or fitted["m0"] is None:
-            break
-        whole = fitted.asDict()
-    groups = statistics.select(*keys).distinct().withColumns({k: F.lit(v) for k, v in whole.items()})
-    groups = storage.cut_lineage(spark, groups, root)
-    for _ in range(REFITS):
-        fitted = _refitted(_with_profile(rows, groups, keys), keys, whole)
-        groups = storage.cut_lineage(spark, fitted, root)
+    best = _tightest(spark, rows, [], whole, None, root).first()
+    if best is not None:
+        whole = best["profile"].asDict()
+    groups = _tightest(spark, rows, keys, whole, whole, root)
     missing = statistics.select(*keys).distinct().join(groups.select(*(F.col(k).alias(f"_{k}") for k in keys)), _same(keys), "left_anti")
-    groups = groups.unionByName(missing.withColumns({k: F.lit(v) for k, v in whole.items()}))
+    groups = groups.unionByName(missing.withColumn("profile", F.struct(*(F.lit(v).alias(k) for k, v in whole.items()))))
     return storage.cut_lineage(spark, groups, root)
 
 
+def _tightest(spark, rows: DataFrame, keys: Sequence[str], first: dict[str, float], prior: dict[str, float] | None, root: str) -> DataFrame:
+    """Of the estimates that each group's starts lead to, the one with the smallest determinant.
+
+    Starts have the covariance of ``first``.
+    """
+    quantiles = rows.groupBy(*keys).agg(*(F.percentile_approx(f, list(STARTS)).alias(f) for f in FEATURES)).where(F.col(next(iter(FEATURES))).isNotNull())
+    spread = [F.lit(v).alias(k) for k, v in first.items() if k.startswith("l")]
+    starts = [
+        F.struct(F.lit(k).alias("start"), F.struct(*(F.get(f, F.lit(k)).alias(f"m{i}") for i, f in enumerate(FEATURES)), *spread).alias("profile"))
+        for k in range(len(STARTS))
+    ]
+    found = storage.cut_lineage(spark, quantiles.select(*keys, F.inline(F.array(*starts))), root)
+    for _ in range(REFITS):
+        found = storage.cut_lineage(spark, _refitted(_with_profile(rows, found, keys), [*keys, "start"], prior), root)
+    determinant = F.lit(1.0)
+    for i in _DIMENSIONS:
+        determinant = determinant * F.col(f"profile.l{i}{i}") ** 2
+    best = found.groupBy(*keys).agg(F.min_by("profile", F.struct(determinant, "start")).alias("profile"))
+    return best.where("profile IS NOT NULL")
+
+
 def _same(keys: Sequence[str]) -> Column:
     match = F.lit(True)
     for k in keys:
@@ -156,10 +174,10 @@ def _distance() -> Column:
     """Squared Mahalanobis distance of a row's vector, by forward substitution."""
     solved: list[Column] = []
     for i, f in enumerate(FEATURES):
-        rest = F.col(f) - F.col(f"m{i}")
+        rest = F.col(f) - F.col(f"profile.m{i}")
         for j in range(i):
-            rest = rest - F.col(f"l{i}{j}") * solved[j]
-        solved.append(rest / F.col(f"l{i}{i}"))
+            rest = rest - F.col(f"profile.l{i}{j}") * solved[j]
+        solved.append(rest / F.col(f"profile.l{i}{i}"))
     return sum((x * x for x in solved[1:]), solved[0] * solved[0])
 
 
@@ -196,7 +214,7 @@ def _refitted(rows: DataFrame, keys: Sequence[str], prior: dict[str, float] | No
             rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
         factor = F.sqrt(F.greatest(rest, F.lit(floors[i] ** 2 / 4))) if i == j else rest / F.col(f"l{j}{j}")
         out = out.withColumn(f"l{i}{j}", factor)
-    return out.select(*keys, *means, *(f"l{i}{j}" for i, j in _PAIRS))
+    return out.select(*keys, F.struct(*means, *(f"l{i}{j}" for i, j in _PAIRS)).alias("profile"))
 
 
 def with_verdict(statistics: DataFrame, profiles: DataFrame, keys: Sequence[str] = ("lang", "source")) -> DataFrame:
@@ -205,7 +223,7 @@ def with_verdict(statistics: DataFrame, profiles: DataFrame, keys: Sequence[str]
     A text is kept if it passes the base rules and lies within ``LIMIT`` of its
     group's profile.
     """
-    names = [c for c in statistics.columns if c not in FEATURES and c not in ("distance", "kept")]
-    out = _with_profile(statistics, profiles, keys).withColumn("_distance", _distance())
+    names = [c for c in statistics.columns if c not in FEATURES and c not in ("distance", "kept", "profile")]
+    out = _with_profile(statistics.drop("profile"), profiles, keys).withColumn("_distance", _distance())
     kept = ~F.col("base_failed") & (F.col("_distance") <= LIMIT)
     return out.select(*names, F.col("_distance").alias("distance"), kept.alias("kept"))

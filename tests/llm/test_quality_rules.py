@@ -73,3 +73,16 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id int, text string, lang string, source string")
     statistics = with_statistics(docs)
     assert with_verdict(statistics, fit_profiles(statistics)).count() == 0
+
+
+def test_the_tightest_of_several_starts_wins(spark):
+    # Three quarters of the vectors lie close together; a start among the others would settle on a wider part.
+    rng = random.Random(3)
+    near = [(False, *(rng.gauss(0, 0.01) for _ in FEATURES)) for _ in range(800)]
+    far = [(False, *(rng.gauss(4, 3) for _ in FEATURES)) for _ in range(200)]
+    columns = ", ".join(f"{f} double" for f in FEATURES)
+    statistics = spark.createDataFrame(near + far, f"base_failed boolean, {columns}")
+    profile = fit_profiles(statistics, []).first().profile
+    assert all(abs(profile[f"m{i}"]) < 0.05 for i in range(len(FEATURES)))
+    limits = list(FEATURES.values())
+    assert all(limits[i] <= profile[f"l{i}{i}"] < 1.1 * limits[i] for i in range(len(FEATURES)))
