@@ -28,6 +28,7 @@ from clickcredit.sources.csv_reports import read_report_csv, write_report_csv
 from clickcredit.sources.tables import (
     load_tables,
     read_ad_feeds,
+    read_lead_forms,
     read_lead_updates,
     read_leads,
     read_sessions,
@@ -612,7 +613,7 @@ def bot_visitor_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase probability of every open lead, with the model's held-out AUC."""
     t = load_tables(spark, tables_dir)
-    scores, auc = modeling.purchase_propensity(t.sessions, t.leads)
+    scores, auc = modeling.purchase_propensity(t.sessions, t.leads, read_lead_forms(spark, tables_dir))
     return scores.withColumn("model_auc", F.lit(float(auc)))
 
 
@@ -620,7 +621,7 @@ def lead_amount_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted deal amount of every open lead, with held-out errors of the
     model and of the median baseline."""
     t = load_tables(spark, tables_dir)
-    predicted, mae, baseline = modeling.lead_amount_regression(t.sessions, t.leads)
+    predicted, mae, baseline = modeling.lead_amount_regression(t.sessions, t.leads, read_lead_forms(spark, tables_dir))
     return predicted.withColumn("model_mae", F.lit(float(mae))).withColumn("baseline_mae", F.lit(float(baseline)))
 
 

@@ -184,16 +184,35 @@ def lead_features(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
-NUMERIC_FEATURES = ["visits", "paid_visits", "sources", "active_days", "days_since_first_visit", "created_hour", "created_weekday"]
+def with_lead_forms(features: DataFrame, forms: DataFrame) -> DataFrame:
+    """Adds what each lead asked for: ``form``, ``course``, ``payment_plan`` and the logarithm of the ``price`` shown.
+
+    Spellings of a course that differ in case or outer white space are one.
+    A lead without a form, and a form without a price, get a category of their own.
+    """
+    label = lambda c: F.coalesce(F.nullif(F.lower(F.trim(c)), F.lit("")), F.lit("none")).alias(c)
+    asked = forms.dropDuplicates(["lead_id"])
+    joined = features.join(asked, "lead_id", "left")
+    return joined.select(
+        *features.columns,
+        *(label(c) for c in ("form", "course", "payment_plan")),
+        F.log1p(F.greatest(F.coalesce("price", F.lit(0)), F.lit(0)).cast("double")).alias("log_price"),
+        F.col("price").isNotNull().cast("double").alias("priced"),
+    )
+
+
+NUMERIC_FEATURES = ["visits", "paid_visits", "sources", "active_days", "days_since_first_visit", "created_hour", "created_weekday", "log_price", "priced"]
+CATEGORIES = ["channel", "channel_medium", "form", "course", "payment_plan"]
 
 
 def _feature_pipeline(estimator):
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 
-    index = StringIndexer(inputCols=["channel", "channel_medium"], outputCols=["_ch_i", "_chm_i"], handleInvalid="keep")
-    encode = OneHotEncoder(inputCols=["_ch_i", "_chm_i"], outputCols=["_ch_v", "_chm_v"], handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=NUMERIC_FEATURES + ["_ch_v", "_chm_v"], outputCol="_raw")
+    places, vectors = ([f"_{c}_{kind}" for c in CATEGORIES] for kind in ("i", "v"))
+    index = StringIndexer(inputCols=CATEGORIES, outputCols=places, handleInvalid="keep")
+    encode = OneHotEncoder(inputCols=places, outputCols=vectors, handleInvalid="keep")
+    assemble = VectorAssembler(inputCols=NUMERIC_FEATURES + vectors, outputCol="_raw")
     scale = StandardScaler(inputCol="_raw", outputCol="features")
     return Pipeline(stages=[index, encode, assemble, scale, estimator])
 
@@ -202,7 +221,7 @@ def _is_open(status: Column) -> Column:
     return status.isNull() | ~status.isin(CLOSED_WON, CLOSED_LOST)
 
 
-def purchase_propensity(sessions: DataFrame, leads: DataFrame, seed: int = 42):
+def purchase_propensity(sessions: DataFrame, leads: DataFrame, forms: DataFrame, seed: int = 42):
     """Scores open leads by their chance to end as a purchase.
 
     A logistic regression learns from closed leads (sold: status 142 or the
@@ -215,7 +234,7 @@ def purchase_propensity(sessions: DataFrame, leads: DataFrame, seed: int = 42):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.functions import vector_to_array
 
-    feats = materialized(lead_features(sessions, leads))
+    feats = materialized(with_lead_forms(lead_features(sessions, leads), forms))
     closed = feats.where(~_is_open(F.col("status_id")) | is_purchase()).withColumn(
         "label", is_purchase().cast("double")
     )
@@ -235,9 +254,9 @@ def purchase_propensity(sessions: DataFrame, leads: DataFrame, seed: int = 42):
     return scored, auc
 
 
-def lead_amount_regression(sessions: DataFrame, leads: DataFrame, seed: int = 42):
-    """Predicts the deal amount of open leads from channel, timing and visit
-    history, trained on purchases with a positive amount.
+def lead_amount_regression(sessions: DataFrame, leads: DataFrame, forms: DataFrame, seed: int = 42):
+    """Predicts the deal amount of open leads from the form, channel, timing and
+    visit history, trained on purchases with a positive amount.
 
     The model is a ridge regression of ``log(1 + amount)`` (deal sizes are
     heavy-tailed); the penalty is chosen on a validation split of the
@@ -249,7 +268,7 @@ def lead_amount_regression(sessions: DataFrame, leads: DataFrame, seed: int = 42
     from pyspark.ml.regression import LinearRegression
     from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
-    feats = materialized(lead_features(sessions, leads))
+    feats = materialized(with_lead_forms(lead_features(sessions, leads), forms))
     sales = feats.where(is_purchase() & (F.col("amount") > 0)).withColumn(
         "label", F.log1p(F.col("amount").cast("double"))
     )

@@ -46,6 +46,16 @@ LEAD_UPDATES = T.StructType(
     ]
 )
 
+LEAD_FORMS = T.StructType(
+    [
+        T.StructField("lead_id", T.StringType()),
+        T.StructField("form", T.StringType()),
+        T.StructField("course", T.StringType()),
+        T.StructField("price", T.LongType()),
+        T.StructField("payment_plan", T.StringType()),
+    ]
+)
+
 AD_FEED = T.StructType(
     [
         T.StructField("ad_id", T.LongType()),

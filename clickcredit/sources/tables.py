@@ -42,6 +42,11 @@ def read_lead_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, table_path(tables_dir, "lead_updates"), schemas.LEAD_UPDATES)
 
 
+def read_lead_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site forms that leads filled in: what they asked about, and its price."""
+    return _read(spark, table_path(tables_dir, "lead_forms"), schemas.LEAD_FORMS)
+
+
 def read_ad_feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     """One advertising spend export (``ya_ads`` or ``vk_ads``)."""
     return _read(spark, table_path(tables_dir, feed), schemas.AD_FEED)

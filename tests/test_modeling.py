@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickcredit import jobs
 from clickcredit.functions.predicates import PAID_MEDIA
 from clickcredit.plans import modeling
-from clickcredit.schemas import AD_FEED, SESSIONS
+from clickcredit.schemas import AD_FEED, LEAD_FORMS, SESSIONS
 from clickcredit.sources.tables import load_tables
 from compare import data_dir
 
@@ -115,11 +115,19 @@ def test_propensity_scores_every_open_lead(spark):
     assert scores.where((F.col("purchase_probability") < 0) | (F.col("purchase_probability") > 1)).count() == 0
 
 
-def test_amount_model_is_no_worse_than_a_constant(spark):
+def test_models_beat_a_constant_on_held_out_leads(spark):
     tables_dir = os.path.join(data_dir(), "sf0.01")
+    assert jobs.purchase_propensity(spark, tables_dir).first().model_auc > 0.6
     out = jobs.lead_amount_regression(spark, tables_dir).cache()
     row = out.first()
     assert out.where(F.col("predicted_amount") < 0).count() == 0
-    # Held-out error within 10% of the median predictor: the penalty is tuned
-    # on validation data, so an uninformative model shrinks to a constant.
-    assert row.model_mae <= 1.1 * row.baseline_mae
+    assert row.model_mae < 0.9 * row.baseline_mae
+
+
+def test_lead_forms_join_once(spark):
+    features = spark.createDataFrame([("1",), ("2",), ("3",)], "lead_id string")
+    forms = [("1", "webinar", " Python-Base ", 0, None), ("1", "webinar", " Python-Base ", 0, None), ("2", None, "", None, "full")]
+    got = modeling.with_lead_forms(features, spark.createDataFrame(forms, LEAD_FORMS)).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("1", "webinar", "python-base", "none", 0.0, 1.0), ("2", "none", "none", "full", 0.0, 0.0), ("3", "none", "none", "none", 0.0, 0.0)
+    ]
