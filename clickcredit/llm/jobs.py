@@ -24,7 +24,7 @@ from clickcredit.llm.quality_rules import fit_profiles, with_statistics, with_ve
 from clickcredit.llm.secret_scan import scan_secrets
 from clickcredit.llm.source_mix import mix_sources
 from clickcredit.llm.toxicity import fit_toxicity, score_toxicity
-from clickcredit.llm.url_reputation import Rule, judge_urls, poor_page
+from clickcredit.llm.url_reputation import Rule, judge_urls, poor_text, spam_address
 from clickcredit.llm.warc_archive import read_archive, write_archive
 from clickcredit.plans import storage
 from clickcredit.sources.tables import table_path
@@ -93,9 +93,13 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which pages to take, by rules on sites and by how poor the pages of their hosts are."""
-    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
-    return judge_urls(pages, poor_page(F.col("html")), SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
+    """Which pages to take, by rules on sites and by how poor the pages of their hosts are.
+
+    A page is poor by its visible text or by its host's name.  One without content is judged by the name alone.
+    """
+    pages = extract_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    poor = spam_address(F.col("url")) | F.when(F.col("html").isNotNull(), poor_text(F.col("text")))
+    return judge_urls(pages, poor, SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,9 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Suffixes of two labels under which domains are registered; any other suffix is the last label.
 PAIRED_SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "co.jp", "com.au", "com.br", "com.cn", "co.in", "co.kr", "co.nz", "co.za")
 
+#: Words in host names of sites for advertising, gambling, adult content and medicine fraud.
+SPAM_WORDS = ("ads", "adult", "bet", "bets", "casino", "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "xxx")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -144,13 +147,17 @@ def judge_urls(
     )
 
 
-def poor_page(html: Column) -> Column:
-    """Whether a page's text is mostly junk: hardly any words, capitals throughout, or a symbol for every other word.
+def poor_text(text: Column) -> Column:
+    """Whether a page's visible text is mostly junk: hardly any words, capitals throughout, or a symbol for every other word.
 
-    Null for a page without content.
+    Null for a null text.
     """
-    text = F.regexp_replace(html, r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ")
     words = F.regexp_count(text, F.lit(r"\S+"))
     symbols = F.regexp_count(text, F.lit(r"[#*$%&|]+"))
     capitals, small = F.regexp_count(text, F.lit(r"\p{Lu}+")), F.regexp_count(text, F.lit(r"\p{Ll}+"))
-    return F.when(html.isNotNull(), (words < 20) | (2 * symbols > words) | (capitals > 2 * small))
+    return (words < 20) | (2 * symbols > words) | (capitals > 2 * small)
+
+
+def spam_address(url: Column) -> Column:
+    """Whether a word of the host's name is one of ``SPAM_WORDS``."""
+    return F.arrays_overlap(F.split(F.coalesce(host_of(url), F.lit("")), "[^a-z0-9]"), F.array(*map(F.lit, SPAM_WORDS)))
