@@ -11,6 +11,8 @@ from clickcredit import jobs
 from clickcredit.plans import maintenance
 from clickcredit.schemas import LEAD_UPDATES, LEADS
 from clickcredit.sources.tables import read_lead_updates, read_leads, read_sessions
+from clickcredit.plans import storage
+from clickcredit.streaming.store import StateStore
 from compare import data_dir, norm_rows
 
 
@@ -152,3 +154,14 @@ def test_dashboard_refresh_rerun_replaces_tables(spark, tables_dir, out):
     for name, rows in second.items():
         assert spark.table(name).count() == rows
     assert norm_rows(spark.table("weekly_funnel").collect()) == norm_rows(jobs.weekly_funnel(spark, tables_dir).collect())
+
+
+def test_a_rerun_without_news_rewrites_no_bucket(spark, tables_dir):
+    base = tempfile.mkdtemp(prefix="clickcredit-buckets-")
+    for job, table in ((jobs.leads_upsert, "leads"), (jobs.lead_history, "history")):
+        files = []
+        for _ in range(2):
+            job(spark, tables_dir, base)
+            store = StateStore(spark, storage.job_root(spark, job.__name__, base, tables_dir))
+            files.append(store.last_commit()[1][table])
+        assert files[0] and files[0] == files[1]
