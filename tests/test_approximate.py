@@ -121,7 +121,7 @@ def _brute_force_shapley(visitor_sets):
 def test_shapley_matches_enumeration(spark):
     paid = ops.paid_sessions(fx.sessions(spark))
     leads = fx.leads(spark)
-    touches = analysis._touches(paid, leads).collect()
+    touches = analysis.touches(paid, leads).collect()
     sets = defaultdict(lambda: [set(), False])
     for r in touches:
         sets[r.visitor_id][0].add(r.utm_source or "")
