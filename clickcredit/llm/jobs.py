@@ -19,7 +19,7 @@ from clickcredit.llm.heap_kmeans import cluster_vectors
 from clickcredit.llm.html_layout import extract_text
 from clickcredit.llm.jaccard_join import similar_documents
 from clickcredit.llm.language_id import fit_languages, identify_language
-from clickcredit.llm.lexical_search import index_texts, search_texts
+from clickcredit.llm.lexical_search import index_texts, search_texts, stored_index
 from clickcredit.llm.quality_rules import fit_profiles, with_statistics, with_verdict
 from clickcredit.llm.secret_scan import scan_secrets
 from clickcredit.llm.source_mix import mix_sources
@@ -168,7 +168,7 @@ def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best by its words."""
     index = index_texts(_table(spark, tables_dir, "documents"))
-    index = storage.cut_lineage(spark, index, storage.job_root(spark, "benchmark-search"))
+    index = stored_index(index, storage.job_root(spark, "benchmark-search"))
     return search_texts(index, _table(spark, tables_dir, "benchmark"), k=10)
 
 

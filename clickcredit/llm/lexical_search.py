@@ -53,6 +53,15 @@ def index_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     return docs.select(ids.alias("id"), F.col(text_column).alias("text")).mapInArrow(_indexed, INDEX_SCHEMA)
 
 
+def stored_index(index: DataFrame, root: str) -> DataFrame:
+    """An index written below ``root``, for searches to read.
+
+    Each block is a row group of its own.  Parquet would put all blocks of a
+    file into one, which a task then holds as a whole when it writes or reads.
+    """
+    return storage.cut_lineage(index.sparkSession, index, root, **{"parquet.block.row.count.limit": "1"})
+
+
 def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids, sizes, hashes, places, texts, words = [], [], [], [], 0, 0
     for batch in batches:
@@ -130,7 +139,8 @@ def search_texts(
     ``w * (10^9 tf div (1000 tf + 8m))``, where ``m = 10 + 90nN div L``.  Equal
     scores go by ascending id.  Texts that share no term with a query aren't
     ranked, and a query without terms, or with a null text, has no rows.
-    ``index`` is read twice for each block of queries, so pass a written one.
+    ``index`` is read twice for each block of queries, so pass a written one
+    (see :func:`stored_index`).
     """
     schema = f"query {queries.schema[id_column].dataType.simpleString()}, doc_id bigint, score bigint"
     texts, words = index.agg(F.sum(F.size("ids").cast("bigint")), F.sum(F.expr("aggregate(sizes, 0L, (n, x) -> n + x)"))).first()

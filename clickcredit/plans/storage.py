@@ -62,13 +62,13 @@ def new_version(table_root: str) -> str:
     return posixpath.join(table_root, f"v={stamp}-{uuid.uuid4().hex[:12]}")
 
 
-def write_version(df: DataFrame, table_root: str) -> str:
+def write_version(df: DataFrame, table_root: str, **options: str) -> str:
     """Writes ``df`` as Parquet into a new version folder and returns it.
 
     The write refuses an existing folder, so no version is ever overwritten.
     """
     path = new_version(table_root)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.options(**options).mode("errorifexists").parquet(path)
     return path
 
 
@@ -95,12 +95,12 @@ def save_table(spark: SparkSession, df: DataFrame, name: str, table_root: str) -
     return spark.read.schema(df.schema).parquet(path)
 
 
-def cut_lineage(spark: SparkSession, df: DataFrame, table_root: str) -> DataFrame:
+def cut_lineage(spark: SparkSession, df: DataFrame, table_root: str, **options: str) -> DataFrame:
     """Materialises ``df`` in the shared folder and reads it back.
 
     Used where one intermediate result feeds several outputs: it is computed
     once, and a lost executor later re-reads the files instead of recomputing
-    the whole lineage.
+    the whole lineage.  ``options`` go to the Parquet writer.
     """
-    path = write_version(df, table_root)
+    path = write_version(df, table_root, **options)
     return spark.read.schema(df.schema).parquet(path)

@@ -3,9 +3,12 @@
 import math
 import random
 import re
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from clickcredit.llm import lexical_search
-from clickcredit.llm.lexical_search import index_texts, search_texts
+from clickcredit.llm.lexical_search import index_texts, search_texts, stored_index
 
 TERM = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 
@@ -70,6 +73,16 @@ def test_odd_texts_and_queries(spark):
     assert [unnamed[1, r][0] for r in (1, 2)] == [8, None]
 
 
+def test_a_task_holds_one_block_of_a_stored_index_at_a_time(spark, tmp_path):
+    docs, items = made_up(5)
+    texts = spark.createDataFrame(docs, "doc_id bigint, text string").repartition(3)
+    index = stored_index(index_texts(texts).coalesce(1), str(tmp_path))
+    files = [pq.ParquetFile(f).metadata for f in Path(tmp_path).rglob("*.parquet")]
+    assert [(f.num_rows, f.num_row_groups) for f in files] == [(3, 3)]
+    rows = search_texts(index, spark.createDataFrame(items, "item_id int, text string"), 10).collect()
+    assert {(r.item_id, r["rank"]): (r.doc_id, r.score) for r in rows} == expected(docs, items, 10)
+
+
 def test_empty_tables(spark):
     assert found(spark, [], [(1, "cat")], 10) == {}
     assert found(spark, [(1, "cat")], [], 10) == {}
