@@ -18,6 +18,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.clickcredit.state.buckets", "4")
+        .config("spark.clickcredit.stream.batchBytes", "1")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
     )
     session = builder.getOrCreate()

@@ -1,6 +1,7 @@
 """Incremental and streaming jobs fed in many batches, in arrival order and
 out of it, with a stop and restart part way."""
 
+import glob
 import os
 import tempfile
 from dataclasses import replace
@@ -96,6 +97,23 @@ def test_stream_in_batches_equals_batch_job(spark, split_dir, source_dir, stream
         _same(spark.table(stream_job.__name__), want)
 
 
+@pytest.mark.parametrize(
+    "stream_job",
+    [streaming.hourly_visits, streaming.streaming_session_dedup, streaming.streaming_daily_spend, streaming.streaming_leads_upsert],
+)
+def test_files_that_wait_together_are_one_batch(spark, split_dir, stream_job):
+    out = tempfile.mkdtemp(prefix="clickcredit-stream-")
+    in_many = stream_job(spark, split_dir, output_base=out)
+    spark.conf.set(streaming.BATCH_SETTING, streaming.DEFAULT_BATCH)
+    try:
+        at_once = tempfile.mkdtemp(prefix="clickcredit-stream-")
+        _same(stream_job(spark, split_dir, output_base=at_once), in_many)
+    finally:
+        spark.conf.set(streaming.BATCH_SETTING, "1")
+    batches = [len(glob.glob(f"{root}/**/checkpoint/commits/[0-9]*", recursive=True)) for root in (out, at_once)]
+    assert batches[0] >= 6 and batches[1] == 1
+
+
 def test_leads_upsert_stream_is_order_independent(spark, split_dir, source_dir):
     out = tempfile.mkdtemp(prefix="clickcredit-stream-")
     got = streaming.streaming_leads_upsert(spark, split_dir, output_base=out)
@@ -145,6 +163,13 @@ def test_incremental_stop_and_resume(spark, source_dir):
     _same(again, final)
 
 
+def test_a_backlog_of_windows_is_one_batch(spark, source_dir):
+    out = tempfile.mkdtemp(prefix="clickcredit-incremental-")
+    got = incremental.run_incremental(spark, load_tables(spark, source_dir), out, batch_days=7)
+    _same(got, jobs.campaign_daily(spark, source_dir))
+    assert len(StateStore(spark, f"{out}/state").committed("spend")) == 1
+
+
 def test_a_batch_rewrites_only_the_buckets_of_its_own_rows(spark, source_dir, monkeypatch):
     root = tempfile.mkdtemp(prefix="clickcredit-buckets-")
     t = load_tables(spark, source_dir)
