@@ -36,10 +36,8 @@ from clickcredit.plans import storage
 
 #: Words in a shingle.
 SHINGLE = 5
-#: One in so many documents is counted to find common shingles.
-COUNT_ONE_IN = 8
-#: A shingle is common when so many of the counted documents hold it.
-COMMON = 3
+#: A shingle is common when so many documents hold it.
+COMMON = 24
 #: Bytes of text whose shingles share a bucket, which one task holds.
 BUCKET_TEXT = 1 << 27
 #: Largest number of common shingles that is sent to every task; beyond it only the more common ones are.
@@ -76,7 +74,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()[0]
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_TEXT)
-    levels = _common_shingles(docs, buckets)
+    levels = _common_shingles(docs, 4 * buckets)
     signatures = storage.cut_lineage(spark, docs.mapInArrow(_signing(levels), _SIGNATURES), root)
     nodes = signatures.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
@@ -149,8 +147,8 @@ def _elements(data: np.ndarray, offsets: np.ndarray, levels: np.ndarray | None)
 def _common_shingles(docs: DataFrame, buckets: int) -> np.ndarray:
     """Table of commonness levels by the low bits of a shingle's hash.
 
-    Counted over a fixed share of all documents.  The table only sets the
-    order of elements, so a miscounted shingle costs time and not links.
+    All documents are counted.  The table only sets the order of elements, so
+    two shingles with the same low bits cost time and not links.
     """
     spark = docs.sparkSession
 
@@ -175,8 +173,7 @@ def _common_shingles(docs: DataFrame, buckets: int) -> np.ndarray:
         level = np.minimum(7, 1 + np.log2(counts[common] / COMMON) // 3)
         return pa.table({"hash": values[common].astype(np.int64), "level": level.astype(np.int32)})
 
-    counted = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(COUNT_ONE_IN)) == 0).select("text")
-    common = counted.mapInArrow(shingles, "bucket int, elements binary").groupBy("bucket")
+    common = docs.select("text").mapInArrow(shingles, "bucket int, elements binary").groupBy("bucket")
     common = storage.cut_lineage(
         spark, common.applyInArrow(count, "hash long, level int"), storage.job_root(spark, "jaccard-join")
     )

@@ -64,12 +64,18 @@ def test_near_copies_match_all_pairs(spark):
 @pytest.mark.parametrize("seed", [2, 3])
 def test_regions_in_many_parts_match_all_pairs(spark, monkeypatch, seed):
     monkeypatch.setattr(jaccard_join, "REGION_DOCS", 3)
-    monkeypatch.setattr(jaccard_join, "COUNT_ONE_IN", 1)
+    monkeypatch.setattr(jaccard_join, "COMMON", 3)
     monkeypatch.setattr(jaccard_join, "SPLIT_LEVEL", 1)
     rows = varied(seed, groups=5, copies=30)
     assert joined(spark, rows) == all_pairs(rows)
 
 
+def test_common_shingles_are_counted_over_all_documents(spark):
+    for copies, common in ((jaccard_join.COMMON - 1, 0), (jaccard_join.COMMON, 1)):
+        docs = spark.createDataFrame([(i, "one two three four five") for i in range(copies)], "doc_id long, text string")
+        assert jaccard_join._common_shingles(docs, 2).sum() == common
+
+
 def test_empty_table_and_odd_ids(spark):
     assert joined(spark, []) == {}
     text = "a b c d e f g"
