@@ -61,9 +61,9 @@ _IMPLIED = {
 _CELLS = frozenset({"td", "th", "caption"})
 #: Columns and rows that a cell may cover, as in HTML.
 MAX_COLUMNS, MAX_ROWS = 1000, 65534
-#: Characters of a table up to which its columns are aligned.  Only a page made to fill
-#: memory has more, such as thousands of rows beside one endless cell.
-ALIGNED_CHARS = 1 << 24
+#: The widest gap between two cells of a line, in characters.  Beside a cell of endless
+#: text, the cells of other rows would stand behind as many spaces.
+WIDEST_GAP = 1000
 
 
 class _Element:
@@ -133,15 +133,14 @@ def _table(rows: list[dict[int, str]]) -> str:
     begins, end = {}, 0
     for k in sorted(widths):
         begins[k], end = end, end + widths[k] + 2
-    if sum(begins[max(row)] * max(map(len, row.values())) for row in cells) > ALIGNED_CHARS:
-        begins = {}
     lines = []
     for row in cells:
         for at in range(max(map(len, row.values()))):
             line = ""
             for k, cell in row.items():
                 if at < len(cell) and cell[at]:
-                    line = (line + "  " if line else "").ljust(begins.get(k, 0)) + cell[at]
+                    line += "  " if line else ""
+                    line = line.ljust(min(begins[k], len(line) + WIDEST_GAP)) + cell[at]
             lines.append(line)
     return "\n".join(lines)
 

@@ -48,10 +48,15 @@ def test_large_and_deep_pages_take_linear_time():
     assert visible_text("<a " + "x='" * 50_000).strip() == ""
     assert visible_text("<" * 100_000) == "<" * 100_000
     wide = "w" * 300_000
-    assert visible_text(f"<table><tr><td>{wide}<td>b" + "<tr><td>c<td>d" * 20_000) == f"{wide}  b" + "\nc  d" * 20_000
+    assert visible_text(f"<table><tr><td>{wide}<td>b" + "<tr><td>c<td>d" * 20_000) == f"{wide}  b" + ("\nc" + " " * 1002 + "d") * 20_000
     assert visible_text("<table>" + "<tr><td colspan=1000 rowspan=3>a" * 5_000).count("a") == 5_000
 
 
+def test_columns_of_a_long_table_are_aligned():
+    cell = "w" * 900
+    assert visible_text(f"<table><tr><td>{cell}<td>b" + "<tr><td>c<td>d" * 20_000) == f"{cell}  b" + ("\nc" + " " * 901 + "d") * 20_000
+
+
 def test_every_page_has_a_text(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (2, None, "old"), (3, "", "old")], "page_id int, html string, text string")
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {1: "a", 2: "", 3: ""}
