@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcredit.functions.ordering import first_by_order
 from clickcredit.functions.predicates import is_purchase
-from clickcredit.operators.clicks import RECENCY_ORDER
+from clickcredit.operators.clicks import recency_rank
+from clickcredit.operators.sequences import running_sum
 from clickcredit.plans import storage
 from clickcredit.schemas import CAMPAIGN_TAGS
 from clickcredit.streaming.store import StateStore
@@ -85,14 +85,25 @@ def lead_origins(leads: DataFrame, changes: DataFrame, paid: DataFrame) -> DataF
     """Each lead's visitor and the visitor's last paid click up to the lead; leads without one are left out.
 
     A lead that only the change feed knows has the smallest visitor and creation time of its changes.
+
+    Clicks are numbered from the latest.  As many clicks as came after a lead
+    precede its own in that order, so each lead meets one click, however many
+    a visitor has of both.
     """
     known = leads.select("lead_id", "visitor_id", "created_at").dropDuplicates(["lead_id"])
     new = changes.join(known.select("lead_id"), "lead_id", "left_anti").groupBy("lead_id")
     known = known.unionByName(new.agg(F.min("visitor_id").alias("visitor_id"), F.min("created_at").alias("created_at")))
-    clicks = paid.select(F.col("visitor_id").alias("_visitor"), "visit_date", *CAMPAIGN_TAGS)
-    earlier = (F.col("visitor_id") == F.col("_visitor")) & (F.col("visit_date") <= F.col("created_at"))
-    found = ["visitor_id", "visit_date", *CAMPAIGN_TAGS]
-    return first_by_order(known.join(clicks, earlier), "lead_id", RECENCY_ORDER, found).withColumnRenamed("visit_date", "click_at")
+    known = known.where("visitor_id IS NOT NULL AND created_at IS NOT NULL")
+    clicks = paid.where("visit_date IS NOT NULL").join(known.select("visitor_id").distinct(), "visitor_id", "left_semi")
+    clicks = storage.materialized(clicks)
+    events = known.select("visitor_id", "lead_id", F.col("created_at").alias("at"), F.lit(1).alias("is_lead")).unionByName(
+        clicks.select("visitor_id", F.col("visit_date").alias("at"), F.lit(0).alias("is_lead")), allowMissingColumns=True
+    )
+    # In reverse order, a lead comes before the clicks of its own moment.
+    after = running_sum(events, "visitor_id", "at", ["is_lead"], {"later": 1 - F.col("is_lead")}, reverse=True)
+    own = after.where("is_lead = 1").select("visitor_id", "lead_id", (F.col("later") + 1).alias("rn"))
+    ranked = recency_rank(clicks).withColumnRenamed("visit_date", "click_at")
+    return own.join(ranked, ["visitor_id", "rn"]).select("lead_id", "visitor_id", "click_at", *CAMPAIGN_TAGS)
 
 
 def report_conversions(store: StateStore, history: DataFrame, origins: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 import attribution_model as model
 from clickcredit import jobs
-from clickcredit.plans import campaign_watch
+from clickcredit.plans import campaign_watch, lead_days
 from clickcredit.schemas import AD_FEED, LEAD_UPDATES, LEADS, SESSIONS
 from clickcredit.sources.tables import load_tables, read_lead_updates, table_path
 from compare import assert_same_rows, data_dir, spark_rows
@@ -117,6 +117,16 @@ def test_what_changes_on_a_reported_day_is_reported_on_the_next(spark):
             assert sorted(tuple(r)[:4] for r in got) == sorted(feed)
 
 
+def test_a_robot_with_many_clicks_and_leads_does_not_multiply_them(spark):
+    leads = spark.range(60_000).selectExpr("'robot' visitor_id", "string(id) lead_id", "cast(timestamp_seconds(10 * id + 5) AS timestamp_ntz) created_at")
+    clicks = spark.range(60_000).selectExpr(
+        "'robot' visitor_id", "cast(timestamp_seconds(10 * id) AS timestamp_ntz) visit_date", "'vk' utm_source", "'cpc' utm_medium", "string(id) utm_campaign"
+    )
+    changes = spark.createDataFrame([], LEAD_UPDATES)
+    found = lead_days.lead_origins(leads, changes, clicks)
+    assert found.where("lead_id = utm_campaign").count() == found.count() == 60_000
+
+
 def test_visitor_acquisition_cost(spark, tables):
     folder, sessions, leads, _, spend = tables
     clicks = [dict(s) for s in {tuple(s.items()) for s in sessions if s["medium"] in model.PAID and s["visit_date"]}]
