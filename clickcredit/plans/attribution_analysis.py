@@ -686,21 +686,25 @@ def sliding_week_visitors(paid: DataFrame, days: int = 7) -> DataFrame:
     """Distinct paid visitors and clicks per source over ``days``-day windows
     starting at every midnight.
 
-    Clicks are first reduced to one row per visitor, day and source; only
-    that reduced table is fanned out to the ``days`` windows containing each
-    day, so the expansion never multiplies raw clicks.
+    A visitor counts in a window on its last day there, which the gap to the
+    visitor's next day tells.  So days are first reduced to the number of
+    visitors for each gap, and only these few rows are fanned out to the
+    ``days`` windows that contain a day.
     """
     per_day = (
         paid.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
         .groupBy(calendar_day("visit_date").alias("_day"), "utm_source", "visitor_id")
         .agg(F.count(F.lit(1)).alias("_clicks"))
     )
-    spread = per_day.select(
-        "_day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_back"), "utm_source", "visitor_id", "_clicks"
-    ).select(F.date_sub("_day", F.col("_back")).alias("_start"), "utm_source", "visitor_id", "_clicks")
-    per_visitor = spread.groupBy("_start", "utm_source", "visitor_id").agg(F.sum("_clicks").alias("_clicks"))
-    windows = per_visitor.groupBy("_start", "utm_source").agg(
-        F.count(F.lit(1)).alias("visitors"), F.sum("_clicks").alias("clicks")
+    following = F.lead("_day").over(Window.partitionBy("visitor_id", "utm_source").orderBy("_day"))
+    gap = F.least(F.coalesce(F.date_diff(following, "_day"), F.lit(days)), F.lit(days))
+    gaps = per_day.withColumn("_gap", gap).groupBy("_day", "utm_source", "_gap").agg(
+        F.count(F.lit(1)).alias("_visitors"), F.sum("_clicks").alias("_clicks")
+    )
+    spread = gaps.withColumn("_back", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    last_day = F.col("_gap") + F.col("_back") >= days
+    windows = spread.groupBy(F.date_sub("_day", F.col("_back")).alias("_start"), "utm_source").agg(
+        F.sum(F.when(last_day, F.col("_visitors")).otherwise(0)).alias("visitors"), F.sum("_clicks").alias("clicks")
     )
     start = F.col("_start").cast("timestamp_ntz")
     return windows.select(

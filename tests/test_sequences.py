@@ -331,3 +331,9 @@ def test_path_transitions_merge_repeated_sources(spark):
         ("#start", "s:"): 1,
         ("s:", "#null"): 1,
     }
+
+
+def test_long_sliding_windows_do_not_multiply_visitors(spark):
+    paid = spark.range(20_000).selectExpr("string(id) visitor_id", "TIMESTAMP_NTZ'2024-01-01 10:00:00' visit_date", "'vk' utm_source")
+    windows = analysis.sliding_week_visitors(paid, days=10_000)
+    assert windows.where("visitors = 20000 AND clicks = 20000").count() == windows.count() == 10_000
