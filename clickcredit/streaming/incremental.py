@@ -3,8 +3,9 @@
 Rows arrive in time order: visits by ``loaded_at``, leads by ``updated_at``
 and spend by ``campaign_date``.  The job cuts the input into consecutive
 windows of ``batch_days`` days.  A window is finished once every table has
-rows from its end on.  Finished windows are folded into the attribution state
-(see :mod:`clickcredit.streaming.state`) and committed one by one.  The rows
+rows from its end on.  Windows that have finished since the last run are folded
+into the attribution state (see :mod:`clickcredit.streaming.state`) as one batch,
+so a long backlog rewrites the state once.  The rows
 after them are added to the published table alone and read again by the next
 run, so rows that still arrive in an open window are never missed.  After
 every run the stored table equals the campaign-day report over all rows
@@ -68,31 +69,30 @@ def run_incremental(
     batch_days: int = 7,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Folds the inputs batch by batch into the stored campaign-day table.
+    """Folds newly arrived rows into the stored campaign-day table.
 
-    ``stop_after`` ends the run after that many newly committed batches, as
+    ``stop_after`` ends the run after that many newly finished windows, as
     an interrupted run would; calling again resumes.  Returns the table over
     the rows taken so far.
     """
     store = StateStore(spark, f"{root}/state")
-    next_batch, state = AttributionState.last(store)
+    # A batch has the number of its last window.
+    window, state = AttributionState.last(store)
     span = _arrival_span(t)
     origin = datetime.fromisoformat(state.tables["origin"]) if state.tables else None
     if origin is None and span is not None:
         origin = datetime.combine(span[0].date(), datetime.min.time())
-    done, bound = 0, origin + timedelta(days=next_batch * batch_days) if state.tables else None
-    while span is not None:
-        lo = origin + timedelta(days=next_batch * batch_days)
-        hi = lo + timedelta(days=batch_days)
-        if hi > span[1]:
-            break
-        if done == stop_after:
-            return state.campaign_daily().select(*CAMPAIGN_DAILY_COLUMNS)
-        state = _folded(state, next_batch, t, lo, hi)
-        store.commit(next_batch, {**state.tables, "origin": origin.isoformat()})
-        next_batch, done, bound = next_batch + 1, done + 1, hi
+    bound = origin + timedelta(days=window * batch_days) if state.tables else None
+    finished = 0 if span is None else (span[1] - origin) // timedelta(days=batch_days)
+    until = finished if stop_after is None else min(finished, window + stop_after)
+    if until > window:
+        lo, bound = (origin + timedelta(days=n * batch_days) for n in (window, until))
+        state = _folded(state, until - 1, t, lo, bound)
+        store.commit(until - 1, {**state.tables, "origin": origin.isoformat()})
+    if until < finished:
+        return state.campaign_daily().select(*CAMPAIGN_DAILY_COLUMNS)
     # Without a commit, the next run takes the open window's rows again.
-    current = _folded(state, next_batch, t, bound, None).campaign_daily().select(*CAMPAIGN_DAILY_COLUMNS)
+    current = _folded(state, max(window, until), t, bound, None).campaign_daily().select(*CAMPAIGN_DAILY_COLUMNS)
     return storage.save_table(spark, current, TABLE_NAME, f"{root}/published")
 
 
