@@ -71,7 +71,10 @@ def mark_hot(
     return marked.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
 
 
-def _sliced(df: DataFrame, ts: str, slice_seconds: int) -> DataFrame:
+def sliced(df: DataFrame, ts: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """Adds the time slice of each row.  Rows that have ``_slice`` keep it, and with it their place in the cluster."""
+    if "_slice" in df.columns:
+        return df
     slice_no = F.floor(epoch_micros(F.col(ts)) / (slice_seconds * 1_000_000)).cast("long")
     return df.withColumn("_slice", F.when(F.col("_hot"), slice_no).otherwise(F.lit(0).cast("long")))
 
@@ -102,11 +105,11 @@ def with_previous(
     non-null; ``values`` should be determined by the order keys, as tied rows
     come in no particular order.
     """
-    sliced = _sliced(mark_hot(df, key, hot_rows), ts, slice_seconds)
+    cut = sliced(mark_hot(df, key, hot_rows), ts, slice_seconds)
     # _hot depends on the key only; as a partition column it lets filters on
     # it move below the window.
     in_slice = Window.partitionBy(key, "_hot", "_slice").orderBy(*_order(ts, tiebreak))
-    local = sliced.withColumn("_pos", F.row_number().over(in_slice))
+    local = cut.withColumn("_pos", F.row_number().over(in_slice))
     for v in values:
         local = local.withColumn(f"prev_{v}", F.lag(v).over(in_slice))
     last = F.max(
@@ -116,7 +119,7 @@ def with_previous(
             *[F.col(v).alias(f"_v_{v}") for v in values],
         )
     )
-    slices = sliced.where(F.col("_hot")).groupBy(F.col(key).alias("_k"), F.col("_slice").alias("_s")).agg(last.alias("_last"))
+    slices = cut.where(F.col("_hot")).groupBy(F.col(key).alias("_k"), F.col("_slice").alias("_s")).agg(last.alias("_last"))
     across = Window.partitionBy("_k").orderBy("_s")
     slices = slices.select(
         "_k",
@@ -131,7 +134,8 @@ def with_previous(
     joined = joined.withColumn(
         "is_first", (F.col("_pos") == 1) & (~F.col("_hot") | (F.col("_slice_no") == 1))
     )
-    return joined.drop("_slice", "_pos", "_slice_no", *[f"_carry_{v}" for v in values])
+    added = [] if "_slice" in df.columns else ["_slice"]
+    return joined.drop(*added, "_pos", "_slice_no", *[f"_carry_{v}" for v in values])
 
 
 def running_sum(
@@ -153,7 +157,7 @@ def running_sum(
     Each slice sums locally; a hot key's slice adds the totals of the key's
     earlier slices (later ones when ``reverse``), from the per-slice table.
     """
-    sliced = _sliced(mark_hot(df, key, hot_rows), ts, slice_seconds)
+    cut = sliced(mark_hot(df, key, hot_rows), ts, slice_seconds)
     order = _order(ts, tiebreak)
     if reverse:
         order = [F.col(ts).desc()] + [F.col(c).desc_nulls_first() for c in tiebreak]
@@ -161,8 +165,8 @@ def running_sum(
         Window.unboundedPreceding, Window.currentRow
     )
     terms = {name: F.coalesce(expr, F.lit(0)) for name, expr in sums.items()}
-    local = sliced.withColumns({f"_local_{name}": F.sum(t).over(in_slice) for name, t in terms.items()})
-    per_slice = sliced.where(F.col("_hot")).groupBy(F.col(key).alias("_k"), F.col("_slice").alias("_s")).agg(
+    local = cut.withColumns({f"_local_{name}": F.sum(t).over(in_slice) for name, t in terms.items()})
+    per_slice = cut.where(F.col("_hot")).groupBy(F.col(key).alias("_k"), F.col("_slice").alias("_s")).agg(
         *[F.sum(t).alias(f"_n_{name}") for name, t in terms.items()]
     )
     slice_order = F.col("_s").desc() if reverse else F.col("_s").asc()
@@ -174,8 +178,9 @@ def running_sum(
     totals = {
         name: F.col(f"_local_{name}") + F.coalesce(F.col(f"_offset_{name}"), F.lit(0)) for name in terms
     }
+    added = [] if "_slice" in df.columns else ["_slice"]
     return joined.withColumns(totals).drop(
-        "_slice", *[f"_local_{name}" for name in terms], *[f"_offset_{name}" for name in terms]
+        *added, *[f"_local_{name}" for name in terms], *[f"_offset_{name}" for name in terms]
     )
 
 
@@ -212,8 +217,11 @@ def sessionize(
     timed = visits.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).select(
         "visitor_id", "visit_date", *tags
     )
+    # Dealt out once: the count and all windows find a slice's visits together.
+    timed = sliced(mark_hot(timed, "visitor_id", hot_rows), "visit_date", slice_seconds)
+    place = ["visitor_id", "_hot", "_slice"]
     # Equal visits become one row with a count, as tied rows have no fixed order.
-    timed = timed.groupBy("visitor_id", "visit_date", *tags).agg(F.count(F.lit(1)).alias("copies"))
+    timed = timed.repartition(*place).groupBy(*place, "visit_date", *tags).agg(F.count(F.lit(1)).alias("copies"))
     with_prev = with_previous(timed, "visitor_id", "visit_date", tags, ["visit_date"], slice_seconds, hot_rows)
     gap_us = epoch_micros(F.col("visit_date")) - epoch_micros(F.col("prev_visit_date"))
     flagged = with_prev.withColumn(

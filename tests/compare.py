@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
+from contextlib import redirect_stdout
 from decimal import Decimal
 
 import duckdb
@@ -60,3 +62,11 @@ def assert_same_rows(spark_result, duck_result, context=""):
             f"{context}: {sum(a.values())} spark rows vs {sum(b.values())} reference rows; "
             f"only in spark {only_a}; only in reference {only_b}"
         )
+
+
+def plan_of(df):
+    """The query plan as ``explain`` shows it."""
+    text = io.StringIO()
+    with redirect_stdout(text):
+        df.explain()
+    return text.getvalue()

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from clickcredit import jobs
 from clickcredit import operators as ops
 from clickcredit.operators.sequences import mark_hot, running_count, running_sum, sessionize, with_previous
+from clickcredit.operators import attribution
 from clickcredit.plans import attribution_analysis as analysis
-from clickcredit.schemas import SESSIONS
-from compare import data_dir, norm_rows
+from clickcredit.plans import touch_paths
+from clickcredit.plans.storage import materialized
+from clickcredit.schemas import LEADS, SESSIONS
+from compare import data_dir, norm_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -337,3 +340,8 @@ def test_long_sliding_windows_do_not_multiply_visitors(spark):
     paid = spark.range(20_000).selectExpr("string(id) visitor_id", "TIMESTAMP_NTZ'2024-01-01 10:00:00' visit_date", "'vk' utm_source")
     windows = analysis.sliding_week_visitors(paid, days=10_000)
     assert windows.where("visitors = 20000 AND clicks = 20000").count() == windows.count() == 10_000
+
+
+def test_sessions_deal_visits_out_once(busy_visits):
+    plan = plan_of(sessionize(busy_visits, slice_seconds=60, hot_rows=100))
+    assert plan.count("Exchange hashpartitioning") == 2  # the visits, then the sessions
