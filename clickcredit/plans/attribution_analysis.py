@@ -467,17 +467,24 @@ def campaign_pair_overlap(paid: DataFrame) -> DataFrame:
     number of visitors per distinct set, so pairs are expanded once per
     distinct set rather than once per visitor.  A long set, such as a
     crawler's, goes to up to ``PAIR_PARTS`` tasks, each of which expands the
-    pairs of some of its campaigns.
+    pairs of some of its campaigns.  Names may be long, so pairs are counted
+    by the names' 128-bit digests and get their names at the end.
     """
+    from clickcredit.operators.sequences import MAX_BROADCAST_HOT_KEYS, broadcast_if_small
+
     label = F.concat_ws(
         "/",
         F.coalesce(F.col("utm_source"), F.lit("")),
         F.coalesce(F.col("utm_medium"), F.lit("")),
         F.coalesce(F.col("utm_campaign"), F.lit("")),
     )
-    touched = paid.where(F.col("visitor_id").isNotNull()).select("visitor_id", label.alias("campaign")).distinct()
-    sizes = touched.groupBy("campaign").agg(F.count(F.lit(1)).alias("visitors"))
-    sets = touched.groupBy("visitor_id").agg(F.array_sort(F.collect_list("campaign")).alias("_set"))
+    clicks = paid.where(F.col("visitor_id").isNotNull()).select("visitor_id", label.alias("campaign"))
+    clicks = clicks.withColumn("_id", F.unhex(F.md5("campaign")))
+    touched = clicks.select("visitor_id", "_id").distinct()
+    sizes = touched.groupBy("_id").agg(F.count(F.lit(1)).alias("visitors"))
+    names = clicks.select("_id", "campaign").distinct()
+    campaigns = broadcast_if_small(names.join(sizes, "_id"), MAX_BROADCAST_HOT_KEYS)
+    sets = touched.groupBy("visitor_id").agg(F.array_sort(F.collect_list("_id")).alias("_set"))
     patterns = sets.groupBy("_set").agg(F.count(F.lit(1)).alias("_visitors"))
     last = F.size("_set") - 1
     parts = F.explode(F.sequence(F.lit(0), F.least(last, F.lit(PAIR_PARTS)) - 1))
@@ -486,16 +493,21 @@ def campaign_pair_overlap(paid: DataFrame) -> DataFrame:
         dealt.select("_visitors", "_set", F.explode(F.sequence("_part", last, F.lit(PAIR_PARTS))).alias("_i"))
         .select(
             "_visitors",
-            F.col("_set")[F.col("_i")].alias("campaign_a"),
-            F.explode(F.slice("_set", F.col("_i") + 2, F.size("_set"))).alias("campaign_b"),
+            F.col("_set")[F.col("_i")].alias("_id"),
+            F.explode(F.slice("_set", F.col("_i") + 2, F.size("_set"))).alias("_other"),
         )
-        .groupBy("campaign_a", "campaign_b")
+        .groupBy("_id", "_other")
         .agg(F.sum("_visitors").alias("shared_visitors"))
     )
-    a = sizes.select(F.col("campaign").alias("campaign_a"), F.col("visitors").alias("visitors_a"))
-    b = sizes.select(F.col("campaign").alias("campaign_b"), F.col("visitors").alias("visitors_b"))
-    return pairs.join(a, "campaign_a").join(b, "campaign_b").select(
-        "campaign_a", "campaign_b", "shared_visitors", "visitors_a", "visitors_b"
+    named = F.struct("campaign", "visitors")
+    one, other = campaigns.select("_id", named.alias("_one")), campaigns.select(F.col("_id").alias("_other"), named.alias("_two"))
+    a, b = F.least("_one", "_two"), F.greatest("_one", "_two")
+    return pairs.join(one, "_id").join(other, "_other").select(
+        a["campaign"].alias("campaign_a"),
+        b["campaign"].alias("campaign_b"),
+        "shared_visitors",
+        a["visitors"].alias("visitors_a"),
+        b["visitors"].alias("visitors_b"),
     )
 
 

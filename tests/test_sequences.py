@@ -345,3 +345,9 @@ def test_long_sliding_windows_do_not_multiply_visitors(spark):
 def test_sessions_deal_visits_out_once(busy_visits):
     plan = plan_of(sessionize(busy_visits, slice_seconds=60, hot_rows=100))
     assert plan.count("Exchange hashpartitioning") == 2  # the visits, then the sessions
+
+
+def test_campaign_names_are_not_copied_to_pairs(busy_visits):
+    plan = plan_of(analysis.campaign_pair_overlap(ops.paid_sessions(busy_visits)))
+    pairs = [line for line in plan.splitlines() if "Generate explode(slice(" in line]
+    assert pairs and not any("campaign" in line for line in pairs)
