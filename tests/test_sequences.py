@@ -351,3 +351,22 @@ def test_campaign_names_are_not_copied_to_pairs(busy_visits):
     plan = plan_of(analysis.campaign_pair_overlap(ops.paid_sessions(busy_visits)))
     pairs = [line for line in plan.splitlines() if "Generate explode(slice(" in line]
     assert pairs and not any("campaign" in line for line in pairs)
+
+
+@pytest.mark.parametrize("pair", [ops.click_lead_pairs, ops.click_lead_left_join])
+def test_a_crawlers_clicks_meet_its_leads_in_many_tasks(spark, busy_visits, monkeypatch, pair):
+    monkeypatch.setattr(attribution, "MAX_BROADCAST_VISITORS", 0)
+    made = datetime(2024, 1, 1, 3)
+    leads = spark.createDataFrame([("c" * 40, str(n), made, n, None, 142, made) for n in range(2)], LEADS)
+    paid = ops.paid_sessions(busy_visits)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        rows = pair(paid, leads).where(F.col("lead_id").isNotNull()).select("visit_date", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(rows) == 2 * paid.where((F.col("visitor_id") == "c" * 40) & (F.col("visit_date") <= F.lit(made))).count()
+    assert len({r.task for r in rows}) > 1
