@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcredit.functions.predicates import is_purchase
+from clickcredit.operators.attribution import visits_with_leads
 from clickcredit.operators.sequences import mark_hot, running_sum
 from clickcredit.plans.storage import materialized
 
@@ -18,9 +19,11 @@ def landing_page_conversion(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     same time, the smallest counts, null last.  Visits are numbered in time
     order and a lead gets the number of the last one before it, so that the
     join pairs each lead with one visit, however active the visitor is.
+    Visitors without a lead take no part in this.
     """
     visits = sessions.distinct()
-    known = visits.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+    known = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+    known = visits_with_leads(known.select("visitor_id", "visit_date", "landing_page"), leads)
     page = F.min(F.struct(F.col("landing_page").isNull().alias("missing"), "landing_page"))["landing_page"]
     opened = known.groupBy("visitor_id", F.col("visit_date").alias("_t")).agg(page.alias("landing_page"))
     made = leads.dropDuplicates(["lead_id"]).where(F.col("visitor_id").isNotNull())

@@ -6,7 +6,8 @@ from collections import defaultdict
 import pytest
 
 from clickcredit import jobs
-from clickcredit.sources.tables import read_leads, read_sessions
+from clickcredit.plans import landing_pages
+from clickcredit.sources.tables import load_tables, read_leads, read_sessions
 from compare import data_dir
 
 
@@ -36,3 +37,10 @@ def test_landing_page_conversion(spark, tables):
     got = jobs.landing_page_conversion(spark, folder)
     assert got.columns == ["landing_page", "visits", "visitors", "leads", "purchases", "revenue"]
     assert {r[0]: list(r)[1:] for r in got.collect()} == want
+
+
+def test_visitors_without_leads_are_left_out(spark, monkeypatch):
+    t, seen = load_tables(spark, os.path.join(data_dir(), "sf0.001")), []
+    monkeypatch.setattr(landing_pages, "materialized", lambda df: seen.append(df) or df)
+    landing_pages.landing_page_conversion(t.sessions, t.leads)
+    assert seen and seen[0].select("visitor_id").join(t.leads, "visitor_id", "left_anti").isEmpty()
