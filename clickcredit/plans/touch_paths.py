@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcredit.operators.attribution import join_dealt
-from clickcredit.operators.sequences import mark_hot, running_sum, with_previous
+from clickcredit.operators.sequences import mark_hot, running_sum, sliced, with_previous
 from clickcredit.plans.attribution_analysis import touches
 from clickcredit.plans.storage import materialized
 
@@ -18,11 +18,13 @@ def touch_steps(paid: DataFrame, leads: DataFrame) -> DataFrame:
     at or after the first click, by time, then by source.  Equal sources in a
     row are one step, and a null source is an empty text.
     """
-    clicks = paid.select("visitor_id", "visit_date", F.coalesce("utm_source", F.lit("")).alias("utm_source")).distinct()
-    clicks = materialized(mark_hot(touches(clicks, leads), "visitor_id"))
+    clicks = paid.select("visitor_id", "visit_date", F.coalesce("utm_source", F.lit("")).alias("utm_source"))
+    clicks = mark_hot(clicks, "visitor_id").distinct()
+    # With their slices, the clicks are dealt out once for both passes.
+    clicks = sliced(materialized(touches(clicks, leads)), "visit_date")
     clicks = with_previous(clicks, "visitor_id", "visit_date", ["utm_source"], ["utm_source"])
     begins = F.col("is_first") | (F.col("utm_source") != F.col("prev_utm_source"))
-    clicks = materialized(clicks.withColumn("_begins", begins))
+    clicks = clicks.withColumn("_begins", begins)
     steps = running_sum(clicks, "visitor_id", "visit_date", ["utm_source"], {"step": F.col("_begins").cast("long")})
     return steps.where("_begins").select("visitor_id", "step", "utm_source", "converted")
 

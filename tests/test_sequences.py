@@ -370,3 +370,10 @@ def test_a_crawlers_clicks_meet_its_leads_in_many_tasks(spark, busy_visits, monk
             spark.conf.set(key, value)
     assert len(rows) == 2 * paid.where((F.col("visitor_id") == "c" * 40) & (F.col("visit_date") <= F.lit(made))).count()
     assert len({r.task for r in rows}) > 1
+
+
+def test_paths_deal_clicks_out_once(spark, busy_visits, monkeypatch):
+    saved = []
+    monkeypatch.setattr(touch_paths, "materialized", lambda df: saved.append(df) or materialized(df))
+    steps = touch_paths.touch_steps(ops.paid_sessions(busy_visits), spark.createDataFrame([], LEADS))
+    assert len(saved) == 1 and plan_of(steps).count("Exchange hashpartitioning") == 1
