@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickcredit.functions.calendar import calendar_day
 from clickcredit.functions.ordering import epoch_micros
 from clickcredit.functions.predicates import PAID_MEDIA, is_paid, is_purchase
+from clickcredit.operators.attribution import visits_with_leads
 from clickcredit.operators.sequences import running_sum
 from clickcredit.operators.spend import daily_spend_by_feed
 from clickcredit.plans.storage import materialized
@@ -128,9 +129,11 @@ def lead_features(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     Visits and leads are put in one order per visitor, in which running totals
     give each lead what came before it; the last paid click is the one whose
     number equals the lead's count of them.  No visit is paired with every
-    lead of its visitor.  A lead without visitor or time has no traffic.
+    lead of its visitor, and visitors without a lead are left out.  A lead
+    without visitor or time has no traffic.
     """
     timed = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+    timed = visits_with_leads(timed.select("visitor_id", "visit_date", "source", "medium", "campaign"), leads)
     tags = F.struct(*[x for c in ("source", "medium", "campaign") for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
     moments = timed.groupBy("visitor_id", F.col("visit_date").alias("at")).agg(
         F.count(F.lit(1)).alias("visit"),

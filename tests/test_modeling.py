@@ -131,3 +131,10 @@ def test_lead_forms_join_once(spark):
     assert sorted(tuple(r) for r in got) == [
         ("1", "webinar", "python-base", "none", 0.0, 1.0), ("2", "none", "none", "full", 0.0, 0.0), ("3", "none", "none", "none", 0.0, 0.0)
     ]
+
+
+def test_visitors_without_leads_are_left_out_of_features(spark, monkeypatch):
+    t, seen = load_tables(spark, os.path.join(data_dir(), "sf0.001")), []
+    monkeypatch.setattr(modeling, "materialized", lambda df: seen.append(df) or df)
+    modeling.lead_features(t.sessions, t.leads)
+    assert seen and seen[0].select("visitor_id").join(t.leads, "visitor_id", "left_anti").isEmpty()
