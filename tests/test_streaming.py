@@ -99,7 +99,13 @@ def test_stream_in_batches_equals_batch_job(spark, split_dir, source_dir, stream
 
 @pytest.mark.parametrize(
     "stream_job",
-    [streaming.hourly_visits, streaming.streaming_session_dedup, streaming.streaming_daily_spend, streaming.streaming_leads_upsert],
+    [
+        streaming.hourly_visits,
+        streaming.streaming_session_dedup,
+        streaming.streaming_daily_spend,
+        streaming.streaming_leads_upsert,
+        streaming.streaming_campaign_funnel,
+    ],
 )
 def test_files_that_wait_together_are_one_batch(spark, split_dir, stream_job):
     out = tempfile.mkdtemp(prefix="clickcredit-stream-")
