@@ -106,6 +106,7 @@ def test_stream_in_batches_equals_batch_job(spark, split_dir, source_dir, stream
         streaming.streaming_leads_upsert,
         streaming.streaming_campaign_funnel,
         streaming.streaming_unit_economics,
+        streaming.streaming_visitor_attribution,
     ],
 )
 def test_files_that_wait_together_are_one_batch(spark, split_dir, stream_job):
