streaming_attributed_leads: store a batch's clicks without deduplicating them first

Symptom: Each batch deduplicated all of its clicks twice, once to find out which buckets they belong to and once to store them, and then moved them a third time to sort them into buckets.
Evidence: Over 3.6 million visits the two deduplications and the sorting into buckets moved 444 of the 475 MB shuffled. Repeated rows don't change which click is credited.
Fix: Clicks and leads are stored as they come, in one shuffle, and the names of the written files tell which buckets the batch belongs to. Repeated rows within a batch now take up space in the stored facts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 810 -> 531 s, shuffle 6.07 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 19.61 -> 10.53 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 422 MB; at 6 GB of input CPU 3579 -> 2280 s, shuffle 42.68 -> 22.13 GB, spill 0.14 -> 0.25 GB, read 123.20 -> 68.13 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 605 -> 639 MB; with hot keys, at 1 GB of input CPU 770 -> 536 s, shuffle 5.53 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 19.19 -> 10.14 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 413 -> 488 MB.

@@ -272,9 +272,10 @@ class _LeadCreditFolder:
     """Keeps lead attribution current.
 
     The credited click of a visitor can be any of their timed paid clicks, so
-    clicks and leads are kept as facts, to which each batch adds a folder.  The
-    result lies in buckets by visitor.  A batch recomputes those of its own
-    visitors, for which it reads their part of the facts.
+    clicks and leads are kept as facts, to which each batch adds a folder.  Rows
+    delivered twice stay, as they don't change who is credited.  The result lies
+    in buckets by visitor.  A batch recomputes those of its own visitors, for
+    which it reads their part of the facts.
     """
 
     def __init__(self, spark, root, table):
@@ -290,15 +291,17 @@ class _LeadCreditFolder:
         try:
             clicks, leads, _ = _batch_parts(batch)
             bucket = store.bucket("visitor_id")
-            clicks = clicks.where("visitor_id IS NOT NULL AND visit_date IS NOT NULL").distinct().select("*", bucket)
-            leads = leads.where("visitor_id IS NOT NULL").distinct().select("*", bucket)
-            touched = store.touched(clicks, leads)
+            clicks = clicks.where("visitor_id IS NOT NULL AND visit_date IS NOT NULL").select("*", bucket)
+            leads = leads.where("visitor_id IS NOT NULL").select("*", bucket)
             record = {"credited": last[1]["credited"] if last else {}}
+            new = {name: store.write_parts(batch_id, name, rows) for name, rows in (("clicks", clicks), ("leads", leads))}
+            touched = sorted(set().union(*map(store.written_buckets, new.values())))
             if touched:
-                facts = {}
-                for name, rows, schema in (("clicks", clicks, _CLICK), ("leads", leads, LEADS)):
-                    record[name] = store.write_parts(batch_id, name, rows)
-                    facts[name] = store.read_parts(name, [*store.committed(name), record[name]], schema, touched)
+                facts = {
+                    name: store.read_parts(name, [*store.committed(name), new[name]], schema, touched)
+                    for name, schema in (("clicks", _CLICK), ("leads", LEADS))
+                }
+                record |= new
                 credited = attribute_leads(facts["clicks"], facts["leads"]).select(*ATTRIBUTED_COLUMNS, bucket)
                 record["credited"] = store.write_buckets(batch_id, "credited", credited, record["credited"], touched)
             store.commit(batch_id, record)

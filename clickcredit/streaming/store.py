@@ -115,6 +115,11 @@ class StateStore:
         rows.hint("rebalance", "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(path)
         return path
 
+    def written_buckets(self, path: str) -> set[str]:
+        """The buckets of the rows that :meth:`write_parts` wrote to a folder, from the names of its files."""
+        files = self.spark.read.schema("_bucket string").parquet(path).inputFiles()
+        return {file.split("_bucket=")[-1].split("/")[0] for file in files}
+
     def read_parts(self, name: str, folders: list[str], schema: StructType, only: list[str]) -> DataFrame:
         """The rows that :meth:`write_parts` wrote to the given folders, of the buckets ``only``."""
         if not folders:
@@ -126,8 +131,7 @@ class StateStore:
     def write_buckets(self, batch: int, name: str, rows: DataFrame, files: Buckets, touched: list[str]) -> Buckets:
         """Replaces the buckets ``touched`` by ``rows`` and returns the folders of all buckets."""
         path = self.write_parts(batch, name, rows)
-        written = self.spark.read.schema("_bucket string").parquet(path).inputFiles()
-        new = {b: posixpath.join(path, f"_bucket={b}") for b in {file.split("_bucket=")[-1].split("/")[0] for file in written}}
+        new = {b: posixpath.join(path, f"_bucket={b}") for b in self.written_buckets(path)}
         return {b: folder for b, folder in files.items() if b not in touched} | new
 
     def read_buckets(self, files: Buckets, schema: StructType, only: list[str] | None = None) -> DataFrame:

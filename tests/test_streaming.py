@@ -5,6 +5,7 @@ import glob
 import os
 import tempfile
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -201,3 +202,67 @@ def test_a_batch_rewrites_only_the_buckets_of_its_own_rows(spark, source_dir, mo
     assert after.tables["leads"] == state.tables["leads"]
     _same(after.visitor_attribution(), ops.attribute_visitors(clicks.unionByName(late), t.leads))
     _same(after.campaign_funnel(), ops.campaign_funnel(ops.attribute_visitors(clicks.unionByName(late), t.leads)))
+
+
+def _write_odd_rows(spark):
+    """Tables in which rows come twice and visitors, times and tags are null (made up for the tests)."""
+    dest = tempfile.mkdtemp(prefix="clickcredit-rows-")
+
+    def day(d):
+        return datetime(2023, 6, d, 9)
+
+    visits = [
+        ("a", day(1), "vk", day(1)),
+        ("a", day(5), "yandex", day(5)),
+        ("a", day(5), None, day(5)),
+        ("a", day(2), "late", day(20)),
+        ("b", day(2), "vk", day(2)),
+        ("c", None, "vk", day(6)),
+        ("d", day(3), None, day(3)),
+        ("e", day(2), None, day(2)),
+        ("f", day(2), "late", day(20)),
+        (None, day(4), "vk", day(4)),
+        (None, None, None, day(6)),
+    ]
+    sessions = [(v, at, "/", source, medium, "one", None, loaded) for v, at, source, loaded in visits for medium in ("cpc", "organic", None)]
+    leads = [
+        ("a", "1", day(4), 100, None, 142, day(4)),
+        ("a", "2", day(6), None, None, 142, day(6)),
+        ("b", "3", None, 5, None, 1, day(6)),
+        ("b", "4", day(2), 7, None, 142, day(6)),
+        ("d", "5", day(1), 9, None, 142, day(6)),
+        ("e", "6", day(9), 3, None, 142, day(9)),
+        (None, "7", day(9), 9, None, 142, day(9)),
+    ]
+    spend = [(1, day(d), "vk", "cpc", "one", None, cost) for d, cost in ((1, 10), (2, None), (5, 7))]
+    for name, rows, schema in (("sessions", sessions, SESSIONS), ("leads", leads, LEADS), ("ya_ads", spend, AD_FEED), ("vk_ads", spend, AD_FEED)):
+        for part in (rows[::2], rows[1::2] + rows):
+            spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(table_path(dest, name))
+    return dest
+
+
+@pytest.fixture(scope="module")
+def odd_rows_dir(spark):
+    return _write_odd_rows(spark)
+
+
+def test_lead_credit_of_repeated_and_null_rows(spark, odd_rows_dir):
+    got = streaming.streaming_attributed_leads(spark, odd_rows_dir, output_base=tempfile.mkdtemp(prefix="clickcredit-stream-"))
+    _same(got, jobs.attribute_leads(spark, odd_rows_dir))
+    assert sorted((r.visitor_id, r.lead_id) for r in got.collect()) == [("a", "2"), ("b", "4"), ("e", "6")]
+
+
+def test_lead_credit_takes_new_clicks_as_they_are(spark, odd_rows_dir, monkeypatch):
+    plans, passes = [], []
+    write_parts, touched = StateStore.write_parts, StateStore.touched
+
+    def watched(self, batch, name, rows):
+        if name in ("clicks", "leads"):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_parts(self, batch, name, rows)
+
+    monkeypatch.setattr(StateStore, "write_parts", watched)
+    monkeypatch.setattr(StateStore, "touched", lambda self, *tables: passes.append(tables) or touched(self, *tables))
+    streaming.streaming_attributed_leads(spark, odd_rows_dir, output_base=tempfile.mkdtemp(prefix="clickcredit-stream-"))
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert not passes
