@@ -2,10 +2,10 @@
 
 The state of visitor attribution is
 
-* ``latest`` - each visitor's most recent paid click so far (one row per
-  visitor, the null visitor group included);
+* ``credited`` - each visitor's most recent paid click so far with its first
+  lead (one row per visitor, the null visitor group included);
+* ``latest`` - the clicks alone, which are columns of ``credited``;
 * ``leads``  - every distinct lead row received of a known visitor;
-* ``credited`` - each visitor's latest click with its first lead;
 * ``funnel`` - the campaign-day funnel of each bucket's visitors;
 * ``spend``  - spend summed per feed and campaign-day.
 
@@ -99,10 +99,11 @@ class AttributionState:
         if touched:
             latest, known = self._read("latest", touched), self._read("leads", touched)
             if clicks is not None:
-                latest = replace("latest", fold_latest(latest, clicks).select("*", bucket))
+                latest = fold_latest(latest, clicks)
             if leads is not None:
                 known = replace("leads", fold_leads(known, leads).select("*", bucket))
             credited = replace("credited", attach_first_lead(latest, known, "left").select("*", bucket))
+            tables["latest"] = tables["credited"]
             replace("funnel", campaign_funnel(credited.select("*", bucket), "_bucket"))
         if spend_by_feed is not None:
             tables["spend"] = store.write(batch, "spend", fold_spend(self._spend(), spend_by_feed))

@@ -266,3 +266,10 @@ def test_lead_credit_takes_new_clicks_as_they_are(spark, odd_rows_dir, monkeypat
     streaming.streaming_attributed_leads(spark, odd_rows_dir, output_base=tempfile.mkdtemp(prefix="clickcredit-stream-"))
     assert plans and not any("Exchange" in plan for plan in plans)
     assert not passes
+
+
+def test_unit_economics_of_repeated_and_null_rows(spark, odd_rows_dir):
+    out = tempfile.mkdtemp(prefix="clickcredit-stream-")
+    _same(streaming.streaming_unit_economics(spark, odd_rows_dir, output_base=out), jobs.unit_economics(spark, odd_rows_dir))
+    stored = {os.path.basename(folder) for folder in glob.glob(f"{out}/**/state/state/*", recursive=True)}
+    assert stored == {"leads", "credited", "funnel", "spend", "report"}, "the latest clicks are stored once, with their leads"
