streaming_campaign_funnel: set late visits aside in the pass that feeds the funnel

Symptom: Each batch read all of its input files twice, once to write the late visits and once for the funnel.
Evidence: Over 3.6 million visits, two stages each read the same 3,664,996 rows.
Fix: Late visits are marked in the stream and kept with the paid clicks and leads, so that both the late rows and the funnel come from one read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 603 -> 462 s, shuffle 2.41 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 19.53 -> 17.20 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 336 -> 354 MB; at 6 GB of input CPU 2490 -> 1802 s, shuffle 22.52 -> 13.43 GB, spill 0.00 -> 0.00 GB, read 116.55 -> 99.03 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 407 -> 403 MB; with hot keys, at 1 GB of input CPU 602 -> 486 s, shuffle 2.23 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 19.13 -> 17.05 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 336 -> 354 MB.

@@ -122,15 +122,18 @@ def _union(*streams: DataFrame) -> DataFrame:
 
 
 def _counted(batch: DataFrame) -> DataFrame:
-    """The rows of a batch that attribution reads, kept for several passes: visits without a paid click are left out."""
-    return batch.drop("session").where((F.col("kind") != "click") | F.col("paid")).persist()
+    """The rows of a batch that a job needs, kept for several passes: of the visits, paid clicks and those set aside in ``session``."""
+    needed = (F.col("kind") != "click") | F.col("paid")
+    if "session" in batch.columns:
+        needed |= F.col("session").isNotNull()
+    return batch.where(needed).persist()
 
 
 def _batch_parts(batch: DataFrame):
     cols = set(batch.columns)
     clicks = leads = spend = None
     if "click" in cols:
-        clicks = batch.where(F.col("kind") == "click").select("click.*")
+        clicks = batch.where((F.col("kind") == "click") & F.col("paid")).select("click.*")
     if "lead" in cols:
         leads = batch.where(F.col("kind") == "lead").select("lead.*")
     if "spend" in cols:
@@ -157,9 +160,9 @@ class _StateFolder:
         next_batch, state = AttributionState.last(self.store)
         if batch_id < next_batch:
             return
-        extra = self.prepare(batch, batch_id, self.store) if self.prepare else {}
         batch = _counted(batch)
         try:
+            extra = self.prepare(batch, batch_id, self.store) if self.prepare else {}
             state = state.folded(batch_id, *_batch_parts(batch))
             if self.report:
                 extra["report"] = self.store.write(batch_id, "report", self.report(state))
@@ -235,19 +238,17 @@ def streaming_campaign_funnel(
     and do not change the funnel."""
 
     def split_late(batch: DataFrame, batch_id: int, store: StateStore) -> dict[str, str]:
-        late = batch.where(F.col("kind") == "click").select("session.*").where(late_condition(None, grace_days))
-        return {"late": store.write(batch_id, "late", late)}
+        return {"late": store.write(batch_id, "late", batch.where("session IS NOT NULL").select("session.*"))}
 
     clicks = _clicks_stream(spark, tables_dir, late_rule=True)
-    on_time = clicks.withColumn(
-        "paid", F.col("paid") & ~late_condition(F.col("session"), grace_days)
-    )
+    late = late_condition(F.col("session"), grace_days)
+    split = clicks.withColumns({"paid": F.col("paid") & ~late, "session": F.when(late, F.col("session"))})
     funnel = _attribution_job(
         spark,
         tables_dir,
         output_base,
         "streaming_campaign_funnel",
-        [on_time, _leads_stream(spark, tables_dir)],
+        [split, _leads_stream(spark, tables_dir)],
         AttributionState.campaign_funnel,
         prepare=split_late,
     )

@@ -273,3 +273,21 @@ def test_unit_economics_of_repeated_and_null_rows(spark, odd_rows_dir):
     _same(streaming.streaming_unit_economics(spark, odd_rows_dir, output_base=out), jobs.unit_economics(spark, odd_rows_dir))
     stored = {os.path.basename(folder) for folder in glob.glob(f"{out}/**/state/state/*", recursive=True)}
     assert stored == {"leads", "credited", "funnel", "spend", "report"}, "the latest clicks are stored once, with their leads"
+
+
+def test_late_rows_come_from_the_same_pass_as_the_funnel(spark, odd_rows_dir, monkeypatch):
+    plans = []
+    write = StateStore.write
+
+    def watched(self, batch, name, rows):
+        if name == "late":
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(self, batch, name, rows)
+
+    monkeypatch.setattr(StateStore, "write", watched)
+    out = tempfile.mkdtemp(prefix="clickcredit-stream-")
+    got = streaming.streaming_campaign_funnel(spark, odd_rows_dir, output_base=out)
+    t = load_tables(spark, odd_rows_dir)
+    _same(got, ops.campaign_funnel(ops.attribute_visitors(ops.paid_sessions(t.sessions.where(~streaming.late_condition())), t.leads)))
+    _same(streaming.late_sessions(spark, odd_rows_dir, output_base=out), t.sessions.where(streaming.late_condition()))
+    assert plans and all("InMemoryTableScan" in plan for plan in plans)
